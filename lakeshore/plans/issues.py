@@ -31,7 +31,9 @@ ISSUE_COLUMNS = [
     "epic_name", "priority_name", "fix_versions", "project_key",
 ]
 
-_EMPTY_TEXTS = F.array().cast("array<string>")
+
+def _empty_texts() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _histories() -> Column:
@@ -126,8 +128,8 @@ def status_changes(issues: DataFrame) -> DataFrame:
 def sprint_tokens() -> Column:
     """Sprint ids named by Sprint items, in (history, item, from-then-to, list) order."""
     def item_tokens(i: Column) -> Column:
-        return F.concat(F.coalesce(F.split(i["from"], ","), _EMPTY_TEXTS),
-                        F.coalesce(F.split(i["to"], ","), _EMPTY_TEXTS))
+        return F.concat(F.coalesce(F.split(i["from"], ","), _empty_texts()),
+                        F.coalesce(F.split(i["to"], ","), _empty_texts()))
 
     raw = F.flatten(F.transform(_histories(), lambda h: F.flatten(
         F.transform(F.filter(_items(h), lambda i: i["field"] == "Sprint"), item_tokens))))

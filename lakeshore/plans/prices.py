@@ -39,6 +39,9 @@ OFFER_COLUMNS = [
 ]
 # A search: the first 19 offer columns plus the sales channel.
 SEARCH_KEY = OFFER_COLUMNS[:19] + ["channel"]
+# The offer columns outside the key and the ranking, used to break full ties.
+TIE_BREAK_COLUMNS = ["converted_price", "original_price", "converted_currency", "original_currency", "shop_detail",
+                     "original_sample_vehicle", "rate_level", "own_plan", "year", "month", "day"]
 
 DIMENSION_COLUMNS = ["branch_code", "branch_label", "country", "region_code", "region_label", "pool_code",
                      "pool_label", "vehicle_type", "market"]
@@ -99,9 +102,7 @@ def search_order() -> list[Column]:
         F.col("created_at").desc_nulls_first(),
         F.col("shop_date_time").desc_nulls_first(),
         rules.effective_price_value().asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in ("converted_price", "converted_currency", "original_currency",
-                                                "shop_detail", "original_sample_vehicle", "rate_level",
-                                                "own_plan", "year", "month", "day")],
+        *[F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS],
     ]
 
 

@@ -9,13 +9,14 @@ a quarantine instead of failing the load.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import times
 from lakeshore.functions.text import capitalize, mask_keep_last, split_display_name
+from lakeshore.operators.latest import first_per_key
 from lakeshore.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
@@ -95,11 +96,12 @@ def _utc_text_or_empty(c: Column) -> tuple[Column, Column]:
     return text, ok
 
 
-def normalise_outages(scoped: DataFrame) -> tuple[DataFrame, DataFrame]:
+def normalise_outages(scoped: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """(rows, quarantine) of the outage table.
 
     Rows with an unusable export JSON or unparseable begin or end go to the
-    quarantine with a reason; the rest become the eleven published columns.
+    quarantine with a reason; the rest become the eleven published columns
+    (plus the source columns named in ``keep``).
     """
     begin, begin_ok = _utc_text_or_empty(F.col("begin"))
     end, end_ok = _utc_text_or_empty(F.col("end"))
@@ -112,13 +114,21 @@ def normalise_outages(scoped: DataFrame) -> tuple[DataFrame, DataFrame]:
         "number", "cmdb_ci", "type", begin.alias("begin"), end.alias("end"), "task_number",
         *[F.col("_x").getField(k).alias(k) for k in EXPORT_FIELDS],
         F.col("_x.duration_seconds").cast("bigint").alias("duration"),
-        "u_affected_services")
+        "u_affected_services", *keep)
     quarantine = marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return rows, quarantine
 
 
 def outage_month_totals(rows: DataFrame) -> DataFrame:
-    one_per_number = rows.dropDuplicates(["number"])
+    """Monthly count, seconds and open outages per item, one record per outage number.
+
+    ``rows`` are normalised rows carrying ``sys_updated_on`` and the raw
+    export text; when a number was read more than once, its most recently
+    updated record counts.
+    """
+    order = [F.col("sys_updated_on").desc_nulls_last(), F.col("begin").asc_nulls_last(),
+             F.col("end").asc_nulls_last(), F.col("_raw").asc_nulls_last()]
+    one_per_number = first_per_key(rows, ["number"], order)
     month = F.concat(F.substring("begin", 7, 4), F.lit("-"), F.substring("begin", 4, 2))
     return (one_per_number.groupBy("cmdb_ci", month.alias("month"))
             .agg(F.countDistinct("number").alias("outages"), F.sum("duration").alias("total_seconds"),
@@ -203,7 +213,9 @@ def outage_export_field_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outage_duration_by_item(spark: SparkSession, root: str) -> DataFrame:
-    return outage_month_totals(outage_table_refresh(spark, root))
+    scoped = outage_scope(spark, root).withColumn("_raw", F.col("u_custom_export_fields"))
+    rows, _ = normalise_outages(scoped, keep=("sys_updated_on", "_raw"))
+    return outage_month_totals(rows)
 
 
 def availability_scope(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,

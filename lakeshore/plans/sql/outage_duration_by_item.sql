@@ -3,7 +3,7 @@ WITH sc AS (SELECT *, CASE WHEN NOT COALESCE(json_valid(u_custom_export_fields),
        FROM outages WHERE type = 'planned' OR u_affected_services <> ''),
 ok AS (SELECT * FROM sc WHERE reason IS NULL AND ("begin" = '' OR b_ts IS NOT NULL) AND ("end" = '' OR e_ts IS NOT NULL)),
 outage_rows AS (
-    SELECT number, cmdb_ci, type,
+    SELECT number, cmdb_ci, type, sys_updated_on, u_custom_export_fields AS raw_export,
            CASE WHEN "begin" = '' THEN '' ELSE strftime(CASE WHEN ((((b_ts - INTERVAL 2 HOUR)) AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Berlin') = b_ts THEN (b_ts - INTERVAL 2 HOUR) ELSE ((b_ts) AT TIME ZONE 'Europe/Berlin') AT TIME ZONE 'UTC' END, '%d.%m.%Y %H:%M:%S') END AS "begin",
            CASE WHEN "end" = '' THEN '' ELSE strftime(CASE WHEN ((((e_ts - INTERVAL 2 HOUR)) AT TIME ZONE 'UTC') AT TIME ZONE 'Europe/Berlin') = e_ts THEN (e_ts - INTERVAL 2 HOUR) ELSE ((e_ts) AT TIME ZONE 'Europe/Berlin') AT TIME ZONE 'UTC' END, '%d.%m.%Y %H:%M:%S') END AS "end",
            task_number,
@@ -11,7 +11,9 @@ outage_rows AS (
            TRY_CAST(json_extract(u_custom_export_fields, '$.duration_seconds') AS BIGINT) AS duration,
            u_affected_services
     FROM ok),
-one AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY number) AS rn FROM outage_rows) WHERE rn = 1)
+one AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY number ORDER BY sys_updated_on DESC NULLS LAST, "begin" ASC NULLS LAST,
+                                 "end" ASC NULLS LAST, raw_export ASC NULLS LAST) AS rn FROM outage_rows) WHERE rn = 1)
 SELECT cmdb_ci, substr("begin", 7, 4) || '-' || substr("begin", 4, 2) AS month,
        count(DISTINCT number) AS outages, CAST(sum(duration) AS BIGINT) AS total_seconds,
        CAST(count(*) FILTER (WHERE "end" = '') AS BIGINT) AS open_outages

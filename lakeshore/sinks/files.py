@@ -8,10 +8,13 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.executors import ship_by_value
 from lakeshore.sinks.versions import committed_versions, write_version
 
 COPY_RESULT_SCHEMA = "key string, target_key string, bytes bigint"
 
+ship_by_value(__name__)
+
 
 def _copier(src_root: str, dst_root: str):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -7,8 +7,12 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lakeshore.executors import ship_by_value
+
 FOOTER_SCHEMA = "key string, ordinal int, column string, type string"
 
+ship_by_value(__name__)
+
 
 def _read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import pyarrow.fs as pafs

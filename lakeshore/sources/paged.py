@@ -21,8 +21,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from lakeshore.executors import ship_by_value
+
 RAW_SCHEMA = "shard string, offset bigint, position int, raw string"
 
+ship_by_value(__name__)
+
 
 @dataclass
 class PageRange(InputPartition):

@@ -21,7 +21,9 @@ def refresh_catalog_table(spark: SparkSession, table: str, path: str, partition_
     files_schema: StructType = spark.read.option("mergeSchema", "true").parquet(path).schema
     rows: list[tuple[str, str, str | None, str | None]] = []
     if not spark.catalog.tableExists(table):
-        spark.catalog.createTable(table, path=path, source="parquet", schema=files_schema)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in files_schema)
+        parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {table} ({cols}) USING parquet{parts} LOCATION '{path}'")
         rows = [(f.name, "created", None, f.dataType.simpleString()) for f in files_schema]
     else:
         current = {f.name: f.dataType.simpleString() for f in spark.table(table).schema}

@@ -19,7 +19,8 @@ def overwrite_by_key(df: DataFrame, target: str, keys: Sequence[str], fmt: str =
 
 
 def csv_report(df: DataFrame, target: str, single_file: bool = True) -> None:
-    """Header CSV with RFC-4180 quoting; empty strings stay empty and spaces are kept."""
+    """Header CSV with RFC-4180 quoting; empty strings and nulls are both written as empty
+    fields, and leading or trailing spaces are kept."""
     out = df.coalesce(1) if single_file else df
     (out.write.mode("errorifexists").option("header", "true").option("emptyValue", "")
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 
-def read_entity_documents(spark: SparkSession, path: str, entity: str, schema: StructType) -> DataFrame:
+def read_entity_documents(spark: SparkSession, path: str, entity: str, schema: StructType | str) -> DataFrame:
     """Rows of ``entity`` from multi-line documents holding an '<entity>s' array."""
-    wrapper = StructType([StructField(f"{entity}s", ArrayType(schema))])
+    if isinstance(schema, StructType):
+        wrapper: StructType | str = StructType([StructField(f"{entity}s", ArrayType(schema))])
+    else:
+        wrapper = f"`{entity}s` array<struct<{schema}>>"
     docs = spark.read.schema(wrapper).option("multiLine", "true").json(path)
     return docs.select(F.explode(f"{entity}s").alias("_e")).select("_e.*")
 

@@ -279,12 +279,38 @@ def price_quantiles(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
                       F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"))
 
 
-def distinct_searches_per_day(offers: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Rows and approximate distinct search keys per day folder and competitor."""
-    keyed = with_channel(offers)
-    return (keyed.groupBy(folder_date().alias("folder_date"), F.col("competitor"))
-            .agg(F.count(F.lit(1)).alias("row_count"),
-                 F.approx_count_distinct(F.struct(*SEARCH_KEY), rsd).alias("searches")))
+def null_mask(cols: Sequence[str]) -> Column:
+    """An integer with bit i set when column i is null.
+
+    Spark's hash skips null fields, so keys that differ only in which field
+    is null would hash alike; adding the mask keeps them apart.
+    """
+    mask = F.lit(0).cast("bigint")
+    for i, c in enumerate(cols):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+    return mask
+
+
+def search_fingerprint() -> Column:
+    """A 64-bit hash of the search key that tells nulls apart (see ``null_mask``)."""
+    return F.xxhash64(null_mask(SEARCH_KEY), *SEARCH_KEY)
+
+
+def distinct_searches_per_day(offers: DataFrame) -> DataFrame:
+    """Rows and distinct search keys per day folder and competitor.
+
+    Searches are counted as distinct 64-bit fingerprints: exact unless two
+    keys of one group collide (odds about n^2 / 2^65).  A dense sketch would
+    be cheaper but misses its error bound on small groups.  The first
+    aggregation groups by (day, competitor, fingerprint), which spreads even
+    a hot day or competitor over all tasks and combines repeats map-side;
+    the second is a small per-group sum.
+    """
+    keyed = with_channel(offers).select(folder_date().alias("folder_date"), "competitor",
+                                        search_fingerprint().alias("_fp"))
+    per_search = keyed.groupBy("folder_date", "competitor", "_fp").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_search.groupBy("folder_date", "competitor")
+            .agg(F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("searches")))
 
 
 def scrape_coverage(offers: DataFrame) -> DataFrame:

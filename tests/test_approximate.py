@@ -1,0 +1,62 @@
+"""Approximate queries stay within their stated error of exact answers computed by brute force."""
+
+from __future__ import annotations
+
+import bisect
+import math
+
+from pyspark.sql import functions as F
+
+from lakeshore.plans import issues, prices
+from lakeshore.sources.tables import read_table
+
+
+def rank_ok(sorted_values, value, q, slack=0.01):
+    """Some rank held by ``value`` lies within max(1, slack * n) of q * n."""
+    n = len(sorted_values)
+    lo = bisect.bisect_left(sorted_values, value)
+    hi = bisect.bisect_right(sorted_values, value)
+    if lo == hi:
+        return False
+    target, tol = q * n, max(1.0, slack * n)
+    return lo - tol <= target <= hi + tol
+
+
+def test_price_quartiles_within_rank_error(spark, sf001):
+    table = prices.latest_offer_prices(spark, sf001)
+    exact = {}
+    for r in table.where(F.col("final_price").isNotNull()).select(
+            "country", "crs_mapped", "rental_days", F.col("final_price").cast("double").alias("p")).collect():
+        exact.setdefault((r.country, r.crs_mapped, r.rental_days), []).append(r.p)
+    got = prices.price_quantiles(table).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        values = sorted(exact[(r.country, r.crs_mapped, r.rental_days)])
+        assert r.offers == len(values)
+        for q, v in ((0.25, r.p25), (0.5, r.p50), (0.75, r.p75)):
+            assert rank_ok(values, v, q), (r, q)
+
+
+def test_status_day_quantiles_within_rank_error(spark, sf001):
+    intervals = issues.issue_mart_status_intervals(spark, sf001).where(F.col("days").isNotNull())
+    exact = {}
+    for r in intervals.select("board_id", "status", "days").collect():
+        exact.setdefault((r.board_id, r.status), []).append(r.days)
+    for r in issues.days_quantiles(intervals).collect():
+        values = sorted(exact[(r.board_id, r.status)])
+        assert r.intervals == len(values)
+        assert rank_ok(values, r.p50, 0.5) and rank_ok(values, r.p90, 0.9)
+
+
+def test_distinct_searches_within_two_percent(spark, sf001):
+    offers = read_table(spark, sf001, "offers")
+    keyed = prices.with_channel(offers)
+    exact = {(r.d, r.competitor): r.n for r in keyed.select(prices.folder_date().alias("d"), "competitor",
+                                                            *prices.SEARCH_KEY).distinct()
+             .groupBy("d", "competitor").count().withColumnRenamed("count", "n").collect()}
+    rows = {(r.d, r.competitor): r.n for r in keyed.groupBy(prices.folder_date().alias("d"), "competitor")
+            .count().withColumnRenamed("count", "n").collect()}
+    for r in prices.distinct_searches_per_day(offers).collect():
+        key = (r.folder_date, r.competitor)
+        assert r.row_count == rows[key]
+        assert math.isclose(r.searches, exact[key], rel_tol=0.02), (key, r.searches, exact[key])

@@ -16,12 +16,20 @@ from pyspark.sql import functions as F
 DEFAULT_RANGES = 64
 
 
-def _ranged(df: DataFrame, order: Sequence[Column], ranges: int) -> DataFrame:
-    return df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+def range_count(df: DataFrame, ranges: int | None) -> int:
+    """Ranges to split into: as given, else the session's shuffle partition count."""
+    if ranges:
+        return ranges
+    conf = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return int(conf) if conf and conf.isdigit() else DEFAULT_RANGES
+
+
+def _ranged(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
+    return df.repartitionByRange(range_count(df, ranges), *order).withColumn("_range", F.spark_partition_id())
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
-                      ranges: int = DEFAULT_RANGES) -> DataFrame:
+                      ranges: int | None = None) -> DataFrame:
     """Add the 1-based position of each row under ``order`` (ties broken by ``order`` only)."""
     ranged = _ranged(df, order, ranges)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
@@ -36,7 +44,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_n
 
 
 def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[Column],
-                 ranges: int = DEFAULT_RANGES) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Each null in ``cols`` takes the previous non-null value of its column under ``order``.
 
     Leading nulls stay null.  Inside a range the fill is a running
@@ -58,3 +66,31 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[Column],
     for c in cols:
         out = out.withColumn(c, F.coalesce(F.col(f"_fill_{c}"), F.col(f"_carry_{c}")))
     return out.drop("_range", *[f"_fill_{c}" for c in cols], *[f"_carry_{c}" for c in cols])
+
+
+def next_row(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[str], prefix: str = "next_",
+             ranges: int | None = None) -> DataFrame:
+    """Add, for each row, the ``carry`` columns of the next row of its ``group`` under ``order``.
+
+    Equivalent to ``lead`` over a window partitioned by ``group``, but a
+    large group is split over ranges of (group, order): inside a range
+    ``lead`` finds the next row; the last row of a range takes the first row
+    of the next non-empty range.  Either way the values are kept only when
+    that row belongs to the same group; the last row of a group gets nulls
+    and ``<prefix>in_group`` false.
+    """
+    order_cols = [F.col(group), *[F.col(c) for c in order]]
+    ranged = _ranged(df, order_cols, ranges)
+    w = Window.partitionBy("_range").orderBy(*order_cols)
+    within = ranged.select("*", F.lead(F.struct(F.col(group).alias("g"), *[F.col(c).alias(c) for c in carry]))
+                           .over(w).alias("_lead"))
+    firsts = ranged.groupBy("_range").agg(
+        F.min_by(F.struct(F.col(group).alias("g"), *[F.col(c).alias(c) for c in carry]),
+                 F.struct(*order_cols)).alias("_first"))
+    following = Window.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
+    handoff = firsts.select("_range", F.first("_first", ignorenulls=True).over(following).alias("_handoff"))
+    joined = within.join(F.broadcast(handoff), "_range", "left")
+    nxt = F.coalesce(F.col("_lead"), F.col("_handoff"))
+    in_group = F.coalesce(nxt["g"] == F.col(group), F.lit(False))
+    return joined.select(*df.columns, *[F.when(in_group, nxt[c]).alias(f"{prefix}{c}") for c in carry],
+                         in_group.alias(f"{prefix}in_group"))

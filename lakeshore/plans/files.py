@@ -158,7 +158,9 @@ def refile_plan(listing: DataFrame, prefix: str = "exports/", regex: str = r"\d{
                                       F.col("_name"))))
     counts = planned.where(F.col("target_key").isNotNull()).groupBy("target_key").agg(
         F.count(F.lit(1)).alias("_sharing"))
-    existing = listing.select(F.col("key").alias("target_key")).distinct().withColumn("_exists", F.lit(True))
+    # Only keys under the target area can be targets, so the existence check shuffles just those.
+    existing = (listing.where(F.col("key").startswith(target.rstrip("/") + "/"))
+                .select(F.col("key").alias("target_key")).distinct().withColumn("_exists", F.lit(True)))
     joined = planned.join(counts, "target_key", "left").join(existing, "target_key", "left")
     status = (F.when(F.col("_match") == "", "no_date")
               .when(F.col("_day").isNull(), "invalid_date")

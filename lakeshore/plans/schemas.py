@@ -9,10 +9,11 @@ change report.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.paths import date_key
+from lakeshore.operators.ordering import next_row
 from lakeshore.sources.tables import read_table
 
 WAREHOUSE_PREFIX = "warehouse/"
@@ -32,15 +33,15 @@ def file_order() -> list[Column]:
 def schema_drift(files: DataFrame) -> DataFrame:
     """Type changes of columns present in a file and the next file of its table.
 
-    One row per file; the window over a table's files carries the next
-    footer so the comparison happens inside the row.  Columns absent from
-    either file are not compared.
+    The next file comes from a range-partitioned ``next_row``, so a table
+    holding most of the files is still spread over many tasks; the
+    comparison of the two footers then happens inside the row.  Columns
+    absent from either file are not compared.
     """
-    w = Window.partitionBy("table").orderBy(*file_order())
-    pairs = files.select("table", "footer",
-                         F.lead("key").over(w).alias("new_key"),
-                         F.lead("date_key").over(w).alias("new_date"),
-                         F.lead("footer").over(w).alias("new_footer")).where(F.col("new_key").isNotNull())
+    pairs = next_row(files.select("table", "date_key", "key", "footer"), "table", ["date_key", "key"],
+                     ["key", "date_key", "footer"]).where(F.col("next_in_group")).select(
+        "table", "footer", F.col("next_key").alias("new_key"), F.col("next_date_key").alias("new_date"),
+        F.col("next_footer").alias("new_footer"))
     changed = F.flatten(F.transform("footer", lambda c: F.transform(
         F.filter("new_footer", lambda n: (n["column"] == c["column"]) & ~n["type"].eqNullSafe(c["type"])),
         lambda n: F.struct(c["column"].alias("column"), c["type"].alias("old_type"), n["type"].alias("new_type")))))
@@ -99,16 +100,16 @@ def catalog_changes(files: DataFrame) -> DataFrame:
     folder order) and compared with the latest file: 'added' (only in the
     latest file), 'retyped' (the latest file has another type) and 'dropped'
     (absent from the latest file; reported only, the catalog keeps it).
+    First and last files come from a grouped min_by/max_by, which combines
+    map-side, so no task holds a whole table's files.
     """
-    w = Window.partitionBy("table").orderBy(*file_order())
-    ranked = files.select("table", "key", "footer",
-                          F.row_number().over(w).alias("_n"),
-                          F.count(F.lit(1)).over(Window.partitionBy("table")).alias("_total"))
-    first = ranked.where(F.col("_n") == 1).select("table", F.posexplode("footer").alias("_pos", "_c")).select(
+    order = F.struct(*file_order())
+    ends = files.groupBy("table").agg(F.min_by("footer", order).alias("_first"),
+                                      F.max_by(F.struct("key", "footer"), order).alias("_last"))
+    first = ends.select("table", F.explode("_first").alias("_c")).select(
         "table", F.col("_c.column").alias("column"), F.col("_c.type").alias("catalog_type"))
-    last = ranked.where(F.col("_n") == F.col("_total")).select(
-        "table", F.col("key").alias("latest_key"), F.explode("footer").alias("_c")).select(
-        "table", "latest_key", F.col("_c.column").alias("column"), F.col("_c.type").alias("latest_type"))
+    last = ends.select("table", F.explode("_last.footer").alias("_c")).select(
+        "table", F.col("_c.column").alias("column"), F.col("_c.type").alias("latest_type"))
     both = first.join(last, ["table", "column"], "full")
     change = (F.when(F.col("catalog_type").isNull(), "added")
               .when(F.col("latest_type").isNull(), "dropped")

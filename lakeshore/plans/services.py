@@ -131,7 +131,7 @@ def outage_month_totals(rows: DataFrame) -> DataFrame:
     one_per_number = first_per_key(rows, ["number"], order)
     month = F.concat(F.substring("begin", 7, 4), F.lit("-"), F.substring("begin", 4, 2))
     return (one_per_number.groupBy("cmdb_ci", month.alias("month"))
-            .agg(F.countDistinct("number").alias("outages"), F.sum("duration").alias("total_seconds"),
+            .agg(F.count(F.lit(1)).alias("outages"), F.sum("duration").alias("total_seconds"),
                  F.sum((F.col("end") == "").cast("int")).cast("bigint").alias("open_outages")))
 
 

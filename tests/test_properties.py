@@ -93,3 +93,18 @@ def test_global_row_number_is_dense_rank_of_order(spark, keys):
     df = spark.createDataFrame([(k,) for k in keys], "k string")
     got = {r.k: r.n for r in global_row_number(df, [F.col("k")], "n", ranges=5).collect()}
     assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["t1", "t2", "t3"]), st.integers(0, 50)), min_size=1, max_size=120,
+                unique=True))
+def test_next_row_matches_lead(spark, rows):
+    from pyspark.sql import Window
+
+    from lakeshore.operators.ordering import next_row
+
+    df = spark.createDataFrame(rows, "g string, k int")
+    got = {(r.g, r.k): (r.next_k, r.next_in_group) for r in next_row(df, "g", ["k"], ["k"], ranges=6).collect()}
+    lead = F.lead("k").over(Window.partitionBy("g").orderBy("k"))
+    want = {(r.g, r.k): (r.n, r.n is not None) for r in df.select("g", "k", lead.alias("n")).collect()}
+    assert got == want

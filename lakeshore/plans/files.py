@@ -10,7 +10,8 @@ latency and plan the refiling of exports under day folders.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from lakeshore.functions.paths import base_name, file_stem, partition_path, stor
 from lakeshore.functions.times import ntz_literal
 from lakeshore.operators.latest import first_n_per_key
 from lakeshore.operators.ordering import global_row_number
+from lakeshore.sinks.files import copy_files, copy_once
+from lakeshore.sinks.versions import current_version, read_current, write_version
 from lakeshore.sources.tables import read_table
 
 DEFAULT_BUCKET = "landing-bucket"
@@ -241,3 +244,68 @@ def newest_file(spark: SparkSession, root: str) -> DataFrame:
 def dev_sample_refresh(spark: SparkSession, root: str, as_of: dt.date = dt.date(2026, 11, 30)) -> DataFrame:
     return sample_files(_listing(spark, root), as_of)
 
+
+
+# ---------------------------------------------------------------- jobs with side effects
+
+log = logging.getLogger(__name__)
+
+
+def dispatch_next_batch(listing: DataFrame, handler: Callable[[Iterable], None], bucket: str = DEFAULT_BUCKET,
+                        limit: int = DEFAULT_LIMIT, deny: Iterable[str] = ()) -> DataFrame:
+    """One dispatcher run: log the reconciliation counts, then hand each event of the next
+    batch to ``handler`` on the executors (called once per partition with its rows)."""
+    counts = reconciliation_counts(listing, deny).first()
+    log.info("dispatch counts: %s", counts.asDict() if counts else {})
+    events = next_batch_events(pending_files(listing, deny), bucket, limit)
+    events.foreachPartition(handler)
+    return events
+
+
+def drain_backlog(spark: SparkSession, listing: DataFrame, workspace: str, handler: Callable[[Iterable], None],
+                  bucket: str = DEFAULT_BUCKET, limit: int = DEFAULT_LIMIT, deny: Iterable[str] = ()) -> DataFrame:
+    """Dispatch every pending file, ``limit`` at a time, recording each batch before the next.
+
+    The batch plan is fixed once in ``workspace``/plan, so a restart sees the
+    same batches; a batch recorded under ``workspace``/dispatched is never
+    handed out again.  A handler error fails the run at once.  The driver
+    only loops over batch numbers.
+    """
+    plan_root = f"{workspace}/plan"
+    if current_version(spark, plan_root) is None:
+        write_version(backlog_batches(pending_files(listing, deny), bucket, limit), plan_root)
+    plan = read_current(spark, plan_root)
+    last = plan.agg(F.max("batch")).first()[0] or 0
+    for batch in range(1, last + 1):
+        record = f"{workspace}/dispatched/batch={batch:012d}"
+        if current_version(spark, record) is not None:
+            continue
+        rows = plan.where(F.col("batch") == batch)
+        rows.foreachPartition(handler)
+        write_version(rows, record)
+    return plan
+
+
+def refile_exports(spark: SparkSession, listing: DataFrame, src_root: str, dst_root: str, ledger: str,
+                   dry_run: bool = False, **plan_options) -> DataFrame:
+    """Copy every export whose plan status is 'move' to its day folder, once.
+
+    The ledger records copied source keys, so a rerun copies nothing twice;
+    a dry run only returns the plan.
+    """
+    plan = refile_plan(listing, **plan_options)
+    if not dry_run:
+        copy_once(spark, plan.where(F.col("status") == "move"), src_root, dst_root, ledger)
+    return plan
+
+
+def refresh_dev_samples(spark: SparkSession, listing: DataFrame, src_root: str, dst_root: str,
+                        as_of: dt.date, days: int = 2, files_per_day: int = 2, prefix: str = "warehouse/") -> DataFrame:
+    """Copy the chosen sample files into the same day folders under ``dst_root``.
+
+    Files of the same name are overwritten; other files already in the
+    target folders are left in place (this job deletes nothing).
+    """
+    chosen = sample_files(listing, as_of, days, files_per_day, prefix)
+    copy_files(chosen.select("key", F.col("key").alias("target_key")), src_root, dst_root).count()
+    return chosen

@@ -20,6 +20,8 @@ from lakeshore.functions.numbers import int_or_null
 from lakeshore.functions.text import join_names, join_texts
 from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.operators.latest import first_per_key
+from lakeshore.sinks.versions import write_version
+from lakeshore.sinks.writers import json_archive, overwrite_by_key
 from lakeshore.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
@@ -86,15 +88,24 @@ def mart_documents(issues: DataFrame, boards: DataFrame, as_of: dt.date = DEFAUL
     return latest_documents(scoped(issues, boards, as_of))
 
 
-def validate_documents(issues: DataFrame) -> DataFrame:
-    """Typed ids plus the first broken required-field rule ('id', 'key', 'summary', 'history_created')."""
-    issue_id = int_or_null("id", "bigint")
+def invalid_reason() -> Column:
+    """The first broken required-field rule of a raw document, or null when it is valid.
+
+    Rules in order: 'id' (integer text, surrounding spaces allowed), 'key' and
+    'summary' (not null), 'history_created' (every history has a created
+    time; a missing changelog or history list is fine).
+    """
     histories_ok = F.coalesce(F.forall(F.col("changelog.histories"), lambda h: h["created"].isNotNull()), F.lit(True))
-    reason = (F.when(issue_id.isNull(), "id")
-              .when(F.col("key").isNull(), "key")
-              .when(F.col("fields.summary").isNull(), "summary")
-              .when(~histories_ok, "history_created"))
-    return issues.select("id", issue_id.alias("issue_id"), "board_id", "key",
+    return (F.when(int_or_null("id", "bigint").isNull(), "id")
+            .when(F.col("key").isNull(), "key")
+            .when(F.col("fields.summary").isNull(), "summary")
+            .when(~histories_ok, "history_created"))
+
+
+def validate_documents(issues: DataFrame) -> DataFrame:
+    """Typed ids plus the first broken required-field rule of every raw document."""
+    reason = invalid_reason()
+    return issues.select("id", int_or_null("id", "bigint").alias("issue_id"), "board_id", "key",
                          reason.isNull().alias("valid"), reason.alias("reason"))
 
 
@@ -350,3 +361,41 @@ def status_time_by_board(spark: SparkSession, root: str, as_of: dt.date = DEFAUL
 
 def status_days_quantiles(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     return days_quantiles(issue_mart_status_intervals(spark, root, as_of))
+
+
+# ---------------------------------------------------------------- loading the mart
+
+MART_TABLES = ("issues", "sprints", "issue_sprints", "status_intervals")
+
+
+def load_issue_mart(spark: SparkSession, root: str, target: str, as_of: dt.date = DEFAULT_AS_OF,
+                    board_ids: list[int] | None = None) -> dict[str, str]:
+    """Load the mart for ``board_ids`` (all listed boards by default).
+
+    Invalid documents go to ``target``/quarantine; valid scoped documents
+    and sprints are archived per board as JSON under ``target``/raw.  The
+    four tables are first staged together as one committed version; only
+    then is each written under ``target``/<table> partitioned by board with
+    dynamic overwrite, so a rerun replaces just the boards it loads and a
+    failed load writes no table at all.
+    """
+    raw_issues, boards = _inputs(spark, root)
+    if board_ids is not None:
+        boards = boards.where(F.col("board_id").isin(board_ids))
+    checked = raw_issues.withColumn("reason", invalid_reason())
+    write_version(checked.where(F.col("reason").isNotNull()), f"{target}/quarantine")
+    valid = checked.where(F.col("reason").isNull()).drop("reason")
+    docs = mart_documents(valid, boards, as_of)
+    sprints = read_table(spark, root, "sprints").join(boards.select("board_id"), "board_id", "left_semi")
+    tables = {
+        "issues": issue_rows(docs, boards, valid),
+        "sprints": sprint_rows(sprints, boards),
+        "issue_sprints": issue_sprint_links(docs),
+        "status_intervals": status_intervals(docs),
+    }
+    staged = {name: write_version(df, f"{target}/_staged/{name}") for name, df in tables.items()}
+    json_archive(scoped(valid, boards, as_of), f"{target}/raw/issues")
+    json_archive(sprints, f"{target}/raw/sprints")
+    for name, path in staged.items():
+        overwrite_by_key(spark.read.parquet(path), f"{target}/{name}", ["board_id"])
+    return {name: f"{target}/{name}" for name in MART_TABLES}

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions import times
 from lakeshore.functions.text import strip
 from lakeshore.operators.ordering import forward_fill
+from lakeshore.sinks.writers import csv_report
 from lakeshore.sources.tables import read_table
 
 DEFAULT_YEAR, DEFAULT_MONTH = 2026, 11
@@ -89,3 +90,11 @@ def run_duration_pivot(spark: SparkSession, root: str, year: int = DEFAULT_YEAR,
 
 def job_run_health(spark: SparkSession, root: str) -> DataFrame:
     return run_health(read_table(spark, root, "job_runs"))
+
+
+def publish_duration_report(spark: SparkSession, root: str, target: str, year: int = DEFAULT_YEAR,
+                            month: int = DEFAULT_MONTH) -> DataFrame:
+    """Write the monthly duration pivot as one header CSV and return the daily values behind it."""
+    daily = run_daily_max_duration(spark, root, year, month)
+    csv_report(duration_pivot(daily).orderBy("job"), target)
+    return daily

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions import times
 from lakeshore.functions.text import capitalize, mask_keep_last, split_display_name
 from lakeshore.operators.latest import first_per_key
+from lakeshore.sinks.versions import write_version
 from lakeshore.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
@@ -239,3 +240,27 @@ def offering_table_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def offering_owner_masking(spark: SparkSession, root: str) -> DataFrame:
     return masked_owners(read_table(spark, root, "offerings"))
+
+
+# ---------------------------------------------------------------- publishing
+
+def publish_outage_table(spark: SparkSession, root: str, target: str, quarantine: str,
+                         items: Iterable[str] = (), delta: bool = False, as_of: dt.date = DEFAULT_AS_OF) -> str:
+    """Stage the outage table and its quarantine; the new version replaces the old one only
+    once both writes have committed."""
+    rows, bad = normalise_outages(outage_scope(spark, root, items, delta, as_of))
+    write_version(bad, quarantine)
+    return write_version(rows, target)
+
+
+def publish_availability_table(spark: SparkSession, root: str, target: str, quarantine: str,
+                               as_of: dt.date = DEFAULT_AS_OF, floor: dt.datetime = DEFAULT_FLOOR,
+                               delta: bool = False) -> str:
+    """Replace the whole availability table, quarantining rows whose times do not parse."""
+    rows, bad = normalise_availability(availability_scope(spark, root, as_of, floor, delta))
+    write_version(bad, quarantine)
+    return write_version(rows, target)
+
+
+def publish_offering_table(spark: SparkSession, root: str, target: str) -> str:
+    return write_version(offering_table_refresh(spark, root), target)

@@ -26,8 +26,6 @@ SOURCE_ZONE = "Europe/Berlin"
 
 # The three export fields an outage row must carry, literal dotted names.
 EXPORT_FIELDS = ["task_number.cmdb_ci", "task_number.short_description", "task_number.ref_incident.u_workstation"]
-EXPORT_SCHEMA = ("struct<`task_number.cmdb_ci`:string,`task_number.short_description`:string,"
-                 "`task_number.ref_incident.u_workstation`:string,duration_seconds:bigint>")
 
 OUTAGE_COLUMNS = ["number", "cmdb_ci", "type", "begin", "end", "task_number", *EXPORT_FIELDS, "duration",
                   "u_affected_services"]
@@ -75,20 +73,24 @@ def outage_scope_rows(outages: DataFrame, items: DataFrame | Iterable[str] = (),
     return out.where(updated_recently("sys_updated_on", as_of)) if delta else out
 
 
-def export_field_problem(c: Column | str) -> Column:
-    """Why an embedded export JSON is unusable: 'empty', 'malformed', 'not_object', 'missing_key'; null if fine."""
-    c = F.col(c) if isinstance(c, str) else c
-    v = F.try_parse_json(c)
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-    keys = F.json_object_keys(c)
+def export_problem_of(v: Column) -> Column:
+    """Why a parsed export JSON (a VARIANT, null when the text is not JSON) is unusable:
+    'malformed', 'empty' ({} or null), 'not_object' or 'missing_key'; null when usable."""
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    keys = F.map_keys(fields)
     has_all = F.forall(F.array(*[F.lit(k) for k in EXPORT_FIELDS]), lambda k: F.array_contains(keys, k))
     return (F.when(v.isNull(), "malformed")
             .when(F.is_variant_null(v), "empty")
-            .when(~is_object, "not_object")
+            .when(fields.isNull(), "not_object")
             .when(F.size(keys) == 0, "empty")
             .when(~has_all, "missing_key"))
 
 
+def export_field_problem(c: Column | str) -> Column:
+    """``export_problem_of`` for JSON text."""
+    return export_problem_of(F.try_parse_json(F.col(c) if isinstance(c, str) else c))
+
+
 def _utc_text_or_empty(c: Column) -> tuple[Column, Column]:
     """(converted text, ok flag): '' stays ''; other text must parse as Berlin day-first time."""
     parsed = times.parse_day_first(c)
@@ -106,17 +108,16 @@ def normalise_outages(scoped: DataFrame, keep: Sequence[str] = ()) -> tuple[Data
     """
     begin, begin_ok = _utc_text_or_empty(F.col("begin"))
     end, end_ok = _utc_text_or_empty(F.col("end"))
-    problem = export_field_problem("u_custom_export_fields")
-    reason = F.coalesce(problem, F.when(~begin_ok, "begin").when(~end_ok, "end"))
-    marked = scoped.withColumn("_reason", reason)
-    good = marked.where(F.col("_reason").isNull()).withColumn(
-        "_x", F.from_json("u_custom_export_fields", EXPORT_SCHEMA))
+    parsed = scoped.withColumn("_v", F.try_parse_json("u_custom_export_fields"))
+    reason = F.coalesce(export_problem_of(F.col("_v")), F.when(~begin_ok, "begin").when(~end_ok, "end"))
+    marked = parsed.withColumn("_reason", reason)
+    good = marked.where(F.col("_reason").isNull())
     rows = good.select(
         "number", "cmdb_ci", "type", begin.alias("begin"), end.alias("end"), "task_number",
-        *[F.col("_x").getField(k).alias(k) for k in EXPORT_FIELDS],
-        F.col("_x.duration_seconds").cast("bigint").alias("duration"),
+        *[F.try_variant_get("_v", f'$["{k}"]', "string").alias(k) for k in EXPORT_FIELDS],
+        F.try_variant_get("_v", "$.duration_seconds", "bigint").alias("duration"),
         "u_affected_services", *keep)
-    quarantine = marked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    quarantine = marked.where(F.col("_reason").isNotNull()).drop("_v").withColumnRenamed("_reason", "reason")
     return rows, quarantine
 
 

@@ -21,8 +21,9 @@ from lakeshore.functions.numbers import int_or_null
 from lakeshore.operators.joins import broadcast_if_small, live_rows
 from lakeshore.operators.latest import first_per_key
 from lakeshore.sinks.versions import read_current, write_version
-from lakeshore.sources.tables import read_table
 from lakeshore.session import fresh_dir
+from lakeshore.sources.folders import read_day_folders
+from lakeshore.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
 DEFAULT_OWN_BRAND = "Orbis"
@@ -37,6 +38,13 @@ OFFER_COLUMNS = [
     "original_price", "converted_currency", "original_currency", "original_sample_vehicle", "rate_level",
     "own_plan", "year", "month", "day",
 ]
+# Non-text offer columns and their types; every other offer column is text.
+OFFER_TYPES = {
+    "pickup_date_time": "timestamp_ntz", "return_date_time": "timestamp_ntz", "created_at": "timestamp_ntz",
+    "shop_date_time": "timestamp_ntz", "converted_price": "double", "original_price": "double",
+    "year": "int", "month": "int", "day": "int",
+}
+OFFER_SCHEMA = ", ".join(f"{c} {OFFER_TYPES.get(c, 'string')}" for c in OFFER_COLUMNS)
 # A search: the first 19 offer columns plus the sales channel.
 SEARCH_KEY = OFFER_COLUMNS[:19] + ["channel"]
 # The offer columns outside the key and the ranking, used to break full ties.
@@ -358,6 +366,16 @@ def offer_labels(offers: DataFrame, own_brand: str = DEFAULT_OWN_BRAND) -> DataF
 
 # ---------------------------------------------------------------- publishing
 
+def daily_prices_from_day_folders(spark: SparkSession, offers_root: str, dimensions_root: str,
+                                  as_of: dt.date = DEFAULT_AS_OF, own_brand: str = DEFAULT_OWN_BRAND) -> DataFrame:
+    """The daily price table from a year=/month=/day= offer dataset, listing only the window's folders."""
+    offers = read_day_folders(spark, offers_root, as_of, WINDOW_DAYS)
+    if offers is None:
+        offers = spark.createDataFrame([], OFFER_SCHEMA)
+    return daily_price_table(offers, read_table(spark, dimensions_root, "branches"),
+                             read_table(spark, dimensions_root, "vehicle_groups"), as_of, own_brand)
+
+
 def publish_daily_price_table(spark: SparkSession, root: str, target: str, as_of: dt.date = DEFAULT_AS_OF,
                               own_brand: str = DEFAULT_OWN_BRAND) -> str:
     """Write the daily price table as a new version of ``target``; the previous version

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import offers as rules
@@ -18,10 +18,10 @@ from lakeshore.functions import times
 from lakeshore.plans import prices
 from lakeshore.plans.files import pending_files
 from lakeshore.session import fresh_dir
-from lakeshore.sinks.versions import read_current
 from lakeshore.sources.tables import table_path
 from lakeshore.streaming.landed import accumulated_listing, start_landed_ingest
-from lakeshore.streaming.latest import parquet_stream, start_latest_stream
+from lakeshore.streaming.latest import (newest_first, parquet_stream, rank_struct, read_latest, smallest_first,
+                                        start_latest_stream)
 
 
 def _stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
@@ -29,36 +29,51 @@ def _stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: in
     return parquet_stream(spark, root, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
-def _run_latest(stream: DataFrame, keys, order, workspace: str) -> DataFrame:
-    query = start_latest_stream(stream, keys, order, f"{workspace}/table", f"{workspace}/checkpoint")
+def _run_latest(stream: DataFrame, keys, rank, workspace: str) -> DataFrame:
+    query = start_latest_stream(stream, keys, rank, f"{workspace}/table", f"{workspace}/checkpoint")
     query.awaitTermination()
-    return read_current(stream.sparkSession, f"{workspace}/table")
+    return read_latest(stream.sparkSession, f"{workspace}/table", keys)
+
+
+def offer_rank() -> Column:
+    """The offer order as a rank (smaller is better): latest scrape, latest shop time, lowest
+    effective price, nulls first in each, then the tie-break columns."""
+    parts = [*newest_first(F.col("created_at"), nulls_first=True),
+             *newest_first(F.col("shop_date_time"), nulls_first=True),
+             *smallest_first(rules.effective_price_value())]
+    for c in prices.TIE_BREAK_COLUMNS:
+        parts += smallest_first(F.col(c))
+    return rank_struct(parts)
 
 
 def latest_offers_from_stream(stream: DataFrame, workspace: str) -> DataFrame:
     keyed = stream.withColumn("channel", rules.channel("shop_detail"))
-    return _run_latest(keyed, prices.SEARCH_KEY, prices.search_order, workspace).select(
-        *prices.OFFER_COLUMNS, "channel")
+    return _run_latest(keyed, prices.SEARCH_KEY, offer_rank(), workspace).select(*prices.OFFER_COLUMNS, "channel")
 
 
-def issue_order():
-    return [times.parse_tracker_time("fields.updated").desc_nulls_last(),
-            F.col("key").asc_nulls_last(), F.col("fields.summary").asc_nulls_last()]
+def issue_rank() -> Column:
+    """Latest parsed update first (a value beats null), then key and summary."""
+    return rank_struct([*newest_first(times.parse_tracker_time("fields.updated")),
+                        *smallest_first(F.col("key"), nulls_first=False),
+                        *smallest_first(F.col("fields.summary"), nulls_first=False)])
 
 
 def latest_issues_from_stream(stream: DataFrame, workspace: str) -> DataFrame:
-    table = _run_latest(stream, ["board_id", "id"], issue_order, workspace)
+    table = _run_latest(stream, ["board_id", "id"], issue_rank(), workspace)
     return table.select("board_id", "id", "key", times.parse_tracker_time("fields.updated").alias("updated_at"),
                         F.col("fields.summary").alias("summary"))
 
 
-def outage_order():
-    return [F.col("sys_updated_on").desc_nulls_last(), F.col("begin").asc_nulls_last(),
-            F.col("end").asc_nulls_last(), F.col("u_custom_export_fields").asc_nulls_last()]
+def outage_rank() -> Column:
+    """Most recently updated record first; begin, end and export text only break ties."""
+    return rank_struct([*newest_first(times.parse_iso_seconds("sys_updated_on")),
+                        *smallest_first(F.col("begin"), nulls_first=False),
+                        *smallest_first(F.col("end"), nulls_first=False),
+                        *smallest_first(F.col("u_custom_export_fields"), nulls_first=False)])
 
 
 def latest_outages_from_stream(stream: DataFrame, workspace: str) -> DataFrame:
-    return _run_latest(stream, ["number"], outage_order, workspace)
+    return _run_latest(stream, ["number"], outage_rank(), workspace)
 
 
 def offer_stream_latest(spark: SparkSession, root: str, workspace: str | None = None,

@@ -180,3 +180,23 @@ def test_recorded_feed_reads_in_parallel(spark, scratch):
     assert got == list(range(8))
     unbounded = read_feed(spark, RecordedPagedFeed, path=f"{scratch}/pages", shards="s", page_size=3)
     assert unbounded.count() == 8
+
+
+def test_day_folders_read_only_the_window(spark, sf001, scratch):
+    import datetime as dt
+
+    from lakeshore.plans import prices
+    from lakeshore.sources.folders import read_day_folders
+    from lakeshore.sources.tables import read_table
+
+    offers = read_table(spark, sf001, "offers")
+    root = f"{scratch}/offers"
+    (offers.withColumn("month", F.lpad(F.col("month").cast("string"), 2, "0"))
+     .withColumn("day", F.lpad(F.col("day").cast("string"), 2, "0"))
+     .write.partitionBy("year", "month", "day").parquet(root))
+    window = read_day_folders(spark, root, dt.date(2026, 12, 3), days=16)
+    assert window.count() == prices.recent_folders(offers, dt.date(2026, 12, 3), 16).count()
+    import re
+    days = {int(re.search(r"day=(\d+)", f).group(1)) for f in window.inputFiles()}
+    assert days == set(range(18, 31))
+    assert read_day_folders(spark, root, dt.date(2025, 1, 1), days=3) is None

@@ -78,3 +78,13 @@ def test_landed_stream_ingests_each_pending_file_once(spark, sf001, scratch):
     assert ingested.count() == ingested.select("key").distinct().count()
     stems_now = pending_files(listing).select("key")
     assert ingested.join(stems_now, "key").count() == stems_now.count()
+
+
+def test_compaction_keeps_the_table(spark, sf001, scratch):
+    from lakeshore.streaming.latest import compact, read_latest
+
+    outages = read_table(spark, sf001, "outages")
+    got = run_in_two_goes(spark, outages, scratch, 4, streams.latest_outages_from_stream)
+    before = rows(got, outages.columns)
+    compact(spark, f"{scratch}/work/table", ["number"])
+    assert rows(read_latest(spark, f"{scratch}/work/table", ["number"]), outages.columns) == before

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.operators.union import union_batches
 from lakeshore.sinks.versions import write_version
 from lakeshore.sources.footers import footer_schemas
 
@@ -39,10 +40,7 @@ def retyped(spark: SparkSession, paths: DataFrame, columns: Iterable[str], base_
                                   for c in df.columns]))
     if not frames:
         raise ValueError("no files to rewrite")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    return union_batches(*frames, allow_missing_columns=True)
 
 
 def rewrite_with_string_columns(spark: SparkSession, paths: DataFrame, columns: Iterable[str], target: str,

@@ -108,3 +108,13 @@ def test_next_row_matches_lead(spark, rows):
     lead = F.lead("k").over(Window.partitionBy("g").orderBy("k"))
     want = {(r.g, r.k): (r.n, r.n is not None) for r in df.select("g", "k", lead.alias("n")).collect()}
     assert got == want
+
+
+def test_union_batches_keeps_duplicates(spark):
+    from lakeshore.operators.union import union_batches
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id int, v string")
+    b = spark.createDataFrame([("y", 2)], "v string, id int")
+    c = spark.createDataFrame([(3,)], "id int")
+    assert sorted(tuple(r) for r in union_batches(a, b).collect()) == [(1, "x"), (1, "x"), (2, "y")]
+    assert union_batches(a, c, allow_missing_columns=True).where("v is null").count() == 1

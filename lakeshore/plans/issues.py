@@ -56,17 +56,20 @@ def is_status_change(item: Column) -> Column:
 
 # ---------------------------------------------------------------- documents
 
-def with_times(issues: DataFrame) -> DataFrame:
-    return (issues
-            .withColumn("created_at", times.parse_tracker_time("fields.created"))
-            .withColumn("updated_at", times.parse_tracker_time("fields.updated")))
+def history_count() -> Column:
+    """Number of changelog histories (0 without a changelog)."""
+    return F.size(_histories())
 
 
 def latest_documents(issues: DataFrame) -> DataFrame:
-    """One document per (board_id, id): the latest parsed ``fields.updated`` wins, a value beats null."""
+    """One document per (board_id, id): the latest parsed ``fields.updated`` wins, a value beats null.
+
+    Key, summary and the longer changelog only decide between documents
+    tied on that time, so the pick is deterministic.
+    """
     order = [times.parse_tracker_time("fields.updated").desc_nulls_last(),
              F.col("key").asc_nulls_last(), F.col("fields.summary").asc_nulls_last(),
-             F.size(_histories()).desc()]
+             history_count().desc()]
     return first_per_key(issues, ["board_id", "id"], order)
 
 

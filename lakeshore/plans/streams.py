@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions import offers as rules
 from lakeshore.functions import times
-from lakeshore.plans import prices
+from lakeshore.plans import issues, prices
 from lakeshore.plans.files import pending_files
 from lakeshore.session import fresh_dir
 from lakeshore.sources.tables import table_path
@@ -52,10 +52,11 @@ def latest_offers_from_stream(stream: DataFrame, workspace: str) -> DataFrame:
 
 
 def issue_rank() -> Column:
-    """Latest parsed update first (a value beats null), then key and summary."""
+    """Latest parsed update first (a value beats null), then key, summary and the longer changelog."""
     return rank_struct([*newest_first(times.parse_tracker_time("fields.updated")),
                         *smallest_first(F.col("key"), nulls_first=False),
-                        *smallest_first(F.col("fields.summary"), nulls_first=False)])
+                        *smallest_first(F.col("fields.summary"), nulls_first=False),
+                        -issues.history_count()])
 
 
 def latest_issues_from_stream(stream: DataFrame, workspace: str) -> DataFrame:

@@ -200,3 +200,14 @@ def test_day_folders_read_only_the_window(spark, sf001, scratch):
     days = {int(re.search(r"day=(\d+)", f).group(1)) for f in window.inputFiles()}
     assert days == set(range(18, 31))
     assert read_day_folders(spark, root, dt.date(2025, 1, 1), days=3) is None
+
+
+def test_decode_json_rejects_missing_required_fields(spark):
+    from lakeshore.sources.documents import decode_json
+
+    # Made-up raw sprint documents, two of them broken on purpose.
+    raw = spark.createDataFrame([('{"id": "7", "name": "S7", "extra": 1}',), ('{"id": "8"}',), ("not json",),
+                                 ('{"name": "no id"}',)], "raw string")
+    rows, rejects = decode_json(raw, "raw", "id string, name string", ["id", "name"], stamp={"board_id": 4101})
+    assert [tuple(r) for r in rows.collect()] == [("7", "S7", 4101)]
+    assert sorted(r.reason for r in rejects.collect()) == ["id", "name", "not_json"]

@@ -268,7 +268,7 @@ def drain_backlog(spark: SparkSession, listing: DataFrame, workspace: str, handl
 
     The batch plan is fixed once in ``workspace``/plan, so a restart sees the
     same batches; a batch recorded under ``workspace``/dispatched is never
-    handed out again.  A handler error fails the run at once.  The driver
+    handed out again.  A handler error fails the run at once.  Spark's driver
     only loops over batch numbers.
     """
     plan_root = f"{workspace}/plan"

@@ -11,6 +11,7 @@ de-duplication, the epic lookup and the reports group across rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from lakeshore.functions.numbers import int_or_null
 from lakeshore.functions.text import join_names, join_texts
 from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.operators.latest import first_per_key
-from lakeshore.sinks.versions import write_version
+from lakeshore.session import fresh_dir
+from lakeshore.sinks.versions import current_version, write_version
 from lakeshore.sinks.writers import json_archive, overwrite_by_key
 from lakeshore.sources.tables import read_table
 
@@ -402,3 +404,22 @@ def load_issue_mart(spark: SparkSession, root: str, target: str, as_of: dt.date
     for name, path in staged.items():
         overwrite_by_key(spark.read.parquet(path), f"{target}/{name}", ["board_id"])
     return {name: f"{target}/{name}" for name in MART_TABLES}
+
+
+def mart_load_summary(spark: SparkSession, target: str) -> DataFrame:
+    """Rows per table and board of a loaded mart, read back from the written tables."""
+    parts = [spark.read.parquet(f"{target}/{name}").groupBy("board_id").agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("table"), "board_id", "rows") for name in MART_TABLES]
+    quarantined = (spark.read.parquet(current_version(spark, f"{target}/quarantine"))
+                   .groupBy("board_id").agg(F.count(F.lit(1)).alias("rows"))
+                   .select(F.lit("quarantine").alias("table"), "board_id", "rows"))
+    return reduce(DataFrame.unionByName, parts + [quarantined])
+
+
+def issue_mart_load(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                    workspace: str | None = None) -> DataFrame:
+    """Run the whole mart load into ``workspace`` (a fresh shared folder by default) and report
+    the rows written per table and board."""
+    target = workspace or fresh_dir(spark, "issue_mart")
+    load_issue_mart(spark, root, target, as_of)
+    return mart_load_summary(spark, target)

@@ -13,7 +13,7 @@ from lakeshore.sources.footers import footer_schemas
 
 
 def signature_groups(spark: SparkSession, paths: DataFrame) -> dict[str, list[str]]:
-    """File paths grouped by footer signature (only paths and schemas reach the driver)."""
+    """File paths grouped by footer signature (only paths and schemas reach Spark's driver)."""
     footers = footer_schemas(paths)
     sigs = (footers.groupBy("key").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("ordinal", "column", "type"))),

@@ -19,7 +19,7 @@ def read_day_folders(spark: SparkSession, root: str, as_of: dt.date, days: int =
                      fmt: str = "parquet") -> DataFrame | None:
     """Rows of the day folders [as_of - (days-1), as_of] that exist; None when none does.
 
-    Only those folders are listed and read (the driver checks ``days``
+    Only those folders are listed and read (Spark's driver checks ``days``
     paths), so a dataset with years of day folders is not discovered in
     full; ``basePath`` keeps year, month and day as columns.
     """

@@ -147,3 +147,10 @@ def test_refile_and_samples_copy_files(spark, scratch):
     chosen = files.refresh_dev_samples(spark, listing, src, dst, dt.date(2026, 11, 30))
     assert chosen.count() == 2
     assert sorted(os.listdir(f"{dst}/warehouse/t/year=2026/month=11/day=30")) == ["part-1.parquet", "part-2.parquet"]
+
+
+def test_mart_load_summary_counts_written_rows(spark, sf001, scratch):
+    summary = issues.issue_mart_load(spark, sf001, workspace=f"{scratch}/mart")
+    totals = {r.table: r.rows for r in summary.groupBy("table").agg(F.sum("rows").alias("rows")).collect()}
+    assert totals["issues"] == issues.issue_mart_issues(spark, sf001).count()
+    assert totals["status_intervals"] == issues.issue_mart_status_intervals(spark, sf001).count()

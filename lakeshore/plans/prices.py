@@ -123,7 +123,7 @@ def attach_dimensions(offers: DataFrame, branches: DataFrame, groups: DataFrame)
     """Left-join the live pickup branch and vehicle group and derive the dimension labels.
 
     Offers whose branch or group is missing or deleted keep nulls; several
-    live matches multiply the row.  Both dimensions are fixed reference
+    live matches multiply the row.  Both dimensions are fixed lookup
     tables; they are broadcast when their estimated size allows.
     """
     b = live_rows(branches).select(

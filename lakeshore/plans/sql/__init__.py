@@ -1,4 +1,4 @@
-"""DuckDB reference SQL, one file per query, stating what each exactly defined query returns.
+"""DuckDB expected-result SQL, one file per query, stating what each exactly defined query returns.
 
 The SQL runs over views named as the tables.  Queries whose results are
 approximate (sketches, quantiles) have no file.  Two files leave
@@ -10,18 +10,18 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Queries whose reference leaves the run-time column null.
+# Queries whose expected SQL leaves the run-time column null.
 RUN_TIME_COLUMNS = {"latest_offer_prices": "loaded_at", "monitored_offer_prices": "loaded_at"}
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
-def reference_names() -> list[str]:
+def expected_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL of every query that has one and returns exactly defined rows."""
-    return {n: reference_sql(n) for n in reference_names() if n not in RUN_TIME_COLUMNS}
+    """Expected SQL of every query that has one and returns exactly defined rows."""
+    return {n: expected_sql(n) for n in expected_names() if n not in RUN_TIME_COLUMNS}

@@ -1,4 +1,4 @@
-"""Row-multiset comparison of a Spark result with DuckDB reference SQL over the same tables."""
+"""Row-multiset comparison of a Spark result with DuckDB expected-result SQL over the same tables."""
 
 from __future__ import annotations
 

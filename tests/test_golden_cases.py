@@ -389,3 +389,36 @@ def test_calendar_labels(spark):
     assert [tuple(r) for r in got] == [("2024_1", 20241230, dt.datetime(2024, 12, 30), "Monday"),
                                        ("2021_53", 20210101, dt.datetime(2020, 12, 28), "Friday"),
                                        (None, None, None, None)]
+
+
+def test_status_intervals_are_contiguous_on_random_changelogs(spark, sf001):
+    import random
+
+    rng = random.Random(7)
+    statuses = ["Backlog", "Doing", "Review", "Done", None]
+    docs, expected = [], {}
+    for n in range(40):
+        histories, changes = [], 0
+        for h in range(rng.randint(0, 6)):
+            items = []
+            for _ in range(rng.randint(0, 3)):
+                a, b = rng.choice(statuses), rng.choice(statuses)
+                field = rng.choice(["status", "status", "Sprint", "Rank"])
+                items.append(item(field, a, b))
+                changes += field == "status" and a != b
+            stamp = f"2025-0{rng.randint(1, 9)}-1{rng.randint(0, 9)}T0{rng.randint(0, 9)}:00:00.000Z"
+            histories.append(history(stamp, *items))
+        docs.append(issue_doc(None, str(1000 + n), histories))
+        expected[1000 + n] = changes + 1 if changes else 0
+    frame = issues_frame(spark, sf001, docs)
+    got = {}
+    for r in issues.status_intervals(frame).collect():
+        got.setdefault(r.issue_id, []).append(r)
+    for issue_id, want in expected.items():
+        rows = sorted(got.get(issue_id, []), key=lambda r: r.position)
+        assert len(rows) == want
+        assert [r.position for r in rows] == list(range(want))
+        for a, b in zip(rows, rows[1:]):
+            assert a.to_at == b.from_at
+        if rows:
+            assert rows[-1].to_at is None

@@ -1,4 +1,4 @@
-"""Column functions and ordering operators against independent Python references."""
+"""Column functions and ordering operators against independent Python implementations."""
 
 from __future__ import annotations
 

@@ -20,10 +20,14 @@ def file_stem(key: Column | str, marker: str = "_timestamp") -> Column:
     return F.substring_index(base_name(key), marker, 1)
 
 
-def legacy_stem(key: Column | str, suffix: str | None = None) -> Column:
-    """Older naming: cut the key at its first '.', take the base name, remove every ``suffix``."""
+def legacy_stem(key: Column | str, output: bool = False) -> Column:
+    """Older naming: cut the key at its first '.', take the base name; for outputs also remove
+    every occurrence of the last '-suffix' of that name."""
     stem = base_name(F.substring_index(col_of(key), ".", 1))
-    return F.replace(stem, F.lit(suffix), F.lit("")) if suffix else stem
+    if not output:
+        return stem
+    last = F.concat(F.lit("-"), F.substring_index(stem, "-", -1))
+    return F.when(stem.contains("-"), F.replace(stem, last, F.lit(""))).otherwise(stem)
 
 
 def partition_path(day: Column) -> Column:

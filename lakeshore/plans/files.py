@@ -254,7 +254,11 @@ log = logging.getLogger(__name__)
 def dispatch_next_batch(listing: DataFrame, handler: Callable[[Iterable], None], bucket: str = DEFAULT_BUCKET,
                         limit: int = DEFAULT_LIMIT, deny: Iterable[str] = ()) -> DataFrame:
     """One dispatcher run: log the reconciliation counts, then hand each event of the next
-    batch to ``handler`` on the executors (called once per partition with its rows)."""
+    batch to ``handler`` on the executors (called once per partition with its rows).
+
+    A task retried after a lost executor hands its events again, so the
+    handler should be idempotent per key.
+    """
     counts = reconciliation_counts(listing, deny).first()
     log.info("dispatch counts: %s", counts.asDict() if counts else {})
     events = next_batch_events(pending_files(listing, deny), bucket, limit)
@@ -269,7 +273,8 @@ def drain_backlog(spark: SparkSession, listing: DataFrame, workspace: str, handl
     The batch plan is fixed once in ``workspace``/plan, so a restart sees the
     same batches; a batch recorded under ``workspace``/dispatched is never
     handed out again.  A handler error fails the run at once.  Spark's driver
-    only loops over batch numbers.
+    only loops over batch numbers.  A retried task hands its events again, so
+    the handler should be idempotent per key.
     """
     plan_root = f"{workspace}/plan"
     if current_version(spark, plan_root) is None:

@@ -42,7 +42,8 @@ class FeedError(RuntimeError):
 class PagedFeed(DataSource):
     """Options: ``shards`` (comma list, default one shard ''), ``page_size`` (default 10000),
     ``data_key`` (default 'result'), ``totals`` (comma list of row counts per shard, optional),
-    ``pages_per_partition`` (default 10) and ``on_missing_key`` ('error' or 'stop')."""
+    ``pages_per_partition`` (default 10), ``on_missing_key`` and ``on_error`` ('error', the
+    default, fails the read; 'stop' ends the shard at that page, as tracker feeds do)."""
 
     @classmethod
     def name(cls) -> str:
@@ -68,6 +69,7 @@ class _PagedReader(DataSourceReader):
         self.totals = [int(t) for t in totals.split(",")] if totals else None
         self.pages_per_partition = int(options.get("pages_per_partition", "10"))
         self.on_missing = options.get("on_missing_key", "error")
+        self.on_error = options.get("on_error", "error")
 
     def partitions(self) -> list[PageRange]:
         if self.totals is None:
@@ -86,6 +88,8 @@ class _PagedReader(DataSourceReader):
             if not isinstance(payload, dict):
                 raise FeedError(f"page at {offset} of shard {partition.shard!r} is not an object")
             if "error" in payload:
+                if self.on_error == "stop":
+                    return
                 raise FeedError(f"feed error at {offset}: {payload['error']}")
             if self.data_key not in payload:
                 if self.on_missing == "stop":

@@ -422,3 +422,14 @@ def test_status_intervals_are_contiguous_on_random_changelogs(spark, sf001):
             assert a.to_at == b.from_at
         if rows:
             assert rows[-1].to_at is None
+
+
+def test_legacy_stems(spark):
+    from lakeshore.functions.paths import file_stem, legacy_stem
+
+    df = spark.createDataFrame([("processed/x/abc-event.v1.json",), ("landing/x/abc.csv",),
+                                ("processed/x/a-b-event-event.json",), ("landing/x/abc_timestamp=1.csv",)], "key string")
+    got = [(r.i, r.o, r.s) for r in df.select(legacy_stem("key").alias("i"), legacy_stem("key", output=True).alias("o"),
+                                                  file_stem("key").alias("s")).collect()]
+    assert got == [("abc-event", "abc", "abc-event.v1.json"), ("abc", "abc", "abc.csv"),
+                   ("a-b-event-event", "a-b", "a-b-event-event.json"), ("abc_timestamp=1", "abc_timestamp=1", "abc")]

@@ -211,3 +211,9 @@ def test_decode_json_rejects_missing_required_fields(spark):
     rows, rejects = decode_json(raw, "raw", "id string, name string", ["id", "name"], stamp={"board_id": 4101})
     assert [tuple(r) for r in rows.collect()] == [("7", "S7", 4101)]
     assert sorted(r.reason for r in rejects.collect()) == ["id", "name", "not_json"]
+
+
+def test_paging_can_stop_on_error_payload():
+    reader = _PagedReader(_FakeFeed(error_at=10), {"page_size": "10", "on_error": "stop"})
+    rows = list(reader.read(reader.partitions()[0]))
+    assert len(rows) == 10

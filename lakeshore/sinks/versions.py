@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "version="
 
@@ -53,16 +54,27 @@ def current_version(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/{names[-1]}" if names else None
 
 
+def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Group rows by ``keys`` for a partitioned write without giving a hot key to one task.
+
+    Range partitioning on the keys plus a hash of the whole row keeps each
+    task to few key folders, while a key holding a large share of the rows
+    is split over as many tasks as its share needs.
+    """
+    hashable = [F.col(f"`{name}`") for name, kind in df.dtypes if not kind.startswith(("map", "variant"))]
+    return df.repartitionByRange(*[F.col(k) for k in keys], F.xxhash64(*hashable))
+
+
 def write_version(df: DataFrame, target: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                  repartition_by_keys: bool = True) -> str:
+                  spread: bool = True) -> str:
     """Write ``df`` as a new version of ``target`` and return its folder.
 
-    With ``partition_by``, rows are first hash-partitioned on those keys so
+    With ``partition_by``, rows are first grouped by ``spread_by_keys`` so
     each task writes few folders (one file per key per task, not per key per
     input partition).
     """
     path = f"{target.rstrip('/')}/{new_version_name()}"
-    writer_df = df.repartition(*partition_by) if (partition_by and repartition_by_keys) else df
+    writer_df = spread_by_keys(df, partition_by) if (partition_by and spread) else df
     writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lakeshore.sinks.versions import spread_by_keys
+
 
 def overwrite_by_key(df: DataFrame, target: str, keys: Sequence[str], fmt: str = "parquet") -> None:
     """Write ``df`` partitioned by ``keys``, replacing only the key folders present in ``df``.
@@ -14,7 +16,7 @@ def overwrite_by_key(df: DataFrame, target: str, keys: Sequence[str], fmt: str =
     boards' folders as they are, and nothing is replaced unless the job
     commits.
     """
-    (df.repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (spread_by_keys(df, keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).format(fmt).save(target))
 
 

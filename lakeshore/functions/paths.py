@@ -30,6 +30,14 @@ def legacy_stem(key: Column | str, output: bool = False) -> Column:
     return F.when(stem.contains("-"), F.replace(stem, last, F.lit(""))).otherwise(stem)
 
 
+def date_from_name(key: Column | str, regex: str, fmt: str, shift: int = 0) -> tuple[Column, Column]:
+    """(match, date) of the first ``regex`` match in the base name, parsed with ``fmt`` and
+    shifted by ``shift`` days; the match is '' without one, the date null when absent or invalid."""
+    match = F.regexp_extract(base_name(key), regex, 0)
+    day = F.to_date(F.try_to_timestamp(match, F.lit(fmt)))
+    return match, F.date_add(day, shift)
+
+
 def partition_path(day: Column) -> Column:
     """A date as 'year=YYYY/month=MM/day=DD'."""
     return F.format_string("year=%04d/month=%02d/day=%02d", F.year(day), F.month(day), F.dayofmonth(day))

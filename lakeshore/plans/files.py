@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.paths import base_name, file_stem, partition_path, storage_event
+from lakeshore.functions.paths import base_name, date_from_name, file_stem, partition_path, storage_event
 from lakeshore.functions.times import ntz_literal
 from lakeshore.operators.latest import first_n_per_key
 from lakeshore.operators.ordering import global_row_number
@@ -152,10 +152,8 @@ def refile_plan(listing: DataFrame, prefix: str = "exports/", regex: str = r"\d{
     """
     files = listing.where(F.col("key").startswith(prefix)).select("key")
     name = base_name(F.col("key"))
-    match = F.regexp_extract(name, regex, 0)
-    day = F.to_date(F.try_to_timestamp(match, F.lit(fmt)))
-    shifted = F.date_add(day, shift)
-    planned = files.select("key", name.alias("_name"), match.alias("_match"), shifted.alias("_day")).withColumn(
+    match, day = date_from_name(F.col("key"), regex, fmt, shift)
+    planned = files.select("key", name.alias("_name"), match.alias("_match"), day.alias("_day")).withColumn(
         "target_key", F.when(F.col("_day").isNotNull(),
                              F.concat(F.lit(target.rstrip("/") + "/"), partition_path(F.col("_day")), F.lit("/"),
                                       F.col("_name"))))

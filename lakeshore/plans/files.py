@@ -13,7 +13,7 @@ import datetime as dt
 import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.paths import base_name, date_from_name, file_stem, partition_path, storage_event
@@ -61,16 +61,19 @@ class Areas:
         return self.stems(listing, self.error_prefix)
 
 
-def pending_files(listing: DataFrame, deny: DataFrame | Iterable[str] = (), areas: Areas | None = None) -> DataFrame:
+def pending_files(listing: DataFrame, deny: DataFrame | Iterable[str] = (), areas: Areas | None = None,
+                  errors_exist: Column | None = None) -> DataFrame:
     """Input files whose stem has no output; if any error marker exists, only failed stems; minus ``deny``.
 
     The error rule is conditional on the error area being non-empty.  It is
-    evaluated lazily with a scalar count, so the plan stays one query.
+    evaluated lazily with a scalar count, so the plan stays one query;
+    ``errors_exist`` overrides it when ``listing`` is only part of a larger
+    listing whose error area decides.
     """
     a = areas or Areas()
     inputs, outputs, errors = a.inputs(listing), a.outputs(listing), a.errors(listing)
     unprocessed = inputs.join(outputs, "stem", "left_anti")
-    no_errors = errors.select(F.count(F.lit(1))).scalar() == 0
+    no_errors = ~errors_exist if errors_exist is not None else errors.select(F.count(F.lit(1))).scalar() == 0
     marked = unprocessed.join(errors.withColumn("_failed", F.lit(True)), "stem", "left")
     retried = marked.where(F.coalesce(F.col("_failed"), F.lit(False)) | no_errors).drop("_failed")
     return _drop_denied(retried, deny).select("key", "size", "modified_at", "stem")

@@ -1,33 +1,52 @@
 """Ingest landed input files as their listing streams in.
 
-Every micro-batch appends its listing rows to an accumulated listing (one
-committed folder per batch, so a replayed batch is written once), then
-ingests the input files that are pending against everything seen so far
-and not ingested before.  The batch's file set is fixed in a staged folder
-before the ``ingest`` callback runs and recorded in the ledger after it
-returns, so a replayed batch hands the callback the same files (the
-callback must be idempotent per key) and a committed batch is never
-ingested again.  Outputs are matched
-by stem, so a file re-delivered under another key is recognised.
+A file can only become pending when it lands, or when its stem gets its
+first error marker; an output, or the first error marker anywhere, only
+ever removes files from the pending set.  So each micro-batch looks at the
+stems it touches and nothing else:
+
+- the batch's listing rows are appended to the accumulated listing,
+  partitioned by a hash bucket of the stem (one committed folder per batch,
+  so a replayed batch is written once);
+- a marker records that the error area is no longer empty;
+- the touched stems' rows are read back from their buckets only, their
+  pending files computed with the global error flag, and files already in
+  the ledger (bucketed the same way) dropped;
+- the remaining files are fixed in a staged folder, handed to ``ingest``
+  and then recorded in the ledger, so a replayed batch hands the callback
+  the same files (the callback must be idempotent per key) and a committed
+  batch is never ingested again.
+
+Outputs are matched by stem, so a file re-delivered under another key is
+recognised.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeshore.plans.files import pending_files
-from lakeshore.sinks.versions import committed_versions, current_version, write_version
+from lakeshore.functions.paths import file_stem
+from lakeshore.plans.files import Areas, pending_files
+from lakeshore.sinks.versions import committed_versions, current_version, path_exists, write_version
+
+BUCKETS = 64
+LEDGER_SCHEMA = "key string, size bigint, modified_at timestamp_ntz, stem string, batch bigint"
+
+
+def stem_bucket(stem: Column, buckets: int = BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(stem), F.lit(buckets)).cast("int")
 
 
 def _batch_folder(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch={batch_id:012d}"
 
 
-def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
+def _committed_batches(spark: SparkSession, root: str) -> list[str]:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -39,44 +58,85 @@ def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
                 names = committed_versions(spark, folder)
                 if names:
                     paths.append(f"{folder}/{names[0]}")
-    if not paths:
+    return sorted(paths)
+
+
+def _bucket_folders(spark: SparkSession, version_path: str) -> dict[int, str]:
+    """The 'bucket=N' sub-folders of one committed batch."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(version_path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("bucket="):
+            found[int(name.split("=", 1)[1])] = status.getPath().toString()
+    return found
+
+
+def _read_batches(spark: SparkSession, root: str, schema: StructType | str,
+                  buckets: list[int] | None = None) -> DataFrame:
+    """Rows of the committed batches under ``root``; with ``buckets``, only those bucket folders
+    are read (one listing call per batch, no scan of other buckets)."""
+    wanted = None if buckets is None else set(buckets)
+    leaves = [path for version in _committed_batches(spark, root)
+              for bucket, path in _bucket_folders(spark, version).items() if wanted is None or bucket in wanted]
+    if not leaves:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*sorted(paths))
+    return spark.read.schema(schema).parquet(*leaves)
 
 
 def accumulated_listing(spark: SparkSession, state: str, schema) -> DataFrame:
+    """Every listing row seen so far."""
     return _read_batches(spark, f"{state}/listing", schema)
 
 
 def ingested_files(spark: SparkSession, state: str) -> DataFrame:
-    return _read_batches(spark, f"{state}/ingested", "key string, size bigint, modified_at timestamp_ntz, "
-                                                      "stem string, batch bigint")
+    """Every file handed to ingestion so far, with the batch that handed it."""
+    return _read_batches(spark, f"{state}/ingested", LEDGER_SCHEMA)
 
 
 def start_landed_ingest(stream: DataFrame, state: str, checkpoint: str, deny: Iterable[str] = (),
-                        ingest: Callable[[DataFrame], None] | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        ingest: Callable[[DataFrame], None] | None = None, available_now: bool = True,
+                        areas: Areas | None = None) -> StreamingQuery:
     """Start the ingestion stream; ``ingest`` receives each batch's newly pending files."""
     spark = stream.sparkSession
     schema = stream.schema
     deny = list(deny)
+    a = areas or Areas()
+    marker = f"{state}/errors_seen"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = _batch_folder(f"{state}/listing", batch_id)
-        if current_version(spark, folder) is None:
-            write_version(batch, folder)
+        if batch.isEmpty():
+            return
+        listing_folder = _batch_folder(f"{state}/listing", batch_id)
+        if current_version(spark, listing_folder) is None:
+            write_version(batch.withColumn("bucket", stem_bucket(file_stem("key"))), listing_folder,
+                          partition_by=["bucket"], spread=False)
+        written = spark.read.parquet(current_version(spark, listing_folder))
+        if not path_exists(spark, marker) and not written.where(F.col("key").startswith(a.error_prefix)).isEmpty():
+            write_version(spark.range(1), marker)
+        errors_exist = path_exists(spark, marker) and current_version(spark, marker) is not None
         done_folder = _batch_folder(f"{state}/ingested", batch_id)
         if current_version(spark, done_folder) is not None:
             return
         staged_folder = _batch_folder(f"{state}/staged", batch_id)
         if current_version(spark, staged_folder) is None:
-            pending = pending_files(accumulated_listing(spark, state, schema), deny)
-            fresh = pending.join(ingested_files(spark, state).select("key"), "key", "left_anti")
-            write_version(fresh.withColumn("batch", F.lit(batch_id).cast("bigint")), staged_folder)
+            touched = (written.where(F.col("key").startswith(a.input_prefix) | F.col("key").startswith(a.error_prefix))
+                       .select(file_stem("key").alias("stem"), "bucket").distinct())
+            buckets = sorted(r.bucket for r in touched.select("bucket").distinct().collect())
+            rows = _read_batches(spark, f"{state}/listing", schema, buckets)
+            rows = rows.join(F.broadcast(touched.select("stem")), file_stem("key") == F.col("stem"), "left_semi")
+            pending = pending_files(rows, deny, a, errors_exist=F.lit(errors_exist))
+            done = _read_batches(spark, f"{state}/ingested", LEDGER_SCHEMA, buckets).select("key")
+            fresh = (pending.join(done, "key", "left_anti")
+                     .withColumn("batch", F.lit(batch_id).cast("bigint"))
+                     .withColumn("bucket", stem_bucket(F.col("stem"))))
+            write_version(fresh, staged_folder)
         staged = spark.read.parquet(current_version(spark, staged_folder))
         if ingest is not None:
-            ingest(staged)
-        write_version(staged, done_folder)
+            ingest(staged.drop("bucket"))
+        write_version(staged, done_folder, partition_by=["bucket"], spread=False)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -23,7 +23,7 @@ from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.operators.latest import first_per_key
 from lakeshore.session import fresh_dir
 from lakeshore.sinks.versions import current_version, write_version
-from lakeshore.sinks.writers import json_archive, overwrite_by_key
+from lakeshore.sinks.writers import json_archive, read_by_key, replace_by_key
 from lakeshore.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
@@ -379,10 +379,10 @@ def load_issue_mart(spark: SparkSession, root: str, target: str, as_of: dt.date
 
     Invalid documents go to ``target``/quarantine; valid scoped documents
     and sprints are archived per board as JSON under ``target``/raw.  The
-    four tables are first staged together as one committed version; only
-    then is each written under ``target``/<table> partitioned by board with
-    dynamic overwrite, so a rerun replaces just the boards it loads and a
-    failed load writes no table at all.
+    four tables are first staged together; only then is each written under
+    ``target``/<table> as a new version partitioned by board, which
+    replaces just the boards loaded (read them with
+    ``sinks.writers.read_by_key``).  A failed load commits no table.
     """
     raw_issues, boards = _inputs(spark, root)
     if board_ids is not None:
@@ -402,13 +402,18 @@ def load_issue_mart(spark: SparkSession, root: str, target: str, as_of: dt.date
     json_archive(scoped(valid, boards, as_of), f"{target}/raw/issues")
     json_archive(sprints, f"{target}/raw/sprints")
     for name, path in staged.items():
-        overwrite_by_key(spark.read.parquet(path), f"{target}/{name}", ["board_id"])
+        replace_by_key(spark.read.parquet(path), f"{target}/{name}", "board_id")
     return {name: f"{target}/{name}" for name in MART_TABLES}
 
 
+def read_mart_table(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """The current rows of one mart table, every board at its latest load."""
+    return read_by_key(spark, f"{target}/{name}", "board_id")
+
+
 def mart_load_summary(spark: SparkSession, target: str) -> DataFrame:
     """Rows per table and board of a loaded mart, read back from the written tables."""
-    parts = [spark.read.parquet(f"{target}/{name}").groupBy("board_id").agg(F.count(F.lit(1)).alias("rows"))
+    parts = [read_mart_table(spark, target, name).groupBy("board_id").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("table"), "board_id", "rows") for name in MART_TABLES]
     quarantined = (spark.read.parquet(current_version(spark, f"{target}/quarantine"))
                    .groupBy("board_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans import files, issues, prices, reports, services
 from lakeshore.sinks.versions import committed_versions, read_current
+from lakeshore.sinks.writers import read_by_key
 from lakeshore.sources.tables import read_table
 
 
@@ -21,24 +22,22 @@ def multiset(df, cols):
 
 
 def test_issue_mart_load_and_board_rerun(spark, sf001, scratch):
+    from lakeshore.sinks.writers import key_folders
+
     target = f"{scratch}/mart"
-    tables = issues.load_issue_mart(spark, sf001, target)
-    got = spark.read.parquet(tables["issues"])
+    issues.load_issue_mart(spark, sf001, target)
     want = issues.issue_mart_issues(spark, sf001)
+    got = issues.read_mart_table(spark, target, "issues")
     assert multiset(got, issues.ISSUE_COLUMNS) == multiset(want, issues.ISSUE_COLUMNS)
-    assert any(d.startswith("board_id=") for d in os.listdir(tables["status_intervals"]))
-    raw = spark.read.json(f"{target}/raw/issues")
+    raw = read_by_key(spark, f"{target}/raw/issues", "board_id", fmt="json")
     assert raw.count() == issues.issue_scope(spark, sf001).count()
-    before = {d: sorted(os.listdir(f"{tables['issues']}/{d}")) for d in os.listdir(tables["issues"])
-              if d.startswith("board_id=")}
+    before = key_folders(spark, f"{target}/issues", "board_id")
     issues.load_issue_mart(spark, sf001, target, board_ids=[4101])
-    after = {d: sorted(os.listdir(f"{tables['issues']}/{d}")) for d in os.listdir(tables["issues"])
-             if d.startswith("board_id=")}
+    after = key_folders(spark, f"{target}/issues", "board_id")
     assert set(before) == set(after)
-    for board, names in before.items():
-        if board != "board_id=4101":
-            assert after[board] == names
-    assert multiset(spark.read.parquet(tables["issues"]), issues.ISSUE_COLUMNS) == multiset(
+    for board, folder in before.items():
+        assert (after[board] == folder) == (board != "4101")
+    assert multiset(issues.read_mart_table(spark, target, "issues"), issues.ISSUE_COLUMNS) == multiset(
         want, issues.ISSUE_COLUMNS)
 
 

@@ -14,7 +14,7 @@ from lakeshore.sinks.catalog import refresh_catalog_table
 from lakeshore.sinks.files import copy_once, read_ledger
 from lakeshore.sinks.retype import rewrite_with_string_columns
 from lakeshore.sinks.versions import committed_versions, read_current, write_version
-from lakeshore.sinks.writers import csv_report, json_archive, overwrite_by_key
+from lakeshore.sinks.writers import csv_report, json_archive, read_by_key, replace_by_key
 from lakeshore.sources.documents import read_entity_documents, read_json_lines
 from lakeshore.sources.footers import footer_schemas
 from lakeshore.sources.listing import file_inventory
@@ -31,12 +31,14 @@ def test_versions_replace_only_after_commit(spark, scratch):
     assert len(committed_versions(spark, target)) == 2
 
 
-def test_overwrite_by_key_keeps_other_boards(spark, scratch):
+def test_replace_by_key_keeps_other_boards(spark, scratch):
     target = f"{scratch}/issues"
-    overwrite_by_key(spark.createDataFrame([(1, "a"), (2, "b")], "board_id long, v string"), target, ["board_id"])
-    overwrite_by_key(spark.createDataFrame([(2, "c")], "board_id long, v string"), target, ["board_id"])
-    got = sorted((r.board_id, r.v) for r in spark.read.parquet(target).collect())
-    assert got == [(1, "a"), (2, "c")]
+    replace_by_key(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "board_id long, v string"), target,
+                   "board_id")
+    replace_by_key(spark.createDataFrame([(2, "c")], "board_id long, v string"), target, "board_id")
+    got = sorted((r.board_id or -1, r.v) for r in read_by_key(spark, target, "board_id").collect())
+    assert got == [(-1, "n"), (1, "a"), (2, "c")]
+    assert len(committed_versions(spark, target)) == 2
 
 
 def test_csv_report_quotes_and_keeps_spaces(spark, scratch):
@@ -50,8 +52,8 @@ def test_csv_report_quotes_and_keeps_spaces(spark, scratch):
 
 def test_json_archive_and_entity_documents(spark, scratch):
     docs = spark.createDataFrame([(7, "S-1", 1), (8, "S-2", 2)], "id long, name string, board_id long")
-    json_archive(docs, f"{scratch}/raw")
-    back = read_json_lines(spark, f"{scratch}/raw", docs.schema)
+    path = json_archive(docs, f"{scratch}/raw")
+    back = read_json_lines(spark, path, docs.schema)
     assert sorted(r.name for r in back.collect()) == ["S-1", "S-2"]
     with open(f"{scratch}/board.json", "w") as fh:
         json.dump({"sprints": [{"id": 1, "name": "one"}, {"id": 2, "name": "two"}]}, fh, indent=2)

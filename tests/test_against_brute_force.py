@@ -1,4 +1,4 @@
-"""Approximate queries stay within their stated error of exact answers computed by brute force."""
+"""Queries without expected SQL against brute-force versions: approximate bounds and plain-Python results."""
 
 from __future__ import annotations
 
@@ -60,3 +60,58 @@ def test_distinct_searches_within_two_percent(spark, sf001):
         key = (r.folder_date, r.competitor)
         assert r.row_count == rows[key]
         assert math.isclose(r.searches, exact[key], rel_tol=0.02), (key, r.searches, exact[key])
+
+
+def _warehouse_rows(spark, root):
+    import re
+
+    rows = []
+    for r in read_table(spark, root, "landed_files").where("footer is not null").collect():
+        if not r.key.startswith("warehouse/"):
+            continue
+        m = re.search(r"year=(\d+)/month=(\d+)/day=(\d+)", r.key)
+        rows.append((r.key.split("/")[1], "".join(m.groups()) if m else "", r.key,
+                     [(c["column"], c["type"]) for c in r.footer]))
+    return rows
+
+
+def test_catalog_changes_match_python(spark, data_dir):
+    import os
+
+    from lakeshore.plans import schemas
+
+    root = os.path.join(data_dir, "sf0.01")
+    by_table = {}
+    for table, date_key, key, footer in _warehouse_rows(spark, root):
+        by_table.setdefault(table, []).append((date_key, key, footer))
+    want = set()
+    for table, files in by_table.items():
+        files.sort()
+        first, last = dict(files[0][2]), dict(files[-1][2])
+        for c in set(first) | set(last):
+            if c not in first:
+                want.add((table, c, "added", None, last[c]))
+            elif c not in last:
+                want.add((table, c, "dropped", first[c], None))
+            elif first[c] != last[c]:
+                want.add((table, c, "retyped", first[c], last[c]))
+    got = {tuple(r) for r in schemas.catalog_schema_refresh(spark, root).collect()}
+    assert got == want
+
+
+def test_retype_plan_matches_python(spark, data_dir):
+    import os
+
+    from lakeshore.plans import schemas
+
+    root = os.path.join(data_dir, "sf0.01")
+    rows = _warehouse_rows(spark, root)
+    types = {}
+    for table, _, _, footer in rows:
+        for c, t in footer:
+            types.setdefault((table, c), set()).add(t)
+    got = {r.key: (r.cast_columns, r.rewrite) for r in schemas.parquet_column_retype(spark, root).collect()}
+    for table, _, key, footer in rows:
+        cast = sorted(c for c, _ in footer if len(types[(table, c)]) > 1)
+        rewrite = any(c in cast and t != "string" for c, t in footer)
+        assert got[key] == (cast, rewrite), key

@@ -65,8 +65,13 @@ def _numbered_folders(spark: SparkSession, root: str, prefix: str) -> list[tuple
 
 
 def start_latest_stream(stream: DataFrame, keys: Sequence[str], rank: Column, target: str, checkpoint: str,
-                        available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Keep the row with the smallest ``rank`` per key of ``stream``; changes go to ``target``/changes."""
+                        available_now: bool = True, processing_time: str | None = None,
+                        compact_every: int | None = 100) -> StreamingQuery:
+    """Keep the row with the smallest ``rank`` per key of ``stream``; changes go to ``target``/changes.
+
+    Every ``compact_every`` batches the change log is folded into a snapshot,
+    so reading the table never scans more than that many batches of changes.
+    """
     spark = stream.sparkSession
     columns = stream.columns
     best = F.min_by(F.struct(*[F.col(c) for c in columns]), rank).alias("_best")
@@ -77,6 +82,8 @@ def start_latest_stream(stream: DataFrame, keys: Sequence[str], rank: Column, ta
         if current_version(spark, folder) is None:
             rows = batch.select("_best.*").withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
             write_version(rows, folder)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, target, keys)
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(each_batch)
               .option("checkpointLocation", checkpoint))

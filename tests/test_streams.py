@@ -88,3 +88,19 @@ def test_compaction_keeps_the_table(spark, sf001, scratch):
     before = rows(got, outages.columns)
     compact(spark, f"{scratch}/work/table", ["number"])
     assert rows(read_latest(spark, f"{scratch}/work/table", ["number"]), outages.columns) == before
+
+
+def test_stream_compacts_as_it_goes(spark, sf001, scratch):
+    from lakeshore.streaming.latest import read_latest, start_latest_stream
+
+    outages = read_table(spark, sf001, "outages")
+    paths = split_into_files(outages, f"{scratch}/split", 4)
+    land(paths, f"{scratch}/inbox")
+    stream = parquet_stream(spark, f"{scratch}/inbox", outages.schema, max_files_per_trigger=1)
+    query = start_latest_stream(stream, ["number"], streams.outage_rank(), f"{scratch}/table", f"{scratch}/cp",
+                                compact_every=2)
+    query.awaitTermination()
+    assert os.path.isdir(f"{scratch}/table/snapshot")
+    got = read_latest(spark, f"{scratch}/table", ["number"])
+    assert rows(got, outages.columns) == rows(streams.latest_outages_from_stream(
+        parquet_stream(spark, f"{scratch}/inbox", outages.schema), f"{scratch}/again"), outages.columns)

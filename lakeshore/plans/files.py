@@ -176,6 +176,7 @@ def refile_plan(listing: DataFrame, prefix: str = "exports/", regex: str = r"\d{
 
 def recent_files(listing: DataFrame, prefix: str = "landing/", since: dt.datetime = dt.datetime(2026, 11, 1),
                  pattern: str | None = None) -> DataFrame:
+    """Non-empty files under ``prefix`` modified since ``since`` whose name matches ``pattern`` (a search)."""
     cond = F.col("key").startswith(prefix) & (F.col("size") > 0) & (F.col("modified_at") >= ntz_literal(since))
     if pattern is not None:
         cond = cond & base_name(F.col("key")).rlike(pattern)
@@ -196,7 +197,7 @@ def sample_files(listing: DataFrame, as_of: dt.date, days: int = 2, files: int =
     wanted = [as_of - dt.timedelta(days=i) for i in range(days)]
     under = listing.where(F.col("key").rlike(pattern)).select(
         F.regexp_extract("key", pattern, 1).alias("table"),
-        F.make_date(*[F.regexp_extract("key", pattern, i).cast("int") for i in (2, 3, 4)]).alias("day"),
+        F.concat_ws("-", *[F.regexp_extract("key", pattern, i) for i in (2, 3, 4)]).try_cast("date").alias("day"),
         "key")
     chosen = first_n_per_key(under.where(F.col("day").isin(wanted)), ["table", "day"], [F.col("key")], files)
     return chosen.select("table", "day", "key", F.col("rank").cast("int").alias("rank"))

@@ -72,7 +72,9 @@ PRICE_TABLE_COLUMNS = [
 # ---------------------------------------------------------------- building blocks
 
 def folder_date() -> Column:
-    return F.make_date("year", "month", "day")
+    """The date of the day folder an offer landed in; null for an impossible date, never an error."""
+    return F.to_date(F.try_make_timestamp_ntz(F.col("year"), F.col("month"), F.col("day"),
+                                              F.lit(0), F.lit(0), F.lit(0)))
 
 
 def day_folder_filter(as_of: dt.date, days: int) -> Column:

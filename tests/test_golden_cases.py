@@ -320,7 +320,8 @@ def test_newest_and_samples(spark):
     keys = [("warehouse/t/year=2026/month=11/day=30/part-2.parquet", 3),
             ("warehouse/t/year=2026/month=11/day=30/part-1.parquet", 3),
             ("warehouse/t/year=2026/month=11/day=30/part-3.parquet", 3),
-            ("warehouse/t/year=2026/month=11/day=28/part-1.parquet", 3)]
+            ("warehouse/t/year=2026/month=11/day=28/part-1.parquet", 3),
+            ("warehouse/t/year=2026/month=13/day=30/part-0.parquet", 3)]
     df = listing(spark, keys)
     assert files.latest_file(df).collect()[0].key.endswith("day=28/part-1.parquet")
     got = [(r.day, r.key[-14:], r.rank) for r in files.sample_files(df, dt.date(2026, 11, 30)).orderBy("rank").collect()]

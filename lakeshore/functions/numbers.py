@@ -34,7 +34,9 @@ def round_half_up_exact(x: Column | str, scale: int = 2, precision: int = 10) ->
     units = whole + F.when(frac >= 0.5, 1).otherwise(0)
     signed = F.when(x < 0, -units).otherwise(units)
     step = F.lit(Decimal(1).scaleb(-scale))
-    return (signed.cast("decimal(38,0)") * step).try_cast(f"decimal({precision},{scale})")
+    rounded = (signed.cast("decimal(38,0)") * step).try_cast(f"decimal({precision},{scale})")
+    # Values that cannot fit (and NaN) are null before any integer arithmetic could overflow.
+    return F.when(a < float(10 ** (precision - scale)), rounded)
 
 
 def int_or_null(c: Column | str, kind: str = "int") -> Column:

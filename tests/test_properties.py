@@ -118,3 +118,9 @@ def test_union_batches_keeps_duplicates(spark):
     c = spark.createDataFrame([(3,)], "id int")
     assert sorted(tuple(r) for r in union_batches(a, b).collect()) == [(1, "x"), (1, "x"), (2, "y")]
     assert union_batches(a, c, allow_missing_columns=True).where("v is null").count() == 1
+
+
+def test_exact_rounding_never_raises_on_huge_values(spark):
+    df = spark.createDataFrame([(1e20,), (-1e300,), (float("inf"),), (float("nan"),), (99999999.994,)], "x double")
+    got = [r.d for r in df.select(round_half_up_exact("x").alias("d")).collect()]
+    assert got[:4] == [None, None, None, None] and got[4] == Decimal("99999999.99")

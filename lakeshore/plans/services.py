@@ -140,11 +140,19 @@ def outage_month_totals(rows: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- availability
 
 def availability_scope_rows(avail: DataFrame, as_of: dt.date = DEFAULT_AS_OF, floor: dt.datetime = DEFAULT_FLOOR,
-                            delta: bool = False) -> DataFrame:
+                            delta: bool = False, offerings: DataFrame | Iterable[str] | None = None) -> DataFrame:
+    """Daily records started after ``floor`` and by the end of ``as_of``; with ``delta`` only those
+    updated that day or the day before; with ``offerings`` (ids, or a one-column table of them)
+    only records of those service offerings."""
     start = times.parse_iso_seconds("start")
     end_of_day = times.ntz_literal(as_of + dt.timedelta(days=1))
     cond = (F.col("type") == "daily") & (start > times.ntz_literal(floor)) & (start < end_of_day)
     out = avail.where(cond)
+    if isinstance(offerings, DataFrame):
+        ids = offerings.select(F.col(offerings.columns[0]).alias("_offering")).distinct()
+        out = out.join(ids, F.col("service_offering.value") == F.col("_offering"), "left_semi")
+    elif offerings is not None:
+        out = out.where(F.col("service_offering.value").isin(list(offerings)))
     return out.where(updated_recently("sys_updated_on", as_of)) if delta else out
 
 

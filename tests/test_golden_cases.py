@@ -72,8 +72,10 @@ AV_COLS = ("start string, end string, type string, display_name string, absolute
            "sys_updated_on string")
 
 
-def av(start, display="Desk 7 | Desk 7 uptime", down="1970-01-01 00:00:00", kind="daily", avail="99.5"):
-    return (start, start, kind, display, down, "1970-01-01 00:00:01", avail, None, None, "2024-12-07 10:00:00")
+def av(start, display="Desk 7 | Desk 7 uptime", down="1970-01-01 00:00:00", kind="daily", avail="99.5",
+       offering=None):
+    ref = None if offering is None else {"link": f"https://svc.example.invalid/{offering}", "value": offering}
+    return (start, start, kind, display, down, "1970-01-01 00:00:01", avail, ref, None, "2024-12-07 10:00:00")
 
 
 def test_availability_conversions(spark):
@@ -103,6 +105,13 @@ def test_availability_scope(spark):
                                 av("2026-12-01 00:00:00"), av("2024-01-01 00:00:00", kind="Daily")], AV_COLS)
     kept = [r.start for r in services.availability_scope_rows(df).collect()]
     assert sorted(kept) == ["2023-11-15 00:00:00", "2026-11-30 23:59:59"]
+    tagged = spark.createDataFrame([av("2024-01-01 00:00:00", offering="o1"), av("2024-01-02 00:00:00", offering="o2"),
+                                    av("2024-01-03 00:00:00")], AV_COLS)
+    assert [r.start for r in services.availability_scope_rows(tagged, offerings=["o1"]).collect()] == [
+        "2024-01-01 00:00:00"]
+    ids = spark.createDataFrame([("o2",), ("o2",)], "id string")
+    assert [r.start for r in services.availability_scope_rows(tagged, offerings=ids).collect()] == [
+        "2024-01-02 00:00:00"]
 
 
 def test_offering_renames_and_masking(spark):

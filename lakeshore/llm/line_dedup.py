@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeshore.executors import ship_by_value
 from lakeshore.llm.linking import classes, shared_keys
 from lakeshore.llm.tables import corpus, map_batches, staged
-from lakeshore.llm.words import BASE, code_points, line_spans, mix, span_hashes
+from lakeshore.llm.words import code_points, line_spans, mix, powers, span_hashes
 from lakeshore.operators.joins import broadcast_if_small
 
 MAX_EDITS = 1
@@ -48,9 +48,8 @@ def line_keys(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: i
 
     Two lines within ``edits`` edits have a key in common.
     """
-    powers = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(points), BASE, np.uint64))))
-    inverse = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(points), pow(BASE, -1, 1 << 64), np.uint64))))
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((points + np.uint32(1)).astype(np.uint64) * powers[:-1])))
+    up, down = powers(len(points) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((points + np.uint32(1)) * up[:len(points)])))
     keys, owners, lengths = [], [], ends - starts
     for less in range(edits + 1):
         target = lengths - less
@@ -60,7 +59,7 @@ def line_keys(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: i
                 begin = at + shift
                 fine = np.flatnonzero((begin >= 0) & (begin + size <= lengths) & (size > 0))
                 first = starts[fine] + begin[fine]
-                value = (sums[first + size[fine]] - sums[first]) * inverse[first]
+                value = (sums[first + size[fine]] - sums[first]) * down[first]
                 keys.append(mix(value + mix((target[fine] * (edits + 1) + k).astype(np.uint64))))
                 owners.append(fine)
     return np.concatenate(keys), np.concatenate(owners)
@@ -110,20 +109,19 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
         rows = np.repeat(np.arange(batch.num_rows), [len(f[3]) for f in found])
         return {"item": np.concatenate([span_hashes(*f[:3]) for f in found]).view(np.int64),
                 "document": batch.column("document").take(pa.array(rows)), "doc_id": batch.column("doc_id").take(pa.array(rows)),
-                "number": np.concatenate([f[3] for f in found])}
+                "number": np.concatenate([f[3] for f in found]), "n": np.concatenate([f[2] - f[1] for f in found])}
 
     def list_keys(batch: pa.RecordBatch) -> dict:
-        keys, items, sizes = [], [], []
+        keys, items = [], []
         for text in batch.column("text"):
             points, starts, ends, _ = long_lines(text.as_py(), min_chars)
             own, owner = line_keys(points, starts, ends, edits)
             keys.append(own)
             items.append(span_hashes(points, starts, ends)[owner])
-            sizes.append((ends - starts)[owner])
-        return {"key": np.concatenate(keys).view(np.int64), "item": np.concatenate(items).view(np.int64), "n": np.concatenate(sizes)}
+        return {"key": np.concatenate(keys).view(np.int64), "item": np.concatenate(items).view(np.int64)}
 
-    lines = staged(map_batches(docs, list_lines, f"item long, document long, doc_id {kind}, number int"), "lines")
-    postings = shared_keys(map_batches(docs.select("text"), list_keys, "key long, item long, n int"))
+    lines = staged(map_batches(docs, list_lines, f"item long, document long, doc_id {kind}, number int, n int"), "lines")
+    postings = shared_keys(staged(map_batches(docs.select("text"), list_keys, "key long, item long"), "line-keys"))
     place = F.struct("doc_id", "document", "number")
     firsts = lines.groupBy("item").agg(F.min(place).alias("first"))
     wanted = staged(postings.select("item").distinct().join(firsts, "item").select(
@@ -139,7 +137,7 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
         both = pairs.join(texts.toDF("x", "a"), "x").join(texts.toDF("y", "b"), "y")
         return map_batches(both, compare, "x long, y long, similar boolean").where("similar").select("x", "y")
 
-    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= edits)
+    groups = classes(postings, lines.select("item", "n"), verify, lambda n, m: F.abs(n - m) <= edits)
     grouped = lines.join(groups, F.col("item") == F.col("node"), "left").select(
         F.coalesce("component", "item").alias("group"), "doc_id", "document", "number")
     kept = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("number").alias("times")).where("times > 1")

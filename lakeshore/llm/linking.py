@@ -12,40 +12,59 @@ from lakeshore.llm.tables import staged
 
 
 def shared_keys(postings: DataFrame) -> DataFrame:
-    """Rows of ``postings`` (key, item, n) whose key several items have, with the key's least and greatest item."""
-    ends = postings.groupBy("key").agg(F.min(F.struct("n", "item")).alias("low"), F.max(F.struct("n", "item")).alias("high"))
-    ends = ends.where("low.item != high.item").select("key", F.col("low.item").alias("low"), F.col("high.item").alias("high"))
-    return staged(postings.join(ends, "key"), "shared-keys")
+    """Rows of ``postings`` (key, item) whose key several items have, with the key's smallest and greatest item."""
+    ends = postings.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low != high")
+    return staged(postings.join(ends, "key").distinct(), "shared-keys")
 
 
-def classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame], fits: Callable[[Column, Column], Column]) -> DataFrame:
+def classes(postings: DataFrame, sizes: DataFrame, verify: Callable[[DataFrame], DataFrame],
+            fits: Callable[[Column, Column], Column]) -> DataFrame:
     """Columns (node, component): items joined by links, each under the smallest item it reaches.
 
     ``postings`` comes from ``shared_keys``; any two similar items share a key.
-    ``verify`` keeps the similar ones of distinct pairs (x, y); ``fits`` says
-    whether two sizes n can belong to similar items.
+    ``sizes`` has the size n of each item, ``fits`` says whether two sizes can
+    belong to similar items, and ``verify`` keeps the similar ones of distinct
+    pairs (x, y).
 
     Each item is first compared with the two ends of its keys, which connects
-    most copies of one thing.  Then all pairs that share a key and still lie in
-    different groups are compared, so no missing link can join two groups.
-    Groups are paired before their items: keys within one group cost nothing.
+    most copies of one thing.  Keys whose items are still in several groups get
+    other representatives, drawn by hash, as long as that closes many keys.  Then
+    all pairs that share a key and lie in different groups are compared, so no
+    missing link can join two groups.
     """
-    heads = postings.select("item", F.explode(F.array("low", "high")).alias("other"))
-    links = staged(verify(_distinct(heads)), "links")
-    grouped = staged(postings.select("key", "item", "n").distinct().join(
-        components(links.toDF("a", "b")).withColumnRenamed("node", "item"), "item", "left")
-        .select("key", "item", "n", F.coalesce("component", "item").alias("group")), "grouped-keys")
-    parts = grouped.groupBy("key", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    several = parts.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last")).where("first != last").select("key")
-    parts = staged(parts.join(several, "key"), "open-keys")
+    sizes = staged(sizes.join(postings.select("item").distinct(), "item", "left_semi").distinct(), "sizes")
+    keyed = postings.join(sizes, "item")
+    links, compared, before = None, None, None
+    while True:
+        heads = _distinct(keyed.select("item", F.explode(F.array("low", "high")).alias("other")))
+        heads = heads.join(sizes.toDF("x", "n"), "x").join(sizes.toDF("y", "m"), "y").where(fits(F.col("n"), F.col("m"))).select("x", "y")
+        heads = staged(heads if compared is None else heads.join(compared, ["x", "y"], "left_anti"), "heads")
+        found = staged(verify(heads), "links")
+        links = found if links is None else links.unionByName(found)
+        compared = heads if compared is None else compared.unionByName(heads)
+        groups = components(links.toDF("a", "b")).withColumnRenamed("node", "item")
+        known = staged(sizes.join(groups, "item", "left").select("item", "n", F.coalesce("component", "item").alias("group")), "groups")
+        keyed = keyed.select("key", "item").join(known, "item")
+        # The next representatives: those of the smallest and greatest group, and any of its items.
+        drawn = F.struct(F.xxhash64("group", F.lit(str(before))), F.xxhash64("item", F.lit(str(before))), "item")
+        ends = keyed.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.min(drawn).alias("low"), F.max(drawn).alias("high"))
+        ends = ends.where("first != last").select("key", F.col("low.item").alias("low"), F.col("high.item").alias("high"))
+        keyed = staged(keyed.join(ends, "key"), "open-keys")
+        after = keyed.select("key", "group").distinct().count()
+        if not after or before is not None and after > 0.7 * before:
+            break
+        before = after
+
+    parts = keyed.groupBy("key", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     a, b = parts.alias("a"), parts.alias("b")
     near = fits(F.col("a.high"), F.col("b.low")) | fits(F.col("b.high"), F.col("a.low")) | (
         (F.col("a.low") <= F.col("b.high")) & (F.col("b.low") <= F.col("a.high")))
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & near).select(
         F.col("a.key").alias("key"), F.col("a.group").alias("group"), F.col("b.group").alias("to"))
-    others = grouped.select("key", F.col("group").alias("to"), F.col("item").alias("other"), F.col("n").alias("m"))
-    across = pairs.join(grouped, ["key", "group"]).join(others, ["key", "to"]).where(fits(F.col("n"), F.col("m")))
-    return components(links.unionByName(verify(_distinct(across))).toDF("a", "b"))
+    others = keyed.select("key", F.col("group").alias("to"), F.col("item").alias("other"), F.col("n").alias("m"))
+    across = pairs.join(keyed, ["key", "group"]).join(others, ["key", "to"]).where(fits(F.col("n"), F.col("m")))
+    missed = _distinct(across).join(compared, ["x", "y"], "left_anti")
+    return components(links.unionByName(verify(missed)).toDF("a", "b"))
 
 
 def _distinct(pairs: DataFrame) -> DataFrame:

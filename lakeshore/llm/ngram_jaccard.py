@@ -25,7 +25,7 @@ from lakeshore.operators.joins import broadcast_if_small
 
 # Shingle frequencies are counted in this many hash buckets (a table of fixed
 # size).  They only order the shingles: results do not depend on collisions.
-BUCKET_BITS = 21
+BUCKET_BITS = 20
 # Shingles in a key of a small set.
 SUBSET = 2
 # Sets above this size are never cheaper as subsets.
@@ -43,15 +43,22 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     count as separate documents; a null id never names a component of others.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(texts, size))
+    counts = _frequencies(texts, size)
+    # What a bucket holds beyond the mean are the texts that share its most frequent shingle.
+    frequency = docs.sparkSession.sparkContext.broadcast(np.maximum(counts - int(counts.mean()), 0).astype(np.int32))
     sets = staged(_sets(texts, size, percent, frequency), "jaccard-sets")
-    postings = shared_keys(_postings(texts, size, percent, frequency, _boundary(sets, percent)))
+    postings = shared_keys(staged(_postings(texts, size, percent, frequency, _boundary(sets, percent)), "jaccard-keys"))
     sources = sets.where("id is not null").groupBy(F.col("set").alias("item")).agg(F.min("id").alias("id"))
-    wanted = staged(postings.select("item").distinct().join(sources, "item"), "jaccard-wanted")
-    members = staged(_members(texts, wanted, size), "jaccard-members")
+    profiles = staged(sets.where("n > 0").select(F.col("set").alias("item"), "profile").distinct(), "jaccard-profiles")
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        likely = staged(_likely(pairs, profiles, percent), "jaccard-likely")
+        items = likely.select(F.explode(F.array("x", "y")).alias("item")).distinct()
+        wanted = staged(items.join(sources, "item"), "jaccard-wanted")
+        return _verified(likely, _members(texts, wanted, size), percent)
 
     fits = lambda n, m: (n * 100 >= m * percent) & (m * 100 >= n * percent)
-    groups = classes(postings, lambda pairs: _verified(pairs, members, percent), fits)
+    groups = classes(postings, sets.select(F.col("set").alias("item"), "n"), verify, fits)
     grouped = sets.join(groups, F.col("set") == F.col("node"), "left").select("id", "n", F.coalesce("component", "set").alias("group"))
     least = grouped.where("n > 0").groupBy("group").agg(F.min("id").alias("least"))
     linked = grouped.where("n > 0").join(least, "group").select("id", "n", F.col("least").alias("component_id"))
@@ -66,7 +73,7 @@ def _frequencies(texts: DataFrame, size: int) -> np.ndarray:
         for text in batch.column("text"):
             total[np.unique(_bucket(shingles(text.as_py(), size)))] += 1
 
-    return summed(texts.select("text"), count, 1 << BUCKET_BITS).astype(np.int32)
+    return summed(texts.select("text"), count, 1 << BUCKET_BITS)
 
 
 def _bucket(found: np.ndarray) -> np.ndarray:
@@ -89,23 +96,24 @@ def _set_id(found: np.ndarray) -> int:
 
 
 def _sets(texts: DataFrame, size: int, percent: int, frequency) -> DataFrame:
-    """Per row: the set's hash and size, and the entries that looking up its inverted lists reads."""
+    """Per row: the set's hash and size, its shingles counted by hash range, and the cost of looking up its lists."""
 
     def describe(batch: pa.RecordBatch) -> dict:
-        ids, counts, costs = [], [], []
+        ids, counts, profiles, costs = [], [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py(), size)
             n = len(found)
             ids.append(_set_id(found))
             counts.append(n)
+            profiles.append(np.minimum(np.bincount((found >> np.uint64(57)).astype(np.int64), minlength=128), 32767).astype(np.int16))
             cost = 0.0
             if 1 < n <= MAX_SMALL:
                 front = _front(found, n - _overlap(n, percent) + 1, frequency.value)
-                cost = float(frequency.value[_bucket(front)].sum())
+                cost = float(len(front) + frequency.value[_bucket(front)].sum())
             costs.append(cost)
-        return {"id": batch.column("id"), "set": ids, "n": counts, "scan_cost": costs}
+        return {"id": batch.column("id"), "set": ids, "n": counts, "profile": profiles, "scan_cost": costs}
 
-    return map_batches(texts, describe, f"id {texts.schema['id'].dataType.simpleString()}, set long, n long, scan_cost double")
+    return map_batches(texts, describe, f"id {texts.schema['id'].dataType.simpleString()}, set long, n long, profile array<smallint>, scan_cost double")
 
 
 def _boundary(sets: DataFrame, percent: int) -> int:
@@ -121,10 +129,10 @@ def _boundary(sets: DataFrame, percent: int) -> int:
 
 
 def _postings(texts: DataFrame, size: int, percent: int, frequency, boundary: int) -> DataFrame:
-    """Rows (key, item, n): subset keys of small sets, single shingles of sets that can link with a large one."""
+    """Rows (key, item): subset keys of small sets, single shingles of sets that can link with a large one."""
 
     def emit(batch: pa.RecordBatch) -> dict:
-        keys, ids, counts = [np.empty(0, np.uint64)], [], []
+        keys, ids, times = [np.empty(0, np.uint64)], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py(), size)
             n = len(found)
@@ -139,13 +147,24 @@ def _postings(texts: DataFrame, size: int, percent: int, frequency, boundary: in
             if n >= _overlap(boundary, percent):
                 own.append(_front(found, n - overlap + 1, frequency.value))
             keys += own
-            ids.append((_set_id(found), sum(map(len, own))))
-            counts.append(n)
-        times = [k for _, k in ids]
-        return {"key": np.concatenate(keys).view(np.int64), "item": np.repeat(np.array([i for i, _ in ids], np.int64), times),
-                "n": np.repeat(np.array(counts, np.int32), times)}
+            ids.append(_set_id(found))
+            times.append(sum(map(len, own)))
+        return {"key": np.concatenate(keys).view(np.int64), "item": np.repeat(np.array(ids, np.int64), np.array(times, np.int64))}
+
+    return map_batches(texts.select("text"), emit, "key long, item long")
 
-    return map_batches(texts.select("text"), emit, "key long, item long, n int")
+
+def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
+    """Pairs that can reach the threshold: two sets share at most the smaller count of each hash range.
+
+    This spares reading the shingles of most pairs.  A count that reached its
+    type's limit bounds nothing, so such pairs stay.
+    """
+    both = pairs.join(profiles.toDF("x", "p"), "x").join(profiles.toDF("y", "q"), "y")
+    total = lambda column: F.aggregate(column, F.lit(0), lambda done, k: done + k.cast("int"))
+    common = total(F.zip_with("p", "q", lambda a, b: F.least(a, b)))
+    full = (F.array_max("p") == 32767) | (F.array_max("q") == 32767)
+    return both.where(full | (common * 100 >= (total(F.col("p")) + total(F.col("q")) - common) * percent)).select("x", "y")
 
 
 def _members(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -156,7 +175,7 @@ def _members(texts: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         return {"item": batch.column("item"), "own": list(map(_set_id, found)), "shingles": [f.view(np.int64) for f in found]}
 
     rows = map_batches(texts.join(broadcast_if_small(wanted), "id").select("item", "text"), collect, "item long, own long, shingles array<long>")
-    return rows.where("own = item").drop("own").dropDuplicates(["item"])
+    return rows.where("own = item").drop("own")
 
 
 def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -166,7 +185,7 @@ def _verified(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     common, both = F.col("common"), F.col("both")
     return (pairs.join(left, "x").join(right, "y")
             .select("x", "y", F.size(F.array_intersect("p", "q")).alias("common"), (F.size("p") + F.size("q")).alias("both"))
-            .where(common * 100 >= (both - common) * percent).select("x", "y"))
+            .where(common * 100 >= (both - common) * percent).select("x", "y").distinct())
 
 
 def document_components(spark: SparkSession, root: str) -> DataFrame:

@@ -64,7 +64,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
 def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], length: int, chunks: int = 64) -> np.ndarray:
     """The sum over all tasks of a count array of fixed ``length``, which ``count`` updates batch by batch.
 
-    Each task sends one array, in pieces, and the pieces are added up in
+    A count of one task stays below 2^32.  Each task sends one array, in pieces, and the pieces are added up in
     parallel; only the total comes to the driver.
     """
     width = -(-length // chunks)
@@ -75,14 +75,14 @@ def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], l
         for batch in batches:
             for piece in slices(batch):
                 count(piece, total)
-        parts = [part.tobytes() for part in np.split(total, chunks)]
+        parts = [part.astype(np.uint32).tobytes() for part in np.split(total, chunks)]
         yield pa.RecordBatch.from_pydict({"chunk": range(chunks), "counts": parts}, schema=types)
 
     def add(tables: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in tables:
             for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts"), strict=True):
-                totals[chunk] = totals.get(chunk, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+                totals[chunk] = totals.get(chunk, np.zeros(width, np.int64)) + np.frombuffer(counts.as_buffer(), np.uint32)
         if totals:
             parts = [total.tobytes() for total in totals.values()]
             yield pa.RecordBatch.from_pydict({"chunk": list(totals), "counts": parts}, schema=types)

@@ -33,7 +33,7 @@ class ToxicityModel:
 
 def ngram_features(text: str | None) -> np.ndarray:
     """Hashes of all character n-grams of the whole text, repeats included; A-Z count as a-z."""
-    points = lower_ascii(code_points(f" {text or ''} ")).astype(np.uint64)
+    points = code_points(lower_ascii(f" {text or ''} ")).astype(np.uint64)
     found, rolling = [], np.zeros(len(points), np.uint64)
     for size in range(1, SIZES[-1] + 1):
         count = max(len(points) - size + 1, 0)

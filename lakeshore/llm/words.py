@@ -18,9 +18,22 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4")
 
 
-def lower_ascii(points: np.ndarray) -> np.ndarray:
+def lower_ascii(text: str) -> str:
     """A-Z become a-z; other letters keep their case."""
-    return points + np.uint32(32) * (points - np.uint32(65) < 26)
+    return text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+
+
+def powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``count`` powers of BASE modulo 2^64, and their inverses; kept for the next text."""
+    if len(_POWERS["up"]) < count:
+        for name, factor in (("up", BASE), ("down", pow(BASE, -1, 1 << 64))):
+            values = np.full(max(2 * count, 1 << 16), factor, np.uint64)
+            values[0] = 1
+            _POWERS[name] = np.cumprod(values)
+    return _POWERS["up"], _POWERS["down"]
+
+
+_POWERS = {"up": np.empty(0, np.uint64), "down": np.empty(0, np.uint64)}
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -51,20 +64,19 @@ def line_spans(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash for the characters of each span; spans are in order and not empty."""
+    """One hash for the characters of each span; spans are in order, apart and not empty."""
     if not len(starts):
         return np.empty(0, np.uint64)
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), BASE, np.uint64))
-    values = (points[place + np.repeat(starts, lengths)].astype(np.uint64) + np.uint64(1)) * powers[place]
-    return mix(np.add.reduceat(values, first))
+    up, down = powers(len(points) + 1)
+    values = np.zeros(len(points) + 1, np.uint64)
+    np.multiply(points + np.uint32(1), up[:len(points)], out=values[:-1])
+    edges = np.column_stack((starts, ends)).ravel()
+    return mix(np.add.reduceat(values, edges)[::2] * down[starts])
 
 
 def word_hashes(text: str, lower: bool = False) -> np.ndarray:
-    points = code_points(text)
-    return span_hashes(lower_ascii(points) if lower else points, *word_spans(points))
+    points = code_points(lower_ascii(text) if lower else text)
+    return span_hashes(points, *word_spans(points))
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -85,7 +97,8 @@ def shingles(text: str | None, size: int) -> np.ndarray:
     text without words, or null, has none.
     """
     words = word_hashes(text or "", lower=True)
-    return np.unique(windows(words, min(size, len(words)))) if len(words) else words
+    found = np.sort(windows(words, min(size, len(words)))) if len(words) else words
+    return found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) else found
 
 
 ship_by_value(__name__)

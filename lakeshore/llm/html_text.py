@@ -39,7 +39,8 @@ LABELLED = [
     # pages without marked regions: running text, and short blocks between it
     (45, 0.0, 7, 0.0, 60, 0.0, PLAIN, 1), (85, 0.1, 50, 0.0, 40, 0.0, PLAIN, 1), (22, 0.0, 65, 0.0, 3, 1.0, PLAIN, 1),
     (18, 0.0, 30, 0.0, 35, 0.0, PLAIN, 1), (7, 0.0, 2, 1.0, 60, 0.0, PLAIN, 1), (5, 0.0, 70, 0.0, 80, 0.0, PLAIN, 1),
-    (150, 0.2, 0, 0.0, 0, 0.0, PLAIN, 1), (28, 0.0, 4, 1.0, 33, 0.0, PLAIN, 1), (90, 0.0, 3, 1.0, 2, 1.0, PLAIN, 1),
+    (150, 0.2, 0, 0.0, 0, 0.0, PLAIN, 1), (12, 0.0, 0, 0.0, 0, 0.0, PLAIN, 1), (30, 0.0, 0, 0.0, 0, 0.0, PLAIN, 1),
+    (28, 0.0, 4, 1.0, 33, 0.0, PLAIN, 1), (90, 0.0, 3, 1.0, 2, 1.0, PLAIN, 1),
     (2, 0.0, 40, 0.0, 30, 0.0, PLAIN, 1), (4, 0.0, 25, 0.0, 20, 0.0, PLAIN, 1), (6, 0.0, 18, 0.0, 45, 0.0, PLAIN, 1),
     # their menus, notices and closing lines
     (1, 1.0, 1, 1.0, 1, 1.0, PLAIN, 0), (4, 1.0, 3, 1.0, 50, 0.0, PLAIN, 0), (3, 0.0, 2, 1.0, 1, 1.0, PLAIN, 0),

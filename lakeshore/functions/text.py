@@ -55,5 +55,5 @@ def mask_keep_last(c: Column | str, keep: int = 4) -> Column:
 
 
 def mask_assignments(c: Column | str) -> Column:
-    """Replace each '=value' run with '=****' (for log-style text)."""
-    return F.regexp_replace(col_of(c), r"=[^\s,;&]+", "=****")
+    """Replace all that follows an equals sign, up to white space, with '****' (for log-style text)."""
+    return F.regexp_replace(col_of(c), r"=\S+", "=****")

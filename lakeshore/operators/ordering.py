@@ -4,6 +4,10 @@ A window with no partition runs in one task.  These operators instead
 range-partition the rows, count each range, turn the counts into offsets
 on a table with one row per range (its size is bounded by the range count,
 so broadcasting it is safe) and number or fill rows inside each range.
+
+Spark samples the rows anew for every range shuffle, so ranges drawn twice
+differ.  The ranged rows are therefore written once to the shared folder, and
+everything that follows reads each row's range from there.
 """
 
 from __future__ import annotations
@@ -13,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.session import fresh_dir
+
 DEFAULT_RANGES = 64
 
 
@@ -25,7 +31,10 @@ def range_count(df: DataFrame, ranges: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
-    return df.repartitionByRange(range_count(df, ranges), *order).withColumn("_range", F.spark_partition_id())
+    ranged = df.repartitionByRange(range_count(df, ranges), *order).withColumn("_range", F.spark_partition_id())
+    path = fresh_dir(df.sparkSession, "ranges")
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",

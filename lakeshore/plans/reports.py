@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ SHEET_COLUMNS = ["business_area", "database_name", "role_name"]
 def completed_runs(runs: DataFrame, year: int = DEFAULT_YEAR, month: int = DEFAULT_MONTH) -> DataFrame:
     """Completed runs started in the month, with day of month and whole seconds of duration."""
     start = F.col("start_at")
-    done = runs.where((F.col("state") == "COMPLETED") & (F.year(start) == year) & (F.month(start) == month)
+    first = dt.datetime(year, month, 1)
+    after = dt.datetime(year + month // 12, month % 12 + 1, 1)
+    done = runs.where((F.col("state") == "COMPLETED") & (start >= F.lit(first)) & (start < F.lit(after))
                       & F.col("end_at").isNotNull())
     return done.select("run_id", "job", F.dayofmonth(start).alias("day"),
                        times.whole_seconds_between(start, F.col("end_at")).cast("bigint").alias("seconds"))
@@ -63,7 +66,9 @@ def clean_sheet(sheet: DataFrame, order: Sequence[str], names: Sequence[str] = S
     ones ``sources.sheets.read_sheet`` adds); the other columns are the data,
     renamed to ``names``.  The fill runs distributed over ranges of that order.
     """
-    data_cols = [c for c in sheet.columns if c not in set(order)][: len(names)]
+    data_cols = [c for c in sheet.columns if c not in set(order)]
+    if len(data_cols) != len(names):
+        raise ValueError(f"the sheet has {len(data_cols)} data columns, {len(names)} names are given")
     renamed = sheet.select(*[F.col(c).alias(n) for c, n in zip(data_cols, names)], *order)
     non_blank = renamed.dropna(how="all", subset=list(names))
     filled = forward_fill(non_blank, list(names), [F.col(o) for o in order])

@@ -73,6 +73,18 @@ def outage_scope_rows(outages: DataFrame, items: DataFrame | Iterable[str] = (),
     return out.where(updated_recently("sys_updated_on", as_of)) if delta else out
 
 
+def parse_export(c: Column | str) -> Column:
+    """The text as a VARIANT, or null unless the whole of it is one JSON value.
+
+    The parser stops after the first value, so the text is read as the first of
+    two elements of a list: anything after its value breaks or lengthens that list.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "#end#") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def export_problem_of(v: Column) -> Column:
     """Why a parsed export JSON (a VARIANT, null when the text is not JSON) is unusable:
     'malformed', 'empty' ({} or null), 'not_object' or 'missing_key'; null when usable."""
@@ -88,7 +100,7 @@ def export_problem_of(v: Column) -> Column:
 
 def export_field_problem(c: Column | str) -> Column:
     """``export_problem_of`` for JSON text."""
-    return export_problem_of(F.try_parse_json(F.col(c) if isinstance(c, str) else c))
+    return export_problem_of(parse_export(c))
 
 
 def _utc_text_or_empty(c: Column) -> tuple[Column, Column]:
@@ -108,7 +120,7 @@ def normalise_outages(scoped: DataFrame, keep: Sequence[str] = ()) -> tuple[Data
     """
     begin, begin_ok = _utc_text_or_empty(F.col("begin"))
     end, end_ok = _utc_text_or_empty(F.col("end"))
-    parsed = scoped.withColumn("_v", F.try_parse_json("u_custom_export_fields"))
+    parsed = scoped.withColumn("_v", parse_export("u_custom_export_fields"))
     reason = F.coalesce(export_problem_of(F.col("_v")), F.when(~begin_ok, "begin").when(~end_ok, "end"))
     marked = parsed.withColumn("_reason", reason)
     good = marked.where(F.col("_reason").isNull())

@@ -16,8 +16,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.joins import estimated_bytes
-
 VERSION_PREFIX = "version="
 
 
@@ -67,21 +65,16 @@ def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(*[F.col(k) for k in keys], F.xxhash64(*hashable))
 
 
-# Below this estimated size a partitioned write is not worth an extra shuffle.
-SPREAD_MIN_BYTES = 128 * 1024 * 1024
-
-
 def write_version(df: DataFrame, target: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
                   spread: bool = True) -> str:
     """Write ``df`` as a new version of ``target`` and return its folder.
 
-    With ``partition_by``, rows of a large ``df`` (by the optimizer's size
-    estimate) are first grouped by ``spread_by_keys`` so each task writes few
-    folders and no task gets a whole hot key; a small one is written as is.
+    With ``partition_by``, rows are first grouped by ``spread_by_keys`` so each
+    task writes few folders and no task gets a whole hot key; ``spread=False``
+    is for callers whose rows are grouped already.
     """
     path = f"{target.rstrip('/')}/{new_version_name()}"
-    big = bool(partition_by) and spread and estimated_bytes(df) > SPREAD_MIN_BYTES
-    writer_df = spread_by_keys(df, partition_by) if big else df
+    writer_df = spread_by_keys(df, partition_by) if partition_by and spread else df
     writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -99,6 +99,8 @@ class _PagedReader(DataSourceReader):
             if not isinstance(rows, list):
                 raise FeedError(f"{self.data_key!r} at {offset} is not a list")
             if not rows:
+                if partition.stop:
+                    raise FeedError(f"shard {partition.shard!r} ends at {offset}, before its total of rows")
                 return
             for i, row in enumerate(rows):
                 yield partition.shard, offset, i, json.dumps(row, ensure_ascii=False)
@@ -108,8 +110,10 @@ class _PagedReader(DataSourceReader):
 class RecordedPagedFeed(PagedFeed):
     """Replays pages recorded as JSON Lines under ``path``/shard=<shard>/offset=<offset>/.
 
-    Each offset folder holds the records of the page that started there;
-    an absent folder is an empty page.  Option ``path`` is required.
+    Each offset folder holds the records of the page that started there.
+    Pages may be asked for from any offset and in any size: a recorded page is
+    served in as many parts as needed, and an offset past it is an empty page.
+    Option ``path`` is required.
     """
 
     @classmethod
@@ -120,10 +124,12 @@ class RecordedPagedFeed(PagedFeed):
         import pyarrow.fs as pafs
 
         fs, base = pafs.FileSystem.from_uri(self.options["path"])
-        folder = f"{base.rstrip('/')}/shard={shard}/offset={offset}"
-        info = fs.get_file_info(folder)
-        if info.type == pafs.FileType.NotFound:
+        found = fs.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/shard={shard}", allow_not_found=True))
+        starts = [int(e.base_name.split("=")[1]) for e in found if e.base_name.startswith("offset=")]
+        start = max((s for s in starts if s <= offset), default=None)
+        if start is None:
             return {self.options.get("data_key", "result"): []}
+        folder = f"{base.rstrip('/')}/shard={shard}/offset={start}"
         rows = []
         selector = pafs.FileSelector(folder, recursive=False)
         for entry in sorted(fs.get_file_info(selector), key=lambda e: e.path):
@@ -134,7 +140,7 @@ class RecordedPagedFeed(PagedFeed):
                 for line in handle.read().decode("utf-8").splitlines():
                     if line.strip():
                         rows.append(json.loads(line))
-        return {self.options.get("data_key", "result"): rows[:limit]}
+        return {self.options.get("data_key", "result"): rows[offset - start:offset - start + limit]}
 
 
 def read_feed(spark: SparkSession, feed: type[PagedFeed], **options: str) -> DataFrame:

@@ -51,6 +51,15 @@ def _norm(v):
     return v
 
 
+def _close(a, b) -> bool:
+    """Equal, or equal but for floats that rounding put on either side of a boundary."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(map(_close, a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    return a == b
+
+
 def compare(spark_df, root: str, sql: str, skip: tuple[str, ...] = ()) -> tuple[bool, str]:
     """(equal, message) comparing rows as multisets, ignoring ``skip`` columns."""
     cols, rows = duck_rows(root, sql)
@@ -63,6 +72,9 @@ def compare(spark_df, root: str, sql: str, skip: tuple[str, ...] = ()) -> tuple[
     d = Counter(tuple(_norm(r[i]) for i in keep_d) for r in rows)
     if s == d:
         return True, f"{sum(s.values())} rows equal"
+    rest_s, rest_d = (sorted(x.elements(), key=repr) for x in (s - d, d - s))
+    if len(rest_s) == len(rest_d) and all(map(_close, rest_s, rest_d)):
+        return True, f"{sum(s.values())} rows equal, {len(rest_s)} of them but for rounding"
     only_s = list((s - d).elements())[:3]
     only_d = list((d - s).elements())[:3]
     return False, (f"spark {sum(s.values())} rows, duck {sum(d.values())} rows; "

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import files, issues, reports, schemas, services
@@ -14,7 +15,7 @@ OUTAGE_COLS = ["number", "cmdb_ci", "type", "begin", "end", "duration", "task_nu
                "u_affected_services", "u_custom_export_fields", "sys_updated_on"]
 
 
-def export_json(seconds=766, **drop):
+def export_json(seconds=702, **drop):
     doc = {"task_number.cmdb_ci": "Kiosk 1", "task_number.short_description": "slow sync",
            "task_number.ref_incident.u_workstation": "WS-1", "duration_calc": "12 Minutes",
            "duration_seconds": seconds}
@@ -29,22 +30,22 @@ def outage(number, begin, end, export, kind="planned"):
 
 def test_outage_rows_and_quarantine(spark):
     df = spark.createDataFrame([
-        outage("O1", "07.11.2024 11:48:33", "07.11.2024 12:01:19", export_json()),
+        outage("O1", "19.02.2025 16:20:05", "19.02.2025 16:31:47", export_json()),
         outage("O2", "7.3.2024 9:05:00", "", export_json(60)),
-        outage("O3", "07.11.2024 11:48:33", "", "{}"),
-        outage("O4", "07.11.2024 11:48:33", "", "null"),
-        outage("O5", "07.11.2024 11:48:33", "", '{"task_number.cmdb_ci": "x"'),
-        outage("O6", "07.11.2024 11:48:33", "", ""),
-        outage("O7", "07.11.2024 11:48:33", "", "[1, 2]"),
-        outage("O8", "07.11.2024 11:48:33", "", export_json(task_number__cmdb_ci=True)),
+        outage("O3", "19.02.2025 16:20:05", "", "{}"),
+        outage("O4", "19.02.2025 16:20:05", "", "null"),
+        outage("O5", "19.02.2025 16:20:05", "", '{"task_number.cmdb_ci": "x"'),
+        outage("O6", "19.02.2025 16:20:05", "", ""),
+        outage("O7", "19.02.2025 16:20:05", "", "[1, 2]"),
+        outage("O8", "19.02.2025 16:20:05", "", export_json(task_number__cmdb_ci=True)),
         outage("O9", "31.02.2024 10:00:00", "", export_json()),
     ], OUTAGE_COLS)
     rows, quarantine = services.normalise_outages(df)
     got = {r["number"]: r for r in rows.collect()}
     assert set(got) == {"O1", "O2"}
-    assert got["O1"]["begin"] == "07.11.2024 10:48:33"
-    assert got["O1"]["end"] == "07.11.2024 11:01:19"
-    assert got["O1"]["duration"] == 766
+    assert got["O1"]["begin"] == "19.02.2025 15:20:05"
+    assert got["O1"]["end"] == "19.02.2025 15:31:47"
+    assert got["O1"]["duration"] == 702
     assert got["O1"]["task_number.ref_incident.u_workstation"] == "WS-1"
     assert got["O2"]["begin"] == "07.03.2024 08:05:00"
     assert got["O2"]["end"] == ""
@@ -156,33 +157,26 @@ def issues_frame(spark, sf001, docs):
     return spark.createDataFrame(docs, schema)
 
 
+# An invented issue: filed on a Thursday, looked at on Friday, built and closed the next Tuesday.
 GOLDEN_HISTORIES = [
-    history("2025-02-13T09:27:35.014+0000", item("status", "Backlog", "Selected for Development", "10000", "10001"),
-            item("Rank", "", "Ranked higher")),
-    history("2025-02-13T09:27:40.404+0000", item("status", "Selected for Development", "In Progress", "10001", "10002"),
-            item("Sprint", None, None, None, "11")),
-    history("2025-02-13T10:24:43.348+0000", item("status", "In Progress", "In Review", "10002", "10003"),
-            item("Sprint", None, None, "11", "12")),
-    history("2025-02-13T10:24:48.620+0000", item("resolution", None, "Done"),
-            item("status", "In Review", "Done", "10003", "10004")),
+    history("2025-04-04T15:42:10.250+0000", item("status", "Queue", "Analysis", "310", "320"), item("labels", "", "fleet")),
+    history("2025-04-08T08:05:00.000+0000", item("Sprint", None, None, None, "11"), item("status", "Analysis", "Build", "320", "330")),
+    history("2025-04-08T19:30:45.500+0000", item("Sprint", None, None, "11", "12"), item("priority", "Low", "High"),
+            item("status", "Build", "Closed", "330", "390")),
 ]
 
 
 def test_status_intervals_golden(spark, sf001):
-    docs = issues_frame(spark, sf001, [issue_doc(None, "100", GOLDEN_HISTORIES)])
+    docs = issues_frame(spark, sf001, [issue_doc(None, "100", GOLDEN_HISTORIES, created="2025-04-03T07:10:00.000+0000")])
     rows = issues.status_intervals(docs).orderBy("position").collect()
-
-    def t(clock: str) -> dt.datetime:
-        return dt.datetime.fromisoformat("2025-02-13T" + clock)
-
-    assert [(r.status, r.from_at, r.to_at, r.days, r.business_days) for r in rows] == [
-        ("Backlog", t("09:24:30"), t("09:27:35.014"), 0, 0),
-        ("Selected for Development", t("09:27:35.014"), t("09:27:40.404"), 0, 0),
-        ("In Progress", t("09:27:40.404"), t("10:24:43.348"), 0, 0),
-        ("In Review", t("10:24:43.348"), t("10:24:48.620"), 0, 0),
-        ("Done", t("10:24:48.620"), None, None, None),
+    filed, seen = dt.datetime(2025, 4, 3, 7, 10), dt.datetime(2025, 4, 4, 15, 42, 10, 250000)
+    begun, closed = dt.datetime(2025, 4, 8, 8, 5), dt.datetime(2025, 4, 8, 19, 30, 45, 500000)
+    assert [(r.position, r.status, r.from_at, r.to_at, r.days, r.business_days) for r in rows] == [
+        (0, "Queue", filed, seen, 1, 1),
+        (1, "Analysis", seen, begun, 3, 2),
+        (2, "Build", begun, closed, 0, 0),
+        (3, "Closed", closed, None, None, None),
     ]
-    assert [r.position for r in rows] == [0, 1, 2, 3, 4]
 
 
 def test_status_interval_edges(spark, sf001):
@@ -443,3 +437,22 @@ def test_legacy_stems(spark):
                                                   file_stem("key").alias("s")).collect()]
     assert got == [("abc-event", "abc", "abc-event.v1.json"), ("abc", "abc", "abc.csv"),
                    ("a-b-event-event", "a-b", "a-b-event-event.json"), ("abc_timestamp=1", "abc_timestamp=1", "abc")]
+
+
+def test_text_after_an_export_json_makes_it_malformed(spark):
+    texts = ["{} x", export_json() + " junk", "1, 2", '1,"#end#"', "", None, "null", "{}", export_json(), '{"a": 1, "a": 2}']
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
+    got = [r.p for r in df.select("k", services.export_field_problem("t").alias("p")).orderBy("k").collect()]
+    assert got == ["malformed"] * 6 + ["empty", "empty", None, "missing_key"]
+
+
+def test_masked_assignments_hide_all_up_to_white_space(spark):
+    from lakeshore.functions.text import mask_assignments
+    df = spark.createDataFrame([("user=ab,c;d&e next=1 end",), ("plain",), (None,)], "t string")
+    assert [r.m for r in df.select(mask_assignments("t").alias("m")).collect()] == ["user=**** next=**** end", "plain", None]
+
+
+def test_a_sheet_with_other_columns_than_names_is_refused(spark):
+    sheet = spark.createDataFrame([(1, "a", "b", "c", "d")], "n int, a string, b string, c string, d string")
+    with pytest.raises(ValueError):
+        reports.clean_sheet(sheet, ["n"])

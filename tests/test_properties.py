@@ -124,3 +124,17 @@ def test_exact_rounding_never_raises_on_huge_values(spark):
     df = spark.createDataFrame([(1e20,), (-1e300,), (float("inf"),), (float("nan"),), (99999999.994,)], "x double")
     got = [r.d for r in df.select(round_half_up_exact("x").alias("d")).collect()]
     assert got[:4] == [None, None, None, None] and got[4] == Decimal("99999999.99")
+
+
+def test_ranges_agree_on_tables_larger_than_a_sample(spark):
+    from lakeshore.operators.ordering import next_row
+
+    rows = spark.range(400_000).select(
+        ((F.col("id") * 7919) % 400_000).alias("k"), F.lit("x").alias("extra"), F.lit(1).alias("g"))
+    numbered = global_row_number(rows, [F.col("k")], "n")
+    assert numbered.where("n != k + 1").count() == 0
+    sparse = rows.withColumn("v", F.when(F.col("k") % 1000 == 0, F.col("k")))
+    assert forward_fill(sparse, ["v"], [F.col("k")]).where("v is null or v != k - k % 1000").count() == 0
+    following = next_row(rows, "g", ["k"], ["k"])
+    assert following.where("next_k != k + 1").count() == 0
+    assert following.where("not next_in_group").count() == 1

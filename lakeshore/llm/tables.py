@@ -15,7 +15,8 @@ from lakeshore.session import fresh_dir
 
 # Rows are handed to Python functions in slices of about this many bytes, so
 # a batch of very long texts does not multiply in memory.
-SLICE_BYTES = 16 * 1024 * 1024
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+SLICE_BYTES = 4 * 1024 * 1024
 
 
 def corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,6 +42,15 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, rows)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python 1,000 at a time, unless the session already sets another number than the default.
+
+    Whole texts make batches of the default 10,000 rows large, in the JVM's buffers as well as in Python.
+    """
+    if spark.conf.get(BATCH_ROWS, "10000") == "10000":
+        spark.conf.set(BATCH_ROWS, "1000")
+
+
 def arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 
@@ -52,6 +62,7 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     """
 
     types = arrow_schema(schema)
+    limit_batches(df.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,6 +78,7 @@ def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], l
     A count of one task stays below 2^32.  Each task sends one array, in pieces, and the pieces are added up in
     parallel; only the total comes to the driver.
     """
+    limit_batches(df.sparkSession)
     width = -(-length // chunks)
     types = arrow_schema("chunk int, counts binary")
 

@@ -112,16 +112,18 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
                 "number": np.concatenate([f[3] for f in found]), "n": np.concatenate([f[2] - f[1] for f in found])}
 
     def list_keys(batch: pa.RecordBatch) -> dict:
-        keys, items = [], []
+        keys, items, sizes = [], [], []
         for text in batch.column("text"):
             points, starts, ends, _ = long_lines(text.as_py(), min_chars)
             own, owner = line_keys(points, starts, ends, edits)
             keys.append(own)
             items.append(span_hashes(points, starts, ends)[owner])
-        return {"key": np.concatenate(keys).view(np.int64), "item": np.concatenate(items).view(np.int64)}
+            sizes.append((ends - starts)[owner])
+        n = np.concatenate(sizes)
+        return {"key": np.concatenate(keys).view(np.int64), "item": np.concatenate(items).view(np.int64), "n": n, "upto": n + edits}
 
     lines = staged(map_batches(docs, list_lines, f"item long, document long, doc_id {kind}, number int, n int"), "lines")
-    postings = shared_keys(staged(map_batches(docs.select("text"), list_keys, "key long, item long"), "line-keys"))
+    postings = shared_keys(staged(map_batches(docs.select("text"), list_keys, "key long, item long, n int, upto int"), "line-keys"))
     place = F.struct("doc_id", "document", "number")
     firsts = lines.groupBy("item").agg(F.min(place).alias("first"))
     wanted = staged(postings.select("item").distinct().join(firsts, "item").select(
@@ -137,7 +139,7 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
         both = pairs.join(texts.toDF("x", "a"), "x").join(texts.toDF("y", "b"), "y")
         return map_batches(both, compare, "x long, y long, similar boolean").where("similar").select("x", "y")
 
-    groups = classes(postings, lines.select("item", "n"), verify, lambda n, m: F.abs(n - m) <= edits)
+    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= edits)
     grouped = lines.join(groups, F.col("item") == F.col("node"), "left").select(
         F.coalesce("component", "item").alias("group"), "doc_id", "document", "number")
     kept = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("number").alias("times")).where("times > 1")

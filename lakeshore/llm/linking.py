@@ -12,19 +12,23 @@ from lakeshore.llm.tables import staged
 
 
 def shared_keys(postings: DataFrame) -> DataFrame:
-    """Rows of ``postings`` (key, item) whose key several items have, with the key's smallest and greatest item."""
-    ends = postings.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low != high")
-    return staged(postings.join(ends, "key").distinct(), "shared-keys")
+    """Rows of ``postings`` that may lead to a link, with the smallest and greatest item of their key.
+
+    ``postings`` has key, item, the item's size n, and ``upto``: the greatest
+    size of an item that could be similar if this were the first key they share.
+    """
+    ends = postings.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high"), F.min("n").alias("least"),
+                                       F.max("upto").alias("most")).where("low != high")
+    return staged(postings.join(ends, "key").where("upto >= least and n <= most").drop("least", "most").distinct(), "shared-keys")
 
 
-def classes(postings: DataFrame, sizes: DataFrame, verify: Callable[[DataFrame], DataFrame],
+def classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame],
             fits: Callable[[Column, Column], Column]) -> DataFrame:
     """Columns (node, component): items joined by links, each under the smallest item it reaches.
 
-    ``postings`` comes from ``shared_keys``; any two similar items share a key.
-    ``sizes`` has the size n of each item, ``fits`` says whether two sizes can
-    belong to similar items, and ``verify`` keeps the similar ones of distinct
-    pairs (x, y).
+    ``postings`` comes from ``shared_keys``; any two similar items share a
+    key that allows both sizes.  ``fits`` says whether two sizes can belong to
+    similar items, and ``verify`` keeps the similar ones of distinct pairs (x, y).
 
     Each item is first compared with the two ends of its keys, which connects
     most copies of one thing.  Keys whose items are still in several groups get
@@ -32,8 +36,8 @@ def classes(postings: DataFrame, sizes: DataFrame, verify: Callable[[DataFrame],
     all pairs that share a key and lie in different groups are compared, so no
     missing link can join two groups.
     """
-    sizes = staged(sizes.join(postings.select("item").distinct(), "item", "left_semi").distinct(), "sizes")
-    keyed = postings.join(sizes, "item")
+    sizes = staged(postings.select("item", "n").distinct(), "sizes")
+    keyed = postings
     links, compared, before = None, None, None
     while True:
         heads = _distinct(keyed.select("item", F.explode(F.array("low", "high")).alias("other")))
@@ -44,7 +48,7 @@ def classes(postings: DataFrame, sizes: DataFrame, verify: Callable[[DataFrame],
         compared = heads if compared is None else compared.unionByName(heads)
         groups = components(links.toDF("a", "b")).withColumnRenamed("node", "item")
         known = staged(sizes.join(groups, "item", "left").select("item", "n", F.coalesce("component", "item").alias("group")), "groups")
-        keyed = keyed.select("key", "item").join(known, "item")
+        keyed = keyed.select("key", "item", "upto").join(known, "item")
         # The next representatives: those of the smallest and greatest group, and any of its items.
         drawn = F.struct(F.xxhash64("group", F.lit(str(before))), F.xxhash64("item", F.lit(str(before))), "item")
         ends = keyed.groupBy("key").agg(F.min("group").alias("first"), F.max("group").alias("last"), F.min(drawn).alias("low"), F.max(drawn).alias("high"))
@@ -55,14 +59,16 @@ def classes(postings: DataFrame, sizes: DataFrame, verify: Callable[[DataFrame],
             break
         before = after
 
-    parts = keyed.groupBy("key", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    parts = keyed.groupBy("key", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("upto").alias("upto"))
     a, b = parts.alias("a"), parts.alias("b")
     near = fits(F.col("a.high"), F.col("b.low")) | fits(F.col("b.high"), F.col("a.low")) | (
         (F.col("a.low") <= F.col("b.high")) & (F.col("b.low") <= F.col("a.high")))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & near).select(
+    reached = (F.col("a.low") <= F.col("b.upto")) & (F.col("b.low") <= F.col("a.upto"))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & near & reached).select(
         F.col("a.key").alias("key"), F.col("a.group").alias("group"), F.col("b.group").alias("to"))
-    others = keyed.select("key", F.col("group").alias("to"), F.col("item").alias("other"), F.col("n").alias("m"))
-    across = pairs.join(keyed, ["key", "group"]).join(others, ["key", "to"]).where(fits(F.col("n"), F.col("m")))
+    others = keyed.select("key", F.col("group").alias("to"), F.col("item").alias("other"), F.col("n").alias("m"), F.col("upto").alias("other_upto"))
+    across = pairs.join(keyed, ["key", "group"]).join(others, ["key", "to"]).where(
+        fits(F.col("n"), F.col("m")) & (F.col("m") <= F.col("upto")) & (F.col("n") <= F.col("other_upto")))
     missed = _distinct(across).join(compared, ["x", "y"], "left_anti")
     return components(links.unionByName(verify(missed)).toDF("a", "b"))
 

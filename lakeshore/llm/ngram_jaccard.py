@@ -3,7 +3,9 @@
 A size-aware heavy-light join.  Shingles are ordered from rare to frequent, so
 two similar sets must share shingles near the front of both.  Small sets emit
 fixed-size subsets of that front as keys, large sets look up the inverted list
-of each shingle in it; the size that parts them is the one of least cost.
+of each shingle in it; the size that parts them is the one of least cost.  The
+place of a key in the set bounds what two sets can share behind it, which rules
+out most pairs of copies that differ too much.
 
 Work stays in proportion to the input where thousands of copies share a key:
 every set is first compared with two representatives of its key, and only sets
@@ -30,6 +32,9 @@ BUCKET_BITS = 20
 SUBSET = 2
 # Sets above this size are never cheaper as subsets.
 MAX_SMALL = 200
+# Cost of a key, which is written, shuffled and sorted (about 20 microseconds), in entries of a list, of which
+# only two numbers are compared.
+KEY_COST = 100
 
 
 def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -58,7 +63,7 @@ def jaccard_classes(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
         return _verified(likely, _members(texts, wanted, size), percent)
 
     fits = lambda n, m: (n * 100 >= m * percent) & (m * 100 >= n * percent)
-    groups = classes(postings, sets.select(F.col("set").alias("item"), "n"), verify, fits)
+    groups = classes(postings, verify, fits)
     grouped = sets.join(groups, F.col("set") == F.col("node"), "left").select("id", "n", F.coalesce("component", "set").alias("group"))
     least = grouped.where("n > 0").groupBy("group").agg(F.min("id").alias("least"))
     linked = grouped.where("n > 0").join(least, "group").select("id", "n", F.col("least").alias("component_id"))
@@ -109,7 +114,9 @@ def _sets(texts: DataFrame, size: int, percent: int, frequency) -> DataFrame:
             cost = 0.0
             if 1 < n <= MAX_SMALL:
                 front = _front(found, n - _overlap(n, percent) + 1, frequency.value)
-                cost = float(len(front) + frequency.value[_bucket(front)].sum())
+                # Lists further back can only hold smaller sets that are similar.
+                looked_up = front[:n - _overlap(2 * n, percent) * 100 // (100 + percent) + 1]
+                cost = float(KEY_COST * len(front) + frequency.value[_bucket(looked_up)].sum())
             costs.append(cost)
         return {"id": batch.column("id"), "set": ids, "n": counts, "profile": profiles, "scan_cost": costs}
 
@@ -122,36 +129,47 @@ def _boundary(sets: DataFrame, percent: int) -> int:
     best, boundary, saved = 0.0, 2, 0.0
     for row in sorted(sizes.collect()):
         front = row["n"] - _overlap(row["n"], percent) + SUBSET
-        saved += row["scan"] - row["sets"] * front * (front - 1) / 2
+        saved += row["scan"] - KEY_COST * row["sets"] * front * (front - 1) / 2
         if saved > best:
             best, boundary = saved, row["n"] + 1
     return boundary
 
 
 def _postings(texts: DataFrame, size: int, percent: int, frequency, boundary: int) -> DataFrame:
-    """Rows (key, item): subset keys of small sets, single shingles of sets that can link with a large one."""
+    """Rows (key, item, n, upto): subset keys of small sets, single shingles of sets that can link with a large one.
+
+    Where a key holds the first shingles that two sets share, they share no more
+    than those and what follows them in either set.  ``upto`` is the greatest
+    size of another set for which that is enough.
+    """
 
     def emit(batch: pa.RecordBatch) -> dict:
-        keys, ids, times = [np.empty(0, np.uint64)], [], []
+        keys, shared, ids, sizes, times = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [], [], []
         for text in batch.column("text"):
             found = shingles(text.as_py(), size)
             n = len(found)
-            overlap = _overlap(n, percent)
-            if overlap == n:  # only equal sets reach the threshold
+            if n * 100 < (n + 1) * percent:  # only equal sets reach the threshold
                 continue
-            own = []
+            overlap, count = _overlap(n, percent), 0
             if n < boundary:
                 front = _front(found, n - overlap + SUBSET, frequency.value)
                 i, j = np.triu_indices(len(front), 1)
-                own.append(mix(front[i] * np.uint64(BASE) + front[j]))
-            if n >= _overlap(boundary, percent):
-                own.append(_front(found, n - overlap + 1, frequency.value))
-            keys += own
+                keys.append(mix(front[i] * np.uint64(BASE) + front[j]))
+                shared.append(n - j - 1 + SUBSET)
+                count += len(i)
+            if n >= _overlap(boundary, percent) or overlap < SUBSET:
+                front = _front(found, n - overlap + 1, frequency.value)
+                keys.append(front)
+                shared.append(n - np.arange(len(front)))
+                count += len(front)
             ids.append(_set_id(found))
-            times.append(sum(map(len, own)))
-        return {"key": np.concatenate(keys).view(np.int64), "item": np.repeat(np.array(ids, np.int64), np.array(times, np.int64))}
+            sizes.append(n)
+            times.append(count)
+        n = np.repeat(np.array(sizes, np.int64), np.array(times, np.int64))
+        return {"key": np.concatenate(keys).view(np.int64), "item": np.repeat(np.array(ids, np.int64), np.array(times, np.int64)),
+                "n": n, "upto": np.concatenate(shared) * (100 + percent) // percent - n}
 
-    return map_batches(texts.select("text"), emit, "key long, item long")
+    return map_batches(texts.select("text"), emit, "key long, item long, n int, upto int")
 
 
 def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:

@@ -20,10 +20,20 @@ from lakeshore.llm.words import code_points, line_spans, mix, powers, span_hashe
 from lakeshore.operators.joins import broadcast_if_small
 
 MAX_EDITS = 1
-# Shorter lines (headings, list items, closing brackets) recur for good reasons and stay.
+# In shorter lines a single edit often changes what is said, so they repeat only exactly.
 MIN_CHARS = 40
 
 
+def letters(points: np.ndarray) -> np.ndarray:
+    """Which code points are letters of any script."""
+    found = (points | 32) - np.uint32(97) < 26
+    others = np.flatnonzero(points > 127)
+    if len(others):
+        distinct, place = np.unique(points[others], return_inverse=True)
+        found[others] = np.array([chr(p).isalpha() for p in distinct])[place]
+    return found
+
+
 def long_lines(text: str | None, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Code points of the text; starts, ends and numbers of its lines of at least ``min_chars`` characters."""
     points = code_points(text or "")
@@ -32,6 +42,14 @@ def long_lines(text: str | None, min_chars: int) -> tuple[np.ndarray, np.ndarray
     return points, starts[numbers], ends[numbers], numbers
 
 
+def worded_lines(text: str | None, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """As ``long_lines``, with the shorter lines that hold a letter."""
+    points, starts, ends, numbers = long_lines(text, 1)
+    before = np.concatenate(([0], np.cumsum(letters(points))))
+    some = np.flatnonzero((ends - starts >= min_chars) | (before[ends] > before[starts]))
+    return points, starts[some], ends[some], numbers[some]
+
+
 def segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and length of each of the ``edits + 1`` segments of lines of these lengths."""
     short, longer = length // (edits + 1), length % (edits + 1)
@@ -97,7 +115,7 @@ def within_edits(a: str, b: str, edits: int) -> bool:
 
 
 def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
-    """Per document (``document``): the numbers of its lines (``repeated``) that a similar line precedes.
+    """Per document (``document``): the numbers of its lines (``repeated``) that an equal or similar line precedes.
 
     ``docs`` has document (a hash that names the row), doc_id and text.  The
     order is by doc_id, nulls first, then by line number.
@@ -105,7 +123,7 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def list_lines(batch: pa.RecordBatch) -> dict:
-        found = [long_lines(text.as_py(), min_chars) for text in batch.column("text")]
+        found = [worded_lines(text.as_py(), min_chars) for text in batch.column("text")]
         rows = np.repeat(np.arange(batch.num_rows), [len(f[3]) for f in found])
         return {"item": np.concatenate([span_hashes(*f[:3]) for f in found]).view(np.int64),
                 "document": batch.column("document").take(pa.array(rows)), "doc_id": batch.column("doc_id").take(pa.array(rows)),
@@ -125,7 +143,7 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     lines = staged(map_batches(docs, list_lines, f"item long, document long, doc_id {kind}, number int, n int"), "lines")
     postings = shared_keys(staged(map_batches(docs.select("text"), list_keys, "key long, item long, n int, upto int"), "line-keys"))
     place = F.struct("doc_id", "document", "number")
-    firsts = lines.groupBy("item").agg(F.min(place).alias("first"))
+    firsts = lines.where(F.col("n") >= min_chars).groupBy("item").agg(F.min(place).alias("first"))
     wanted = staged(postings.select("item").distinct().join(firsts, "item").select(
         "item", F.col("first.document").alias("document"), F.col("first.number").alias("number")), "wanted-lines")
     texts = staged(docs.select("document", "text").join(broadcast_if_small(wanted), "document").select(
@@ -150,9 +168,10 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
 def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` (doc_id, text and more) without repeated lines, and ``n_removed``, how many went.
 
-    Of all lines of at least ``min_chars`` characters that are linked by steps of
-    at most ``edits`` edits, the first stays: that of the smallest doc_id, then of
-    the smallest line number.  Shorter lines stay.  A text all of whose lines go
+    Of all lines that are equal, or have at least ``min_chars`` characters and are
+    linked by steps of at most ``edits`` edits, the first stays: that of the
+    smallest doc_id, then of the smallest line number.  Shorter lines without a
+    letter, such as closing brackets, all stay.  A text all of whose lines go
     becomes empty; a null text stays null.  Rows equal in doc_id and text count
     as one document and keep the same lines.
     """

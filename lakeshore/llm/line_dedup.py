@@ -1,16 +1,21 @@
 """Remove lines that repeat, exactly or nearly, across a corpus.
 
-Near repeats come from a segment-partition edit join: a line is cut into one
-segment more than the edits allowed, so a similar line holds one of the segments
-unchanged, close to its place.  Segments are index keys by line length; longer
-lines probe them with the few substrings that can match.
+Near repeats come from an edit join; the edits allowed grow with the length of
+a line.  A line of few edits is cut into one segment more than these, so a similar
+line holds one of the segments unchanged, close to its place.  Segments are index
+keys by line length; longer lines probe them with the few substrings that can match.
+
+The probes grow with the third power of the edits, so longer lines have other keys.
+Two similar ones share an unchanged run of a known length.  The least hash among
+the substrings that start in a window of such a run is the same in both lines, and
+every line lists the least hashes of all its windows.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.executors import ship_by_value
@@ -19,7 +24,9 @@ from lakeshore.llm.tables import corpus, map_batches, staged
 from lakeshore.llm.words import code_points, line_spans, mix, powers, span_hashes
 from lakeshore.operators.joins import broadcast_if_small
 
+# Edits allowed in any line, and the characters for which a longer one may have one edit each.
 MAX_EDITS = 1
+CHARS_PER_EDIT = 100
 # In shorter lines a single edit often changes what is said, so they repeat only exactly.
 MIN_CHARS = 40
 
@@ -50,6 +57,11 @@ def worded_lines(text: str | None, min_chars: int) -> tuple[np.ndarray, np.ndarr
     return points, starts[some], ends[some], numbers[some]
 
 
+def allowed_edits(length: Column, edits: int, per_edit: int) -> Column:
+    """Edits allowed between two lines of which the shorter has this length."""
+    return F.greatest(F.lit(edits), F.floor(length / per_edit)).cast("int")
+
+
 def segments(length: np.ndarray, edits: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Start and length of each of the ``edits + 1`` segments of lines of these lengths."""
     short, longer = length // (edits + 1), length % (edits + 1)
@@ -83,38 +95,89 @@ def line_keys(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: i
     return np.concatenate(keys), np.concatenate(owners)
 
 
+def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``best`` (minimum or maximum) of every ``width`` neighbouring values."""
+    done, out = 1, values
+    while done < width:
+        step = min(done, width - done)
+        out = best(out[:-step], out[step:])
+        done += step
+    return out
+
+
+def run_keys(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: int, per_edit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lines that may have more than ``edits`` edits, and the line each belongs to.
+
+    Two such lines within their allowed edits have a key in common.
+    """
+    # Lines of d * per_edit characters within d edits share a run of at least d * (per_edit - 1) / (d + 1).
+    run = -(-(per_edit - 1) * (edits + 1) // (edits + 2))
+    size = max(1, 3 * run // 8)
+    width, lengths = run - size + 1, ends - starts
+    some = np.flatnonzero(lengths >= (edits + 1) * per_edit)
+    if not len(some):
+        return np.empty(0, np.uint64), some
+    up, down = powers(len(points) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((points + np.uint32(1)) * up[:len(points)])))
+    hashes = mix((sums[size:] - sums[:-size]) * down[:len(sums) - size])
+    # Windows that lie within one line; the others choose nothing.
+    inside = np.zeros(len(hashes) + 1, np.int8)
+    inside[starts[some]] += 1
+    inside[ends[some] - run + 1] -= 1
+    least = sliding(np.minimum, hashes, width)
+    least[np.cumsum(inside[:len(least)]) == 0] = 0
+    edge = np.zeros(width - 1, np.uint64)
+    chosen = np.flatnonzero((sliding(np.maximum, np.concatenate((edge, least, edge)), width) == hashes) & (hashes > 0))
+    owners = some[np.searchsorted(starts[some], chosen, "right") - 1]
+    places, keys, lines = chosen - starts[owners], [], []
+    # A similar line has the run at most the allowed edits away: in the same cell of one of two grids, whose
+    # cells grow with the power of two below the length.  A line just above a power also uses the cells below it.
+    level = np.frexp(lengths[owners])[1]
+    lower = np.frexp(lengths[owners] - lengths[owners] // per_edit)[1]
+    for power, fine in ((level, slice(None)), (lower, np.flatnonzero(lower < level))):
+        half = (1 << power[fine].astype(np.int64)) // per_edit + 1
+        for grid in range(2):
+            cell = (places[fine] + grid * half) // (2 * half)
+            keys.append(mix(hashes[chosen[fine]] + mix(((cell * 64 + power[fine]) * 2 + grid).astype(np.uint64))))
+            lines.append(owners[fine])
+    return np.concatenate(keys), np.concatenate(lines)
+
+
+def equal_run(a: str, i: int, b: str, j: int) -> int:
+    """How many characters from ``a[i]`` on equal those from ``b[j]`` on."""
+    start, size, most = i, 1, min(len(a) - i, len(b) - j) + i
+    while i + size <= most and a[i:i + size] == b[j:j + size]:
+        i, j, size = i + size, j + size, 2 * size
+    while size > 1:
+        size //= 2
+        if i + size <= most and a[i:i + size] == b[j:j + size]:
+            i, j = i + size, j + size
+    return i - start
+
+
 def within_edits(a: str, b: str, edits: int) -> bool:
     """Whether ``a`` becomes ``b`` by at most ``edits`` insertions, deletions or replacements.
 
-    For each number of errors one machine word holds the diagonals around the
-    main one on which that many errors suffice; a character updates all at once.
+    For each number of edits, ``reach`` has how far into ``a`` they lead on each
+    diagonal (the place in ``b`` less that in ``a``) from which the end is in reach.
     """
-    if abs(len(a) - len(b)) > edits:
+    shift = len(b) - len(a)
+    if abs(shift) > edits:
         return False
-    start, least = 0, min(len(a), len(b))
-    while start < least and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < least - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start:len(a) - end], b[start:len(b) - end]
-    places: dict[str, int] = {}
-    for k, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << (k + edits)
-    band = (1 << (2 * edits + 1)) - 1
-    states = [((1 << (d + 1)) - 1) << edits & band for d in range(edits + 1)]
-    for k, char in enumerate(b):
-        match = places.get(char, 0) >> k & band
-        new = [states[0] & match]
-        for d in range(1, edits + 1):
-            new.append((states[d] & match | states[d - 1] | states[d - 1] >> 1 | new[-1] << 1) & band)
-        states = new
-        if not states[-1]:
-            return False
-    return bool(states[-1] >> (len(a) - len(b) + edits) & 1)
-
-
-def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
+    reach = {0: equal_run(a, 0, b, 0)}
+    for done in range(1, edits + 1):
+        if reach.get(shift, -1) >= len(a):
+            return True
+        left, new = edits - done, {}
+        for k in range(max(-done, shift - left), min(done, shift + left) + 1):
+            i = min(max(reach.get(k, -2) + 1, reach.get(k - 1, -2), reach.get(k + 1, -2) + 1), len(a), len(b) - k)
+            if i >= max(0, -k):
+                new[k] = i + equal_run(a, i, b, i + k)
+        reach = new
+    return reach.get(shift, -1) >= len(a)
+
+
+def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -> DataFrame:
     """Per document (``document``): the numbers of its lines (``repeated``) that an equal or similar line precedes.
 
     ``docs`` has document (a hash that names the row), doc_id and text.  The
@@ -133,12 +196,16 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
         keys, items, sizes = [], [], []
         for text in batch.column("text"):
             points, starts, ends, _ = long_lines(text.as_py(), min_chars)
-            own, owner = line_keys(points, starts, ends, edits)
-            keys.append(own)
+            # The longest lines of few edits have partners up to as many characters longer.
+            few = np.flatnonzero(ends - starts < (edits + 1) * per_edit + edits)
+            own, owner = line_keys(points, starts[few], ends[few], edits)
+            more, others = run_keys(points, starts, ends, edits, per_edit)
+            owner = np.concatenate((few[owner], others))
+            keys += [own, more]
             items.append(span_hashes(points, starts, ends)[owner])
             sizes.append((ends - starts)[owner])
         n = np.concatenate(sizes)
-        return {"key": np.concatenate(keys).view(np.int64), "item": np.concatenate(items).view(np.int64), "n": n, "upto": n + edits}
+        return {"key": np.concatenate(keys).view(np.int64), "item": np.concatenate(items).view(np.int64), "n": n, "upto": n + np.maximum(edits, n // per_edit)}
 
     lines = staged(map_batches(docs, list_lines, f"item long, document long, doc_id {kind}, number int, n int"), "lines")
     postings = shared_keys(staged(map_batches(docs.select("text"), list_keys, "key long, item long, n int, upto int"), "line-keys"))
@@ -151,13 +218,14 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
 
     def compare(batch: pa.RecordBatch) -> dict:
         pairs = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)
-        return {"x": batch.column("x"), "y": batch.column("y"), "similar": [within_edits(a, b, edits) for a, b in pairs]}
+        similar = [within_edits(a, b, max(edits, min(len(a), len(b)) // per_edit)) for a, b in pairs]
+        return {"x": batch.column("x"), "y": batch.column("y"), "similar": similar}
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("x", "a"), "x").join(texts.toDF("y", "b"), "y")
         return map_batches(both, compare, "x long, y long, similar boolean").where("similar").select("x", "y")
 
-    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= edits)
+    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= allowed_edits(F.least(n, m), edits, per_edit))
     grouped = lines.join(groups, F.col("item") == F.col("node"), "left").select(
         F.coalesce("component", "item").alias("group"), "doc_id", "document", "number")
     kept = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("number").alias("times")).where("times > 1")
@@ -165,11 +233,12 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:
     return later.groupBy("document").agg(F.collect_set("number").alias("repeated"))
 
 
-def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
+def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, per_edit: int = CHARS_PER_EDIT) -> DataFrame:
     """``docs`` (doc_id, text and more) without repeated lines, and ``n_removed``, how many went.
 
     Of all lines that are equal, or have at least ``min_chars`` characters and are
-    linked by steps of at most ``edits`` edits, the first stays: that of the
+    linked by steps of at most ``edits`` edits, or one for every ``per_edit``
+    characters of the shorter line if that is more, the first stays: that of the
     smallest doc_id, then of the smallest line number.  Shorter lines without a
     letter, such as closing brackets, all stay.  A text all of whose lines go
     becomes empty; a null text stays null.  Rows equal in doc_id and text count
@@ -177,7 +246,7 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     """
     names = [F.col(f"`{c}`") for c in docs.columns if c not in ("document", "n_removed")]
     document = F.xxhash64("doc_id", "text")
-    repeated = staged(repeated_lines(docs.select(document.alias("document"), "doc_id", "text"), edits, min_chars), "repeated-lines")
+    repeated = staged(repeated_lines(docs.select(document.alias("document"), "doc_id", "text"), edits, min_chars, per_edit), "repeated-lines")
     found = docs.select(*names, document.alias("document")).join(broadcast_if_small(repeated), "document", "left")
     kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("repeated", k))
     text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))

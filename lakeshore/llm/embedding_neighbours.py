@@ -4,12 +4,14 @@ NN-descent: every vector keeps a list of its nearest known neighbours, begun in
 buckets of random half-spaces, and neighbours of neighbours are compared until
 the lists hardly change.  Edges over the threshold link vectors into groups.
 Where lists are full of links they are enlarged to the whole group, compared in
-blocks.  Each round ends with an audit of the recall on a brute-force sample.
+blocks, and new lists of neighbours outside the group are made until none of
+these links.  Each round ends with an audit of the recall on a brute-force sample.
 """
 
 from __future__ import annotations
 
 import hashlib
+import warnings
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +62,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     the other rows linked directly, ``component_id`` is the smallest vec_id
     reachable and ``kept`` marks the row that has it.  A vector that is null,
     empty, zero or holds null or non-finite values links with nothing, and
-    vectors of different lengths do not link.
+    vectors of different lengths do not link.  A warning tells if the recall on
+    the audited sample stays below RECALL.
     """
     kind = vectors.schema["vec_id"].dataType.simpleString()
 
@@ -71,16 +74,20 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     rows = staged(map_batches(vectors.select("vec_id", F.col("embedding").cast("array<double>")), name,
                               f"vec_id {kind}, embedding array<double>, item long"), "vectors")
     items = staged(rows.where("item is not null").groupBy("item").agg(
-        F.first("embedding").alias("vector"), F.count("item").alias("copies")), "distinct-vectors")
+        F.first("embedding").alias("vector"), F.count("item").alias("copies")).withColumn("group", F.col("item")), "distinct-vectors")
     total = items.count()
     graph = None
     for round_number in range(MAX_ROUNDS if total else 0):
         graph = _nearest(_bucket_neighbours(items, total, round_number), graph)
         graph = _nearest(_neighbours_of_neighbours(graph, items, total), graph)
-        groups = staged(components(graph.where(F.col("cosine") >= threshold).select(F.col("item").alias("a"), F.col("other").alias("b"))), "vector-groups")
+        groups = _linked_groups(graph, items, threshold, round_number)
         links = staged(_count_links(groups, items, threshold), "vector-links")
-        if _recall(links, items, threshold) >= RECALL:
+        recall = _recall(links, items, threshold)
+        if recall >= RECALL:
             break
+    else:
+        if total:
+            warnings.warn(f"{recall:.1%} of the links of the audited vectors were found, less than {RECALL:.0%}", stacklevel=2)
     if graph is None:
         links = rows.select("item", F.lit(0).alias("links")).where("false")
         groups = rows.select(F.col("item").alias("node"), F.col("item").alias("component")).where("false")
@@ -93,6 +100,32 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _linked_groups(graph: DataFrame, items: DataFrame, threshold: float, round_number: int) -> DataFrame:
+    """Columns (node, component): items joined by links, also by those for which full lists have no room.
+
+    A link that neither of its ends lists joins two items whose lists are full of
+    links.  These items are compared again, each with those of other groups only,
+    until no two groups link.
+    """
+    links = graph.where(F.col("cosine") >= threshold)
+    full = staged(links.groupBy("item").count().where(F.col("count") >= NEIGHBOURS).select("item"), "full-lists")
+    step = 0
+    while True:
+        groups = staged(components(links.select(F.col("item").alias("a"), F.col("other").alias("b"))), "vector-groups")
+        step += 1
+        some = items.drop("group").join(full, "item").join(groups.select(F.col("node").alias("item"), F.col("component").alias("group")), "item")
+        some = staged(some, "full-items")
+        if some.select("group").distinct().limit(2).count() < 2:
+            return groups
+        total = some.count()
+        outside = _nearest(_bucket_neighbours(some, total, round_number + MAX_ROUNDS * step), None)
+        outside = _nearest(_neighbours_of_neighbours(outside, some, total, graph), outside)
+        bridges = outside.where(F.col("cosine") >= threshold)
+        if bridges.isEmpty():
+            return groups
+        links = links.unionByName(bridges)
+
+
 def _nearest(found: DataFrame, graph: DataFrame | None) -> DataFrame:
     """The neighbour lists: the NEIGHBOURS best known neighbours of each item."""
     known = found if graph is None else found.unionByName(graph)
@@ -101,10 +134,10 @@ def _nearest(found: DataFrame, graph: DataFrame | None) -> DataFrame:
     return staged(lists.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS).drop("place"), "neighbours")
 
 
-def _edges(items: np.ndarray, rows: np.ndarray, least: np.ndarray | float = -2.0) -> dict:
-    """Each row's best neighbours among ``rows`` whose cosine exceeds ``least``."""
+def _edges(items: np.ndarray, groups: np.ndarray, rows: np.ndarray, least: np.ndarray | float = -2.0) -> dict:
+    """Each row's best neighbours among ``rows`` of other groups whose cosine exceeds ``least``."""
     cosine = rows @ rows.T
-    np.fill_diagonal(cosine, -3.0)
+    cosine[groups[:, None] == groups] = -3.0
     width = min(NEIGHBOURS, len(items) - 1)
     best = np.argpartition(-cosine, width - 1, axis=1)[:, :width] if width > 0 else np.empty((len(items), 0), int)
     values = np.take_along_axis(cosine, best, 1)
@@ -128,13 +161,13 @@ def _bucket_neighbours(items: DataFrame, total: int, round_number: int) -> DataF
                 codes[tree, some] = (rows @ planes > 0) @ (1 << np.arange(depth)) if depth else 0
         again = pa.array(np.tile(np.arange(batch.num_rows), TREES))
         return {"tree": np.repeat(np.arange(TREES), batch.num_rows), "length": np.tile(lengths, TREES), "code": codes.ravel(),
-                "item": batch.column("item").take(again), "vector": batch.column("vector").take(again)}
+                "item": batch.column("item").take(again), "group": batch.column("group").take(again), "vector": batch.column("vector").take(again)}
 
     def compare(table: pa.Table) -> pa.Table:
-        return pa.table(_edges(table.column("item").to_numpy(), unit_rows(table.column("vector"))), schema=types)
+        return pa.table(_edges(table.column("item").to_numpy(), table.column("group").to_numpy(), unit_rows(table.column("vector"))), schema=types)
 
     keys = ["tree", "length", "code"]
-    placed = map_batches(items.select("item", "vector"), place, "tree int, length int, code long, item long, vector array<double>")
+    placed = map_batches(items.select("item", "group", "vector"), place, "tree int, length int, code long, item long, group long, vector array<double>")
     placed = staged(placed, "vector-buckets")
     sizes = staged(placed.groupBy(keys).count(), "bucket-sizes")
     parts = F.ceil(F.col("count") / BLOCK)
@@ -142,27 +175,28 @@ def _bucket_neighbours(items: DataFrame, total: int, round_number: int) -> DataF
             .groupBy(*keys, "part").applyInArrow(compare, EDGES))
 
 
-def _neighbours_of_neighbours(graph: DataFrame, items: DataFrame, total: int) -> DataFrame:
-    """Pairs with a common neighbour, in either direction, that improve a list."""
+def _neighbours_of_neighbours(graph: DataFrame, items: DataFrame, total: int, inside: DataFrame | None = None) -> DataFrame:
+    """Pairs with a common neighbour, in either direction, that improve a list; ``inside`` has further neighbours."""
     types = arrow_schema(EDGES)
     worst = graph.groupBy("item").agg(F.when(F.count("item") >= NEIGHBOURS, F.min("cosine")).otherwise(-2.0).alias("worst"))
-    forward = graph.select(F.col("item").alias("pivot"), F.col("other").alias("item"))
+    near = graph if inside is None else graph.unionByName(inside)
+    forward = near.select(F.col("item").alias("pivot"), F.col("other").alias("item"))
     around = forward.unionByName(forward.select(F.col("item").alias("pivot"), F.col("pivot").alias("item"))).distinct()
     degree = around.groupBy("pivot").count()
     # A vector that very many others name as neighbour is several pivots.
     around = around.join(degree, "pivot").withColumn("part", F.pmod(F.xxhash64("item"), F.ceil(F.col("count") / BLOCK))).drop("count")
-    known = items.select("item", "vector").join(worst, "item", "left").fillna(-2.0, ["worst"])
+    known = items.select("item", F.col("group").alias("own"), "vector").join(worst, "item", "left").fillna(-2.0, ["worst"])
     group: Column = F.pmod(F.xxhash64("pivot", "part"), F.lit(-(-total // PIVOTS)))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([("pivot", "ascending"), ("part", "ascending")])
-        pivot, part, item = (table.column(c).to_numpy() for c in ("pivot", "part", "item"))
+        pivot, part, item, own = (table.column(c).to_numpy() for c in ("pivot", "part", "item", "own"))
         bounds = np.flatnonzero(np.concatenate(([True], (pivot[1:] != pivot[:-1]) | (part[1:] != part[:-1]), [True])))
         least, vectors = table.column("worst").to_numpy(), table.column("vector").combine_chunks()
         found = []
         for a, b in zip(bounds, bounds[1:]):
             if b - a > 1:
-                found.append(_edges(item[a:b], unit_rows(vectors[a:b]), least[a:b]))
+                found.append(_edges(item[a:b], own[a:b], unit_rows(vectors[a:b]), least[a:b]))
         columns = {c: np.concatenate([f[c] for f in found]) if found else [] for c in types.names}
         return pa.table(columns, schema=types).group_by(["item", "other"]).aggregate([("cosine", "max")]).rename_columns(types.names)
 
@@ -171,7 +205,7 @@ def _neighbours_of_neighbours(graph: DataFrame, items: DataFrame, total: int) ->
 
 def _count_links(groups: DataFrame, items: DataFrame, threshold: float) -> DataFrame:
     """Columns (item, links): rows linked with each item, comparing all of its group block by block."""
-    members = groups.select(F.col("node").alias("item"), F.col("component").alias("group")).join(items, "item")
+    members = groups.select(F.col("node").alias("item"), F.col("component").alias("group")).join(items.drop("group"), "item")
     sizes = groups.groupBy(F.col("component").alias("group")).agg(F.ceil(F.count("node") / BLOCK).alias("blocks"))
     blocks = members.join(sizes, "group").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")))
     each = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))

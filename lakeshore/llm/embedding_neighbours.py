@@ -28,8 +28,13 @@ NEIGHBOURS = 10
 # Vectors compared at once, about.
 LEAF, BLOCK = 256, 1024
 TREES = 8
-AUDITED = 500
+# The audit begins with so many vectors and takes more until ENOUGH of them link outside the large groups.
+AUDITED, ENOUGH = 500, 100
+# Vectors compared with all others in one pass of the audit.
+AUDIT_STEP = 8000
 RECALL = 0.98
+# Lists have settled when a join changes less than this share of their entries.
+SETTLED = 0.01
 MAX_ROUNDS = 6
 # Pivots whose neighbours one task compares in turn.
 PIVOTS = 2000
@@ -79,10 +84,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     graph = None
     for round_number in range(MAX_ROUNDS if total else 0):
         graph = _nearest(_bucket_neighbours(items, total, round_number), graph)
-        graph = _nearest(_neighbours_of_neighbours(graph, items, total), graph)
+        graph = _settled(graph, items, total)
         groups = _linked_groups(graph, items, threshold, round_number)
         links = staged(_count_links(groups, items, threshold), "vector-links")
-        recall = _recall(links, items, threshold)
+        recall = _recall(links, groups, items, total, threshold)
         if recall >= RECALL:
             break
     else:
@@ -119,7 +124,7 @@ def _linked_groups(graph: DataFrame, items: DataFrame, threshold: float, round_n
             return groups
         total = some.count()
         outside = _nearest(_bucket_neighbours(some, total, round_number + MAX_ROUNDS * step), None)
-        outside = _nearest(_neighbours_of_neighbours(outside, some, total, graph), outside)
+        outside = _settled(outside, some, total, graph)
         bridges = outside.where(F.col("cosine") >= threshold)
         if bridges.isEmpty():
             return groups
@@ -134,6 +139,16 @@ def _nearest(found: DataFrame, graph: DataFrame | None) -> DataFrame:
     return staged(lists.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS).drop("place"), "neighbours")
 
 
+def _settled(graph: DataFrame, items: DataFrame, total: int, inside: DataFrame | None = None) -> DataFrame:
+    """The neighbour lists after joins with the neighbours of neighbours have all but ceased to change them."""
+    while True:
+        better = _nearest(_neighbours_of_neighbours(graph, items, total, inside), graph)
+        changed = better.join(graph, ["item", "other"], "left_anti").count()
+        graph = better
+        if changed <= SETTLED * total * NEIGHBOURS:
+            return graph
+
+
 def _edges(items: np.ndarray, groups: np.ndarray, rows: np.ndarray, least: np.ndarray | float = -2.0) -> dict:
     """Each row's best neighbours among ``rows`` of other groups whose cosine exceeds ``least``."""
     cosine = rows @ rows.T
@@ -225,28 +240,52 @@ def _count_links(groups: DataFrame, items: DataFrame, threshold: float) -> DataF
     return spread.groupBy("group", "low", "high").applyInArrow(count, "item long, links long").groupBy("item").agg(F.sum("links").alias("links"))
 
 
-def _recall(links: DataFrame, items: DataFrame, threshold: float) -> float:
-    """Share of the links of AUDITED items, compared with all vectors, that the graph found."""
-    sample = items.orderBy(F.xxhash64("item")).limit(AUDITED).toArrow()
+def _recall(links: DataFrame, groups: DataFrame, items: DataFrame, total: int, threshold: float) -> float:
+    """Mean share of its links that the graph found for a vector, over audited vectors that have links.
+
+    Vectors in groups of over BLOCK and all others are averaged apart, and the
+    lower mean counts.  More vectors are audited until ENOUGH of the others have
+    links, or none is left.
+    """
+    large = groups.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.lit(True).alias("large"))
+    large = staged(groups.join(large, "component").select(F.col("node").alias("item"), "large"), "large-groups")
+    drawn = staged(items.select("item", "vector").join(large, "item", "left").fillna(False, ["large"]).withColumn(
+        "draw", F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / float(1 << 40)), "audit-order")
+    sums, start, size = {False: [0.0, 0], True: [0.0, 0]}, 0.0, AUDITED
+    while start < 1 and sums[False][1] < ENOUGH:
+        end = start + size / total
+        # Members of large groups are audited in the first pass only.
+        sample = drawn.where((F.col("draw") >= start) & (F.col("draw") < end) & (~F.col("large") | F.lit(start == 0))).drop("draw")
+        true = _true_links(sample.toArrow(), items, threshold)
+        share = F.coalesce("links", F.lit(0)) / F.col("true_links")
+        for row in true.where("true_links > 0").join(links, "item", "left").join(large, "item", "left").groupBy(
+                F.coalesce("large", F.lit(False)).alias("large")).agg(F.sum(share).alias("found"), F.count("item").alias("n")).collect():
+            sums[row["large"]][0] += row["found"]
+            sums[row["large"]][1] += row["n"]
+        start, size = end, min(2 * size, AUDIT_STEP)
+    return min((found / n for found, n in sums.values() if n), default=1.0)
+
+
+def _true_links(sample: pa.Table, items: DataFrame, threshold: float) -> DataFrame:
+    """Columns (item, true_links): rows linked with each item of ``sample``, compared with all vectors."""
     queries = {}
-    for length in set(sample.column("vector").combine_chunks().value_lengths().to_pylist()):
+    for length in set(pc.list_value_length(sample.column("vector")).to_pylist()):
         some = sample.filter(pc.equal(pc.list_value_length(sample.column("vector")), length))
         queries[length] = some.column("item").to_numpy(), unit_rows(some.column("vector"))
     shared = items.sparkSession.sparkContext.broadcast(queries)
 
     def compare(batch: pa.RecordBatch) -> dict:
         lengths, item = batch.column("vector").value_lengths().to_numpy(), batch.column("item").to_numpy()
-        copies, found = batch.column("copies").to_numpy(), []
+        copies, found = batch.column("copies").to_numpy(), [(np.empty(0, np.int64), np.empty(0, np.int64))]
         for length, (ids, rows) in shared.value.items():
             some = np.flatnonzero(lengths == length)
             if len(some):
                 near = rows @ unit_rows(batch.column("vector").take(pa.array(some))).T >= threshold
-                found.append((ids, (near & (ids[:, None] != item[some])) @ copies[some]))
+                true = (near & (ids[:, None] != item[some])) @ copies[some]
+                found.append((ids[true > 0], true[true > 0]))
         return {"item": np.concatenate([f[0] for f in found]), "true_links": np.concatenate([f[1] for f in found])}
 
-    true = map_batches(items, compare, "item long, true_links long").groupBy("item").agg(F.sum("true_links").alias("true_links"))
-    row = true.join(links, "item", "left").agg(F.sum("true_links"), F.sum(F.coalesce("links", F.lit(0)))).first()
-    return row[1] / row[0] if row[0] else 1.0
+    return map_batches(items, compare, "item long, true_links long").groupBy("item").agg(F.sum("true_links").alias("true_links"))
 
 
 def embedding_links(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,8 @@ NEIGHBOURS = 10
 # Vectors compared at once, about.
 LEAF, BLOCK = 256, 1024
 TREES = 8
+# Further planes that cut an overfull bucket at a time, at most.
+PLANES = 10
 # The audit begins with so many vectors and takes more until ENOUGH of them link outside the large groups.
 AUDITED, ENOUGH = 500, 100
 # Vectors compared with all others in one pass of the audit.
@@ -161,7 +163,11 @@ def _edges(items: np.ndarray, groups: np.ndarray, rows: np.ndarray, least: np.nd
 
 
 def _bucket_neighbours(items: DataFrame, total: int, round_number: int) -> DataFrame:
-    """First neighbours, from buckets on one side of the same random planes; full buckets are cut into blocks."""
+    """First neighbours, from buckets on one side of the same random planes.
+
+    Overfull buckets are cut by further planes through their middle.  Only those
+    that planes hardly part, as of parallel vectors, are cut into blocks by hash.
+    """
     depth = max(0, int(np.ceil(np.log2(max(total, 1) / LEAF))))
     types = arrow_schema(EDGES)
 
@@ -183,13 +189,45 @@ def _bucket_neighbours(items: DataFrame, total: int, round_number: int) -> DataF
 
     keys = ["tree", "length", "code"]
     placed = map_batches(items.select("item", "group", "vector"), place, "tree int, length int, code long, item long, group long, vector array<double>")
-    placed = staged(placed, "vector-buckets")
-    sizes = staged(placed.groupBy(keys).count(), "bucket-sizes")
+    placed, step = staged(placed.withColumn("held", F.lit(None).cast("long")), "vector-buckets"), 0
+    buckets = None
+    while True:
+        sizes = staged(placed.groupBy(*keys, "held").count(), "bucket-sizes")
+        sized = placed.drop("held").join(broadcast_if_small(sizes), keys)
+        parted = F.col("held").isNull() | (F.col("count") < 0.9 * F.col("held"))
+        overfull = (F.col("count") > BLOCK) & parted
+        ready = sized.where(~overfull).drop("held")
+        buckets = ready if buckets is None else buckets.unionByName(ready)
+        if sizes.where(overfull).isEmpty():
+            break
+        placed, step = _cut_buckets(sized.where(overfull).drop("held"), keys, [round_number, step]), step + 1
     parts = F.ceil(F.col("count") / BLOCK)
-    return (placed.join(broadcast_if_small(sizes), keys).withColumn("part", F.pmod(F.xxhash64("item", "tree"), parts))
+    return (buckets.withColumn("part", F.pmod(F.xxhash64("item", "tree"), parts))
             .groupBy(*keys, "part").applyInArrow(compare, EDGES))
 
 
+def _cut_buckets(placed: DataFrame, keys: list[str], seed: list[int]) -> DataFrame:
+    """``placed`` with the code of each bucket's parts between random planes through its middle; ``held`` is its former size."""
+    names = placed.columns
+
+    def project(batch: pa.RecordBatch) -> dict:
+        tree, length = (batch.column(c).to_numpy() for c in ("tree", "length"))
+        marks = np.zeros((batch.num_rows, PLANES))
+        for t, n in set(zip(tree.tolist(), length.tolist(), strict=True)):
+            some = np.flatnonzero((tree == t) & (length == n))
+            planes = np.random.default_rng([*seed, t, n, 1]).standard_normal((n, PLANES))
+            marks[some] = unit_rows(batch.column("vector").take(pa.array(some))) @ planes
+        return {c: batch.column(c) for c in names} | {"marks": list(marks)}
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema.fields)
+    marked = staged(map_batches(placed, project, f"{schema}, marks array<double>"), "overfull-buckets")
+    middles = staged(marked.groupBy(keys).agg(F.array(*[F.avg(F.col("marks")[k]) for k in range(PLANES)]).alias("middle")), "bucket-middles")
+    needed = F.ceil(F.log2(F.col("count") / LEAF))
+    sides = [F.when((needed > k) & (F.col("marks")[k] > F.col("middle")[k]), 1 << k).otherwise(0) for k in range(PLANES)]
+    return marked.join(broadcast_if_small(middles), keys).withColumn("code", F.xxhash64("code", *sides)).withColumnRenamed(
+        "count", "held").drop("marks", "middle")
+
+
 def _neighbours_of_neighbours(graph: DataFrame, items: DataFrame, total: int, inside: DataFrame | None = None) -> DataFrame:
     """Pairs with a common neighbour, in either direction, that improve a list; ``inside`` has further neighbours."""
     types = arrow_schema(EDGES)

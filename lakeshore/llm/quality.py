@@ -30,15 +30,13 @@ def ngram_buckets(hashes: np.ndarray) -> np.ndarray:
     return (np.concatenate((hashes, windows(hashes, 2))) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000) -> np.ndarray:
+def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
     """Log of trusted over raw probability for every n-gram bucket.
 
-    Raw counts cover all of ``docs``; trusted ones those whose doc_id is in
-    ``trusted``, at most ``max_trusted`` of them, by smallest id hash.  Without
-    trusted documents all ratios are zero.
+    Raw counts cover all of ``docs``; trusted ones all whose doc_id is in
+    ``trusted``.  Without trusted documents all ratios are zero.
     """
-    ids = (trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-           .limit(max_trusted).withColumn("trusted", F.lit(1)))
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
     size = 1 << BUCKET_BITS
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
@@ -49,7 +47,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, max_trusted: int = 50_000) -
             if known:
                 total[size:size + len(own)] += own
 
-    counts = summed(docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left").select("text", "trusted"), count, 2 * size)
+    counts = summed(docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", "trusted"), count, 2 * size)
     raw, good = counts[:size].astype(float), counts[size:].astype(float)
     if not good.any():
         return np.zeros(size)

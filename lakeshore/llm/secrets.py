@@ -2,8 +2,8 @@
 
 Candidates are found by their shape in every whole text.  How many distinct
 repositories and owners hold each candidate's value is then counted over the
-corpus: a value that many owners share is a widely copied example, one that
-stays with few owners looks live.
+corpus: a value that many owners share, or that very many repositories hold, is
+a widely copied example; one that stays with few looks live.
 """
 
 from __future__ import annotations
@@ -37,7 +37,9 @@ IF_LIVE = {
 KINDS = [*ALWAYS, *IF_LIVE]
 # Characters without which a kind cannot occur: most texts skip most patterns.
 NEEDS = {"assign": "=:", "access": "A", "hex": "0123456789abcdef", "service": "_-A", "jwt": ".", "key": "-", "url": "@"}
+# A value is an example from so many owners on, or from so many repositories of fewer owners.
 EXAMPLE_OWNERS = 5
+EXAMPLE_REPOSITORIES = 1000
 
 
 def candidates(text: str) -> list[dict]:
@@ -99,7 +101,7 @@ def has_rank(rank: int) -> Callable[[Column], Column]:
 
 
 def is_live(candidate: Column) -> Column:
-    return candidate["owners"] < EXAMPLE_OWNERS
+    return (candidate["owners"] < EXAMPLE_OWNERS) & (candidate["repositories"] < EXAMPLE_REPOSITORIES)
 
 
 def redact(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:

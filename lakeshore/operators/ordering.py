@@ -30,7 +30,8 @@ def range_count(df: DataFrame, ranges: int | None) -> int:
     return int(conf) if conf and conf.isdigit() else DEFAULT_RANGES
 
 
-def _ranged(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataFrame:
+def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` cut into ranges of ``order``, written once; ``_range`` numbers them in that order.  Ties stay together."""
     ranged = df.repartitionByRange(range_count(df, ranges), *order).withColumn("_range", F.spark_partition_id())
     path = fresh_dir(df.sparkSession, "ranges")
     ranged.write.parquet(path)
@@ -40,7 +41,7 @@ def _ranged(df: DataFrame, order: Sequence[Column], ranges: int | None) -> DataF
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",
                       ranges: int | None = None) -> DataFrame:
     """Add the 1-based position of each row under ``order`` (ties broken by ``order`` only)."""
-    ranged = _ranged(df, order, ranges)
+    ranged = in_ranges(df, order, ranges)
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
@@ -60,7 +61,7 @@ def forward_fill(df: DataFrame, cols: Sequence[str], order: Sequence[Column],
     ``last(ignorenulls)``; a range that starts with nulls takes the carry-in
     from the last non-null value of earlier ranges.
     """
-    ranged = _ranged(df, order, ranges)
+    ranged = in_ranges(df, order, ranges)
     running = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     filled = ranged.select("*", *[F.last(c, ignorenulls=True).over(running).alias(f"_fill_{c}") for c in cols])
     # Last non-null value of each column per range, chosen by the order, not by arrival.
@@ -89,7 +90,7 @@ def next_row(df: DataFrame, group: str, order: Sequence[str], carry: Sequence[st
     and ``<prefix>in_group`` false.
     """
     order_cols = [F.col(group), *[F.col(c) for c in order]]
-    ranged = _ranged(df, order_cols, ranges)
+    ranged = in_ranges(df, order_cols, ranges)
     w = Window.partitionBy("_range").orderBy(*order_cols)
     within = ranged.select("*", F.lead(F.struct(F.col(group).alias("g"), *[F.col(c).alias(c) for c in carry]))
                            .over(w).alias("_lead"))

@@ -11,6 +11,7 @@ de-duplication, the epic lookup and the reports group across rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -141,17 +142,37 @@ def status_changes(issues: DataFrame) -> DataFrame:
         F.col("_i.from").alias("from_id"), F.col("_i.to").alias("to_id"))
 
 
+def changes_over_time(changed: Callable[[Column], Column]) -> Column:
+    """The changelog items that ``changed`` picks as an array of (at, position, from, to, from_name, to_name), by time.
+
+    Items of one time keep their order in the changelog; those whose time does not parse are left out.
+    """
+    timed = F.flatten(F.transform(_histories(), lambda h, k: F.transform(
+        F.filter(_items(h), changed), lambda i, n: F.struct(
+            times.parse_tracker_time(h["created"]).alias("at"), F.struct(k.alias("history"), n.alias("item")).alias("position"),
+            i["from"].alias("from"), i["to"].alias("to"), i["fromString"].alias("from_name"), i["toString"].alias("to_name")))))
+    return F.array_sort(F.filter(timed, lambda c: c["at"].isNotNull()))
+
+
+def sprint_ids(listed: Column) -> Column:
+    """The whole numbers of a comma list of sprint ids."""
+    stripped = F.transform(F.coalesce(listed, _empty_texts()), lambda t: F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
+    ids = F.transform(F.filter(stripped, lambda t: t.isNotNull() & (t != "")), lambda t: int_or_null(t, "bigint"))
+    return F.filter(ids, lambda t: t.isNotNull())
+
+
+def is_sprint_change(item: Column) -> Column:
+    return item["field"] == "Sprint"
+
+
 def sprint_tokens() -> Column:
     """Sprint ids named by Sprint items, in (history, item, from-then-to, list) order."""
     def item_tokens(i: Column) -> Column:
         return F.concat(F.coalesce(F.split(i["from"], ","), _empty_texts()),
                         F.coalesce(F.split(i["to"], ","), _empty_texts()))
 
-    raw = F.flatten(F.transform(_histories(), lambda h: F.flatten(
-        F.transform(F.filter(_items(h), lambda i: i["field"] == "Sprint"), item_tokens))))
-    stripped = F.transform(raw, lambda t: F.regexp_replace(t, r"(?U)^\s+|\s+$", ""))
-    ids = F.transform(F.filter(stripped, lambda t: t.isNotNull() & (t != "")), lambda t: int_or_null(t, "bigint"))
-    return F.filter(ids, lambda t: t.isNotNull())
+    return sprint_ids(F.flatten(F.transform(_histories(), lambda h: F.flatten(
+        F.transform(F.filter(_items(h), is_sprint_change), item_tokens)))))
 
 
 def active_sprint() -> Column:

@@ -20,6 +20,7 @@ from lakeshore.functions import times
 from lakeshore.functions.numbers import int_or_null
 from lakeshore.operators.joins import broadcast_if_small, live_rows
 from lakeshore.operators.latest import first_per_key
+from lakeshore.operators.runs import equal_runs
 from lakeshore.sinks.versions import read_current, write_version
 from lakeshore.session import fresh_dir
 from lakeshore.sources.folders import read_day_folders
@@ -104,13 +105,13 @@ def with_channel(offers: DataFrame) -> DataFrame:
 
 
 def search_order() -> list[Column]:
-    """Latest scrape first, then latest shop time, then lowest effective price; nulls first in each.
+    """Latest scrape first, then latest shop time (a missing one last), then lowest effective price (a missing one first).
 
     The remaining columns only make the pick among full ties deterministic.
     """
     return [
         F.col("created_at").desc_nulls_first(),
-        F.col("shop_date_time").desc_nulls_first(),
+        F.col("shop_date_time").desc_nulls_last(),
         rules.effective_price_value().asc_nulls_first(),
         *[F.col(c).asc_nulls_first() for c in TIE_BREAK_COLUMNS],
     ]
@@ -121,6 +122,28 @@ def latest_offers(offers: DataFrame) -> DataFrame:
     return first_per_key(with_channel(offers), SEARCH_KEY, search_order()).select(*OFFER_COLUMNS, "channel")
 
 
+def price_observations(offers: DataFrame) -> DataFrame:
+    """What each search cost whenever it was scraped: one row per search key and ``created_at``.
+
+    Rows without a price say nothing.  Of several rows scraped at the same time the one with the latest shop
+    time counts (a missing one last), then the lowest price, then the least currency.
+    """
+    priced = with_channel(offers).select(*SEARCH_KEY, "created_at", "shop_date_time", rules.final_price().alias("final_price"),
+                                         rules.final_currency().alias("final_currency")).where(F.col("final_price").isNotNull())
+    order = [F.col("shop_date_time").desc_nulls_last(), F.col("final_price"), F.col("final_currency").asc_nulls_first()]
+    return first_per_key(priced, [*SEARCH_KEY, "created_at"], order).drop("shop_date_time")
+
+
+def price_periods(offers: DataFrame) -> DataFrame:
+    """The periods during which a search's price and currency stayed the same.
+
+    A period lasts from its first observation to that of the search's next period; the last one is open.
+    """
+    runs = equal_runs(price_observations(offers), SEARCH_KEY, "created_at", ["final_price", "final_currency"])
+    return runs.select(*SEARCH_KEY, F.col("first_at").alias("valid_from"), F.col("next_at").alias("valid_to"),
+                       "final_price", "final_currency", F.col("rows").alias("observations"))
+
+
 def attach_dimensions(offers: DataFrame, branches: DataFrame, groups: DataFrame) -> DataFrame:
     """Left-join the live pickup branch and vehicle group and derive the dimension labels.
 
@@ -403,6 +426,11 @@ def offer_latest_all_days(spark: SparkSession, root: str) -> DataFrame:
     return latest_offers(_offers(spark, root))
 
 
+def offer_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Price history of every search over all landed folders."""
+    return price_periods(read_table(spark, root, "offers"))
+
+
 def offer_dimension_join(spark: SparkSession, root: str) -> DataFrame:
     df = attach_dimensions(_offers(spark, root), read_table(spark, root, "branches"),
                            read_table(spark, root, "vehicle_groups"))

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions import times
-from lakeshore.functions.text import capitalize, mask_keep_last, split_display_name
+from lakeshore.functions.text import capitalize, mask_keep_last, split_display_name, strip
+from lakeshore.operators.coverage import covered_seconds
 from lakeshore.operators.latest import first_per_key
 from lakeshore.sinks.versions import write_version
 from lakeshore.sources.tables import read_table
@@ -133,18 +134,23 @@ def normalise_outages(scoped: DataFrame, keep: Sequence[str] = ()) -> tuple[Data
     return rows, quarantine
 
 
-def outage_month_totals(rows: DataFrame) -> DataFrame:
-    """Monthly count, seconds and open outages per item, one record per outage number.
-
-    ``rows`` are normalised rows carrying ``sys_updated_on`` and the raw
-    export text; when a number was read more than once, its most recently
-    updated record counts.
-    """
+def latest_outages(outages: DataFrame) -> DataFrame:
+    """The normalised outage rows, one per number: of a number read more than once, the most recently updated record."""
+    scoped = outage_scope_rows(outages).withColumn("_raw", F.col("u_custom_export_fields"))
+    rows, _ = normalise_outages(scoped, keep=("sys_updated_on", "_raw"))
     order = [F.col("sys_updated_on").desc_nulls_last(), F.col("begin").asc_nulls_last(),
              F.col("end").asc_nulls_last(), F.col("_raw").asc_nulls_last()]
-    one_per_number = first_per_key(rows, ["number"], order)
-    month = F.concat(F.substring("begin", 7, 4), F.lit("-"), F.substring("begin", 4, 2))
-    return (one_per_number.groupBy("cmdb_ci", month.alias("month"))
+    return first_per_key(rows, ["number"], order).drop("_raw")
+
+
+def outage_month() -> Column:
+    """'yyyy-MM' of a normalised begin; null for an outage without one."""
+    return F.when(F.col("begin") != "", F.concat(F.substring("begin", 7, 4), F.lit("-"), F.substring("begin", 4, 2)))
+
+
+def outage_month_totals(outages: DataFrame) -> DataFrame:
+    """Monthly count, seconds and open outages per item; ``outages`` has one row per number."""
+    return (outages.groupBy("cmdb_ci", outage_month().alias("month"))
             .agg(F.count(F.lit(1)).alias("outages"), F.sum("duration").alias("total_seconds"),
                  F.sum((F.col("end") == "").cast("int")).cast("bigint").alias("open_outages")))
 
@@ -198,6 +204,23 @@ def availability_month_totals(rows: DataFrame) -> DataFrame:
                  F.avg("scheduled_availability").alias("mean_availability")))
 
 
+def downtime_differences(rows: DataFrame, outages: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The downtime every availability row reports beside the outage time logged for its service in the same period.
+
+    ``rows`` are normalised availability rows, ``outages`` has one normalised row per number.  A service and the
+    item of an outage match exactly but for white space around them.  Outages without an end last until
+    the end of ``as_of``; those without a begin, or that end before it, are ignored.  Time that several outages cover counts
+    once.  A positive difference is downtime that no outage explains, a negative one was not reported.
+    """
+    end = F.when(F.col("end") == "", times.ntz_literal(as_of + dt.timedelta(days=1))).otherwise(times.parse_day_first("end"))
+    logged = outages.select(strip("cmdb_ci").alias("service_offering"), times.parse_day_first("begin").alias("start_at"), end.alias("end_at"))
+    reported = rows.select(strip("service_offering").alias("service_offering"), times.parse_day_first("start").alias("start_at"),
+                           times.parse_day_first("end").alias("end_at"), F.col("allowed_downtime").alias("reported_seconds"))
+    covered = covered_seconds(reported, logged, "service_offering", "start_at", "end_at")
+    return covered.select("service_offering", "start_at", "end_at", "reported_seconds", F.col("seconds").alias("outage_seconds"),
+                          F.col("intervals").alias("outages"), (F.col("reported_seconds") - F.col("seconds")).alias("difference"))
+
+
 # ---------------------------------------------------------------- offerings
 
 def offering_rows(offerings: DataFrame, parents: DataFrame | Iterable[str] | None = None) -> DataFrame:
@@ -235,9 +258,7 @@ def outage_export_field_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outage_duration_by_item(spark: SparkSession, root: str) -> DataFrame:
-    scoped = outage_scope(spark, root).withColumn("_raw", F.col("u_custom_export_fields"))
-    rows, _ = normalise_outages(scoped, keep=("sys_updated_on", "_raw"))
-    return outage_month_totals(rows)
+    return outage_month_totals(latest_outages(read_table(spark, root, "outages")))
 
 
 def availability_scope(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
@@ -251,6 +272,11 @@ def availability_table_refresh(spark: SparkSession, root: str, as_of: dt.date =
     return rows
 
 
+def availability_outage_check(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Reported downtime against logged outages for every availability record."""
+    return downtime_differences(availability_table_refresh(spark, root, as_of), latest_outages(read_table(spark, root, "outages")), as_of)
+
+
 def availability_by_offering_month(spark: SparkSession, root: str) -> DataFrame:
     return availability_month_totals(availability_table_refresh(spark, root))
 

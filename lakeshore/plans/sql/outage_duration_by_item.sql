@@ -14,7 +14,7 @@ outage_rows AS (
 one AS (SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY number ORDER BY sys_updated_on DESC NULLS LAST, "begin" ASC NULLS LAST,
                                  "end" ASC NULLS LAST, raw_export ASC NULLS LAST) AS rn FROM outage_rows) WHERE rn = 1)
-SELECT cmdb_ci, substr("begin", 7, 4) || '-' || substr("begin", 4, 2) AS month,
+SELECT cmdb_ci, CASE WHEN "begin" <> '' THEN substr("begin", 7, 4) || '-' || substr("begin", 4, 2) END AS month,
        count(DISTINCT number) AS outages, CAST(sum(duration) AS BIGINT) AS total_seconds,
        CAST(count(*) FILTER (WHERE "end" = '') AS BIGINT) AS open_outages
 FROM one GROUP BY ALL

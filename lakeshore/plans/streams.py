@@ -36,10 +36,10 @@ def _run_latest(stream: DataFrame, keys, rank, workspace: str) -> DataFrame:
 
 
 def offer_rank() -> Column:
-    """The offer order as a rank (smaller is better): latest scrape, latest shop time, lowest
-    effective price, nulls first in each, then the tie-break columns."""
+    """The offer order as a rank (smaller is better): latest scrape, latest shop time (a
+    missing one last), lowest effective price (a missing one first), then the tie-break columns."""
     parts = [*newest_first(F.col("created_at"), nulls_first=True),
-             *newest_first(F.col("shop_date_time"), nulls_first=True),
+             *newest_first(F.col("shop_date_time")),
              *smallest_first(rules.effective_price_value())]
     for c in prices.TIE_BREAK_COLUMNS:
         parts += smallest_first(F.col(c))

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from lakeshore.plans import files, issues, prices, reports, schemas, services, streams
+from lakeshore.plans import boards, files, issues, prices, reports, schemas, services, streams
 
-MODULES = [prices, issues, services, files, schemas, reports, streams]
+MODULES = [prices, issues, boards, services, files, schemas, reports, streams]
 
 
 def query(name: str):

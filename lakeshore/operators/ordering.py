@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.session import fresh_dir
+from lakeshore.session import written_once
 
 DEFAULT_RANGES = 64
 
@@ -33,9 +33,7 @@ def range_count(df: DataFrame, ranges: int | None) -> int:
 def in_ranges(df: DataFrame, order: Sequence[Column], ranges: int | None = None) -> DataFrame:
     """``df`` cut into ranges of ``order``, written once; ``_range`` numbers them in that order.  Ties stay together."""
     ranged = df.repartitionByRange(range_count(df, ranges), *order).withColumn("_range", F.spark_partition_id())
-    path = fresh_dir(df.sparkSession, "ranges")
-    ranged.write.parquet(path)
-    return df.sparkSession.read.schema(ranged.schema).parquet(path)
+    return written_once(ranged, "ranges")
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "row_number",

@@ -22,9 +22,8 @@ from lakeshore.functions.numbers import int_or_null
 from lakeshore.functions.text import join_names, join_texts
 from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.operators.latest import first_per_key
-from lakeshore.session import fresh_dir
-from lakeshore.sinks.versions import current_version, write_version
-from lakeshore.sinks.writers import json_archive, read_by_key, replace_by_key
+from lakeshore.session import fresh_dir, written_once
+from lakeshore.sinks.loads import read_replaced, replace_keys
 from lakeshore.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2026, 11, 30)
@@ -392,54 +391,47 @@ def status_days_quantiles(spark: SparkSession, root: str, as_of: dt.date = DEFAU
 # ---------------------------------------------------------------- loading the mart
 
 MART_TABLES = ("issues", "sprints", "issue_sprints", "status_intervals")
+ARCHIVES = ("raw/issues", "raw/sprints")
 
 
 def load_issue_mart(spark: SparkSession, root: str, target: str, as_of: dt.date = DEFAULT_AS_OF,
-                    board_ids: list[int] | None = None) -> dict[str, str]:
-    """Load the mart for ``board_ids`` (all listed boards by default).
-
-    Invalid documents go to ``target``/quarantine; valid scoped documents
-    and sprints are archived per board as JSON under ``target``/raw.  The
-    four tables are first staged together; only then is each written under
-    ``target``/<table> as a new version partitioned by board, which
-    replaces just the boards loaded (read them with
-    ``sinks.writers.read_by_key``).  A failed load commits no table.
+                    board_ids: list[int] | None = None) -> str:
+    """Load the mart for ``board_ids`` (all listed boards by default) and return the load's name.
+
+    The four tables, the boards' invalid documents (``quarantine``, with the broken rule) and the
+    loaded documents as JSON (``raw/issues``, ``raw/sprints``) are committed together, for just the boards
+    loaded.  A failed load changes no table, and a board that has become empty reads as empty.
     """
     raw_issues, boards = _inputs(spark, root)
     if board_ids is not None:
         boards = boards.where(F.col("board_id").isin(board_ids))
+    loaded = boards.select("board_id")
     checked = raw_issues.withColumn("reason", invalid_reason())
-    write_version(checked.where(F.col("reason").isNotNull()), f"{target}/quarantine")
     valid = checked.where(F.col("reason").isNull()).drop("reason")
-    docs = mart_documents(valid, boards, as_of)
-    sprints = read_table(spark, root, "sprints").join(boards.select("board_id"), "board_id", "left_semi")
+    docs = written_once(mart_documents(valid, boards, as_of), "issue_documents")
+    sprints = read_table(spark, root, "sprints").join(loaded, "board_id", "left_semi")
     tables = {
         "issues": issue_rows(docs, boards, valid),
         "sprints": sprint_rows(sprints, boards),
         "issue_sprints": issue_sprint_links(docs),
         "status_intervals": status_intervals(docs),
+        "quarantine": checked.where(F.col("reason").isNotNull()).join(loaded, "board_id", "left_semi"),
+        "raw/issues": scoped(valid, boards, as_of),
+        "raw/sprints": sprints,
     }
-    staged = {name: write_version(df, f"{target}/_staged/{name}") for name, df in tables.items()}
-    json_archive(scoped(valid, boards, as_of), f"{target}/raw/issues")
-    json_archive(sprints, f"{target}/raw/sprints")
-    for name, path in staged.items():
-        replace_by_key(spark.read.parquet(path), f"{target}/{name}", "board_id")
-    return {name: f"{target}/{name}" for name in MART_TABLES}
+    return replace_keys(tables, target, "board_id", loaded, {name: "json" for name in ARCHIVES})
 
 
 def read_mart_table(spark: SparkSession, target: str, name: str) -> DataFrame:
-    """The current rows of one mart table, every board at its latest load."""
-    return read_by_key(spark, f"{target}/{name}", "board_id")
+    """The current rows of one mart table or archive, every board at its latest load."""
+    return read_replaced(spark, target, name, "board_id", "json" if name in ARCHIVES else "parquet")
 
 
 def mart_load_summary(spark: SparkSession, target: str) -> DataFrame:
     """Rows per table and board of a loaded mart, read back from the written tables."""
     parts = [read_mart_table(spark, target, name).groupBy("board_id").agg(F.count(F.lit(1)).alias("rows"))
-             .select(F.lit(name).alias("table"), "board_id", "rows") for name in MART_TABLES]
-    quarantined = (spark.read.parquet(current_version(spark, f"{target}/quarantine"))
-                   .groupBy("board_id").agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit("quarantine").alias("table"), "board_id", "rows"))
-    return reduce(DataFrame.unionByName, parts + [quarantined])
+             .select(F.lit(name).alias("table"), "board_id", "rows") for name in (*MART_TABLES, "quarantine")]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def issue_mart_load(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,

@@ -19,10 +19,13 @@ from lakeshore.plans import issues, prices
 from lakeshore.plans.files import pending_files
 from lakeshore.session import fresh_dir
 from lakeshore.sources.tables import table_path
-from lakeshore.streaming.landed import accumulated_listing, start_landed_ingest
+from lakeshore.streaming.landed import accumulated_listing, ingest_landed, ingested_files
 from lakeshore.streaming.latest import (newest_first, parquet_stream, rank_struct, read_latest, smallest_first,
                                         start_latest_stream)
 
+# Landed files that one trigger ingests.
+LANDED_LIMIT = 1_000
+
 
 def _stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
     schema = spark.read.parquet(table_path(root, name)).schema
@@ -95,14 +98,18 @@ def outage_stream_latest(spark: SparkSession, root: str, workspace: str | None =
                                       workspace or fresh_dir(spark, "outage_stream"))
 
 
-def ingest_landed_stream(stream: DataFrame, workspace: str, deny: Iterable[str] = ()) -> DataFrame:
+def ingest_landed_stream(stream: DataFrame, workspace: str, deny: Iterable[str] = (), limit: int = LANDED_LIMIT) -> DataFrame:
+    """Ingest what has landed, at most ``limit`` files per trigger; the ingested files that still are pending.
+
+    A file may get its output after it was ingested; it is then no longer pending.
+    """
     spark = stream.sparkSession
-    query = start_landed_ingest(stream, f"{workspace}/state", f"{workspace}/checkpoint", deny)
-    query.awaitTermination()
-    return pending_files(accumulated_listing(spark, f"{workspace}/state", stream.schema), deny)
+    ingest_landed(stream, f"{workspace}/state", f"{workspace}/checkpoint", deny, limit=limit)
+    pending = pending_files(accumulated_listing(spark, f"{workspace}/state", stream.schema), deny)
+    return ingested_files(spark, f"{workspace}/state").drop("trigger").join(pending.select("key"), "key", "left_semi")
 
 
-def landed_file_stream_ingest(spark: SparkSession, root: str, workspace: str | None = None,
-                              max_files_per_trigger: int | None = None, deny: Iterable[str] = ()) -> DataFrame:
+def landed_file_stream_ingest(spark: SparkSession, root: str, workspace: str | None = None, max_files_per_trigger: int | None = None,
+                              deny: Iterable[str] = (), limit: int = LANDED_LIMIT) -> DataFrame:
     return ingest_landed_stream(_stream(spark, root, "landed_files", max_files_per_trigger),
-                                workspace or fresh_dir(spark, "landed_stream"), deny)
+                                workspace or fresh_dir(spark, "landed_stream"), deny, limit)

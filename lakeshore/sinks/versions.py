@@ -66,7 +66,7 @@ def spread_by_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def write_version(df: DataFrame, target: str, partition_by: Sequence[str] = (), fmt: str = "parquet",
-                  spread: bool = True) -> str:
+                  spread: bool = True, max_rows_per_file: int | None = None) -> str:
     """Write ``df`` as a new version of ``target`` and return its folder.
 
     With ``partition_by``, rows are first grouped by ``spread_by_keys`` so each
@@ -76,6 +76,8 @@ def write_version(df: DataFrame, target: str, partition_by: Sequence[str] = (),
     path = f"{target.rstrip('/')}/{new_version_name()}"
     writer_df = spread_by_keys(df, partition_by) if partition_by and spread else df
     writer = writer_df.write.mode("errorifexists").format(fmt)
+    if max_rows_per_file:
+        writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -1,50 +1,8 @@
-"""Table writers: replacement by key, CSV reports and JSON archives."""
+"""CSV reports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from lakeshore.sinks.versions import committed_versions, write_version
-
-
-def replace_by_key(df: DataFrame, target: str, key: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of ``target`` partitioned by ``key``.
-
-    Readers (``read_by_key``) take each key value from the newest committed
-    version that holds it, so a rerun for some boards replaces just those
-    boards, the others keep their earlier data, and a failed write replaces
-    nothing.  No folder is deleted.
-    """
-    return write_version(df, target, partition_by=[key], fmt=fmt)
-
-
-def key_folders(spark: SparkSession, target: str, key: str) -> dict[str, str]:
-    """Key value -> folder of the newest committed version holding it."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    current: dict[str, str] = {}
-    for name in committed_versions(spark, target):
-        version = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/{name}")
-        for status in version.getFileSystem(conf).listStatus(version):
-            child = status.getPath().getName()
-            if status.isDirectory() and child.startswith(f"{key}="):
-                current[child.split("=", 1)[1]] = status.getPath().toString()
-    return current
-
-
-def read_by_key(spark: SparkSession, target: str, key: str, key_type: str = "bigint", fmt: str = "parquet",
-                schema=None) -> DataFrame:
-    """The current rows of a table written with ``replace_by_key``, with the key column restored."""
-    folders = key_folders(spark, target, key)
-    if not folders:
-        raise FileNotFoundError(f"no committed version under {target}")
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.load(sorted(folders.values()))
-    value = F.regexp_extract(F.col("_metadata.file_path"), f"/{key}=([^/]+)/", 1)
-    return df.withColumn(key, F.nullif(value, F.lit("__HIVE_DEFAULT_PARTITION__")).try_cast(key_type))
+from pyspark.sql import DataFrame
 
 
 def csv_report(df: DataFrame, target: str, single_file: bool = True) -> None:
@@ -54,8 +12,3 @@ def csv_report(df: DataFrame, target: str, single_file: bool = True) -> None:
     (out.write.mode("errorifexists").option("header", "true").option("emptyValue", "")
      .option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(target))
-
-
-def json_archive(df: DataFrame, target: str, key: str = "board_id") -> str:
-    """Archive documents as JSON Lines under their wire names, one folder per key value."""
-    return replace_by_key(df, target, key, fmt="json")

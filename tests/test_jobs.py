@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import files, issues, prices, reports, services
+from lakeshore.sinks.loads import current_loads
 from lakeshore.sinks.versions import committed_versions, read_current
-from lakeshore.sinks.writers import read_by_key
 from lakeshore.sources.tables import read_table
 
 
@@ -22,21 +22,15 @@ def multiset(df, cols):
 
 
 def test_issue_mart_load_and_board_rerun(spark, sf001, scratch):
-    from lakeshore.sinks.writers import key_folders
-
     target = f"{scratch}/mart"
-    issues.load_issue_mart(spark, sf001, target)
+    first = issues.load_issue_mart(spark, sf001, target)
     want = issues.issue_mart_issues(spark, sf001)
     got = issues.read_mart_table(spark, target, "issues")
     assert multiset(got, issues.ISSUE_COLUMNS) == multiset(want, issues.ISSUE_COLUMNS)
-    raw = read_by_key(spark, f"{target}/raw/issues", "board_id", fmt="json")
-    assert raw.count() == issues.issue_scope(spark, sf001).count()
-    before = key_folders(spark, f"{target}/issues", "board_id")
-    issues.load_issue_mart(spark, sf001, target, board_ids=[4101])
-    after = key_folders(spark, f"{target}/issues", "board_id")
-    assert set(before) == set(after)
-    for board, folder in before.items():
-        assert (after[board] == folder) == (board != "4101")
+    assert issues.read_mart_table(spark, target, "raw/issues").count() == issues.issue_scope(spark, sf001).count()
+    second = issues.load_issue_mart(spark, sf001, target, board_ids=[4101])
+    loads = {r.board_id: r.load for r in current_loads(spark, target, "board_id").collect()}
+    assert loads == {board: second if board == 4101 else first for board in loads} and len(loads) > 1
     assert multiset(issues.read_mart_table(spark, target, "issues"), issues.ISSUE_COLUMNS) == multiset(
         want, issues.ISSUE_COLUMNS)
 

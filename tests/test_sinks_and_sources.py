@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from lakeshore.sinks.catalog import refresh_catalog_table
 from lakeshore.sinks.files import copy_once, read_ledger
+from lakeshore.sinks.loads import read_replaced, replace_keys
 from lakeshore.sinks.retype import rewrite_with_string_columns
 from lakeshore.sinks.versions import committed_versions, read_current, write_version
-from lakeshore.sinks.writers import csv_report, json_archive, read_by_key, replace_by_key
+from lakeshore.sinks.writers import csv_report
 from lakeshore.sources.documents import read_entity_documents, read_json_lines
 from lakeshore.sources.footers import footer_schemas
 from lakeshore.sources.listing import file_inventory
@@ -31,14 +32,37 @@ def test_versions_replace_only_after_commit(spark, scratch):
     assert len(committed_versions(spark, target)) == 2
 
 
-def test_replace_by_key_keeps_other_boards(spark, scratch):
-    target = f"{scratch}/issues"
-    replace_by_key(spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "board_id long, v string"), target,
-                   "board_id")
-    replace_by_key(spark.createDataFrame([(2, "c")], "board_id long, v string"), target, "board_id")
-    got = sorted((r.board_id or -1, r.v) for r in read_by_key(spark, target, "board_id").collect())
-    assert got == [(-1, "n"), (1, "a"), (2, "c")]
-    assert len(committed_versions(spark, target)) == 2
+def keyed(spark, rows, columns="v string"):
+    return spark.createDataFrame(rows, f"board_id long, {columns}")
+
+
+def test_a_load_replaces_the_keys_it_covers(spark, scratch):
+    def state(name):
+        return sorted(tuple(r) for r in read_replaced(spark, scratch, name, "board_id").fillna(-1).collect())
+
+    boards = keyed(spark, [(1, ""), (2, ""), (3, ""), (None, "")])
+    replace_keys({"a": keyed(spark, [(1, "a"), (2, "b"), (None, "n")]), "b": keyed(spark, [(1, "x"), (3, "y")])}, scratch, "board_id", boards)
+    assert (state("a"), state("b")) == ([(-1, "n"), (1, "a"), (2, "b")], [(1, "x"), (3, "y")])
+    # Board 1 has become empty in both tables, board 2 in the second, where it was before.
+    replace_keys({"a": keyed(spark, [(2, "c")]), "b": keyed(spark, [])}, scratch, "board_id", boards.where("board_id <= 2"))
+    assert (state("a"), state("b")) == ([(-1, "n"), (2, "c")], [(3, "y")])
+    # The second table fails while it is written: neither changes.
+    broken = keyed(spark, [(2, "z")]).withColumn("v", F.raise_error(F.lit("made up for the test")).cast("string"))
+    with pytest.raises(Exception, match="made up for the test"):
+        replace_keys({"a": keyed(spark, [(2, "d")]), "b": broken}, scratch, "board_id", boards)
+    assert (state("a"), state("b")) == ([(-1, "n"), (2, "c")], [(3, "y")])
+    replace_keys({"a": keyed(spark, [(3, "e", 5)], "v string, added int")}, scratch, "board_id", boards.where("board_id = 3"))
+    assert state("a") == [(-1, "n", -1), (2, "c", -1), (3, "e", 5)]
+    assert state("b") == [(3, "y")]
+
+
+def test_everything_may_become_empty(spark, scratch):
+    boards = keyed(spark, [(1, "")])
+    replace_keys({"a": keyed(spark, [(1, "a")])}, scratch, "board_id", boards)
+    replace_keys({"a": keyed(spark, [])}, scratch, "board_id", boards)
+    assert read_replaced(spark, scratch, "a", "board_id").collect() == []
+    with pytest.raises(FileNotFoundError):
+        read_replaced(spark, f"{scratch}/elsewhere", "a", "board_id")
 
 
 def test_csv_report_quotes_and_keeps_spaces(spark, scratch):
@@ -52,9 +76,10 @@ def test_csv_report_quotes_and_keeps_spaces(spark, scratch):
 
 def test_json_archive_and_entity_documents(spark, scratch):
     docs = spark.createDataFrame([(7, "S-1", 1), (8, "S-2", 2)], "id long, name string, board_id long")
-    path = json_archive(docs, f"{scratch}/raw")
-    back = read_json_lines(spark, path, docs.schema)
+    load = replace_keys({"raw": docs}, scratch, "board_id", docs, {"raw": "json"})
+    back = read_json_lines(spark, f"{scratch}/raw/load={load}", docs.schema)
     assert sorted(r.name for r in back.collect()) == ["S-1", "S-2"]
+    assert sorted(map(tuple, read_replaced(spark, scratch, "raw", "board_id", "json").collect())) == [(7, "S-1", 1), (8, "S-2", 2)]
     with open(f"{scratch}/board.json", "w") as fh:
         json.dump({"sprints": [{"id": 1, "name": "one"}, {"id": 2, "name": "two"}]}, fh, indent=2)
     rows = read_entity_documents(spark, f"{scratch}/board.json", "sprint", "id long, name string")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import files, issues, prices, streams
 from lakeshore.plans.files import pending_files
 from lakeshore.sources.tables import read_table
-from lakeshore.streaming.landed import ingested_files
+from lakeshore.streaming.landed import ingest_landed, ingested_files
 from lakeshore.streaming.latest import parquet_stream
 
 
@@ -75,11 +77,37 @@ def test_landed_stream_ingests_each_pending_file_once(spark, sf001, scratch):
     cols = ["key", "size", "modified_at", "stem"]
     assert rows(got, cols) == rows(want, cols)
     ingested = ingested_files(spark, f"{scratch}/work/state")
+    assert max(r["count"] for r in ingested.groupBy("trigger").count().collect()) <= streams.LANDED_LIMIT
     assert ingested.count() == ingested.select("key").distinct().count()
     stems_now = pending_files(listing).select("key")
     assert ingested.join(stems_now, "key").count() == stems_now.count()
 
 
+def test_a_trigger_takes_a_limited_number_of_files_and_resumes(spark, scratch):
+    # A made-up listing: 23 inputs, of which two have an output and one is empty.
+    keys = [(f"landing/s/f{k:02d}_timestamp=1.csv", int(k != 7)) for k in range(23)] + [("processed/s/f03_timestamp=1-a.json", 1), ("processed/s/f04_timestamp=1-a.json", 1)]
+    listing = spark.createDataFrame([(key, size, dt.datetime(2026, 11, 1)) for key, size in keys], "key string, size long, modified_at timestamp_ntz")
+    listing.write.parquet(f"{scratch}/inbox")
+    taken = []
+
+    def ingest(files):
+        taken.append(sorted(r.key for r in files.collect()))
+        if len(taken) == 3:
+            raise RuntimeError("made up for the test")
+
+    def run():
+        ingest_landed(parquet_stream(spark, f"{scratch}/inbox", listing.schema), f"{scratch}/state", f"{scratch}/checkpoint", ingest=ingest, limit=6)
+
+    with pytest.raises(Exception, match="made up for the test"):
+        run()
+    run()
+    run()
+    want = sorted(r.key for r in files.pending_files(listing).collect())
+    assert max(map(len, taken)) == 6 and taken[2] == taken[3]
+    assert sorted(key for keys in taken[:2] + taken[3:] for key in keys) == want
+    assert ingested_files(spark, f"{scratch}/state").count() == 20
+
+
 def test_compaction_keeps_the_table(spark, sf001, scratch):
     from lakeshore.streaming.latest import compact, read_latest
 

@@ -23,7 +23,7 @@ def completed_runs(runs: DataFrame, year: int = DEFAULT_YEAR, month: int = DEFAU
     start = F.col("start_at")
     first = dt.datetime(year, month, 1)
     after = dt.datetime(year + month // 12, month % 12 + 1, 1)
-    done = runs.where((F.col("state") == "COMPLETED") & (start >= F.lit(first)) & (start < F.lit(after))
+    done = runs.where((F.col("state") == "COMPLETED") & (start >= times.ntz_literal(first)) & (start < times.ntz_literal(after))
                       & F.col("end_at").isNotNull())
     return done.select("run_id", "job", F.dayofmonth(start).alias("day"),
                        times.whole_seconds_between(start, F.col("end_at")).cast("bigint").alias("seconds"))
@@ -103,3 +103,9 @@ def publish_duration_report(spark: SparkSession, root: str, target: str, year: i
     daily = run_daily_max_duration(spark, root, year, month)
     csv_report(duration_pivot(daily).orderBy("job"), target)
     return daily
+
+
+def access_sheet_cleanup(spark: SparkSession, root: str) -> DataFrame:
+    """The access sheet with every row filled in, for loading into the rights report."""
+    sheet = read_table(spark, root, "access_sheet").select("sheet_row", "area", "db", "role")
+    return clean_sheet(sheet, ["sheet_row"]).drop("sheet_row")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.executors import ship_by_value
 from lakeshore.sinks.versions import committed_versions, write_version
+from lakeshore.sources.storage import arrow_filesystem, deal_files
 
 COPY_RESULT_SCHEMA = "key string, target_key string, bytes bigint"
 
@@ -18,10 +19,8 @@ ship_by_value(__name__)
 
 def _copier(src_root: str, dst_root: str):
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pyarrow.fs as pafs
-
-        src_fs, src_base = pafs.FileSystem.from_uri(src_root)
-        dst_fs, dst_base = pafs.FileSystem.from_uri(dst_root)
+        src_fs, src_base = arrow_filesystem(src_root)
+        dst_fs, dst_base = arrow_filesystem(dst_root)
         for pdf in batches:
             sizes = []
             for key, target_key in zip(pdf["key"], pdf["target_key"]):
@@ -47,7 +46,7 @@ def copy_files(plan: DataFrame, src_root: str, dst_root: str) -> DataFrame:
     Returns one row per copied file; a failed copy fails its task (and,
     after retries, the job), it is never skipped silently.
     """
-    return plan.select("key", "target_key").mapInPandas(_copier(src_root, dst_root), COPY_RESULT_SCHEMA)
+    return deal_files(plan.select("key", "target_key"), "key").mapInPandas(_copier(src_root, dst_root), COPY_RESULT_SCHEMA)
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame | None:

@@ -2,48 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lakeshore.operators.union import union_batches
-from lakeshore.sinks.versions import write_version
-from lakeshore.sources.footers import footer_schemas
+from lakeshore.executors import ship_by_value
+from lakeshore.sinks.versions import commit_version, new_version_name
+from lakeshore.sources.storage import arrow_filesystem, deal_files
 
+ship_by_value(__name__)
 
-def signature_groups(spark: SparkSession, paths: DataFrame) -> dict[str, list[str]]:
-    """File paths grouped by footer signature (only paths and schemas reach Spark's driver)."""
-    footers = footer_schemas(paths)
-    sigs = (footers.groupBy("key").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("ordinal", "column", "type"))),
-        lambda c: F.concat(c["column"], F.lit(":"), c["type"])), "|").alias("signature")))
-    groups: dict[str, list[str]] = {}
-    for row in sigs.collect():
-        groups.setdefault(row["signature"], []).append(row["key"])
-    return groups
 
+def as_text(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """The values as text; floating-point numbers keep their decimal point."""
+    if pa.types.is_floating(column.type):
+        return pa.chunked_array([pa.array([None if v is None else repr(v) for v in column.to_pylist()], pa.string())])
+    return column.cast(pa.string())
 
-def retyped(spark: SparkSession, paths: DataFrame, columns: Iterable[str], base_path: str | None = None) -> DataFrame:
-    """All files read as one table with ``columns`` cast to string.
 
-    Files with different footers cannot be read with one schema (an int and
-    a string column clash), so each footer group is read on its own, cast,
-    and the groups are unioned by name.
+def rewrite_file(source: str, target: str, columns: set[str]) -> int:
+    """Write the Parquet file ``source`` to ``target`` row group by row group; return its number of rows."""
+    import pyarrow.parquet as pq
+
+    src, src_path = arrow_filesystem(source)
+    dst, dst_path = arrow_filesystem(target)
+    dst.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
+    with src.open_input_file(src_path) as handle:
+        file = pq.ParquetFile(handle)
+        # Metadata of the old file would name the old types.
+        schema = pa.schema([pa.field(f.name, pa.string()) if f.name in columns else f for f in file.schema_arrow])
+        with pq.ParquetWriter(dst.open_output_stream(dst_path), schema) as writer:
+            for group in range(file.num_row_groups):
+                table = file.read_row_group(group)
+                cells = [as_text(table[k]) if f.name in columns else table[k] for k, f in enumerate(schema)]
+                writer.write_table(pa.Table.from_arrays(cells, schema=schema))
+        return file.metadata.num_rows
+
+
+def rewrite_with_string_columns(spark: SparkSession, paths: DataFrame, columns: Iterable[str], source_root: str, target: str) -> str:
+    """Rewrite the files in column ``path`` with ``columns`` as text and return the new version's folder.
+
+    Each file below ``source_root`` is written at the same place below the new version of ``target``, which becomes current
+    once all are; column names, order and day folders stay, and the sources are not touched.  A repeated
+    task writes the same file again.
     """
-    wanted = set(columns)
-    frames = []
-    for files in signature_groups(spark, paths).values():
-        reader = spark.read.option("basePath", base_path) if base_path else spark.read
-        df = reader.parquet(*files)
-        frames.append(df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in wanted else F.col(f"`{c}`")
-                                  for c in df.columns]))
-    if not frames:
-        raise ValueError("no files to rewrite")
-    return union_batches(*frames, allow_missing_columns=True)
+    version, wanted = f"{target.rstrip('/')}/{new_version_name()}", set(columns)
+    base = source_root.rstrip("/") + "/"
 
+    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("path").to_pylist()
+            if outside := [path for path in names if not path.startswith(base)]:
+                raise ValueError(f"{outside[0]} is not below {base}")
+            rows = [rewrite_file(path, f"{version}/{path[len(base):]}", wanted) for path in names]
+            yield pa.RecordBatch.from_pydict({"path": names, "rows": pa.array(rows, pa.int64())})
 
-def rewrite_with_string_columns(spark: SparkSession, paths: DataFrame, columns: Iterable[str], target: str,
-                                partition_by: Iterable[str] = (), base_path: str | None = None) -> str:
-    """Write the retyped table as a new version of ``target``; sources are never overwritten."""
-    return write_version(retyped(spark, paths, columns, base_path), target, partition_by=list(partition_by))
+    rewritten = deal_files(paths.select("path"), "path").mapInArrow(rewrite, "path string, rows long")
+    if not rewritten.agg({"path": "count"}).first()[0]:
+        raise ValueError("no files to rewrite")
+    commit_version(spark, version)
+    return version

@@ -84,6 +84,12 @@ def write_version(df: DataFrame, target: str, partition_by: Sequence[str] = (),
     return path
 
 
+def commit_version(spark: SparkSession, path: str) -> None:
+    """Mark a version that tasks wrote on their own as complete."""
+    fs, marker = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+
+
 def read_current(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """The current version of ``target``; fails when none has been committed."""
     path = current_version(spark, target)

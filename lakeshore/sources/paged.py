@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from lakeshore.executors import ship_by_value
+from lakeshore.sources.storage import arrow_filesystem
 
 RAW_SCHEMA = "shard string, offset bigint, position int, raw string"
 
@@ -68,7 +69,7 @@ class _PagedReader(DataSourceReader):
         totals = options.get("totals")
         self.totals = [int(t) for t in totals.split(",")] if totals else None
         self.pages_per_partition = int(options.get("pages_per_partition", "10"))
-        self.on_missing = options.get("on_missing_key", "error")
+        self.on_missing = options.get("on_missing_key", "stop")
         self.on_error = options.get("on_error", "error")
 
     def partitions(self) -> list[PageRange]:
@@ -123,7 +124,7 @@ class RecordedPagedFeed(PagedFeed):
     def fetch(self, shard: str, offset: int, limit: int) -> dict:
         import pyarrow.fs as pafs
 
-        fs, base = pafs.FileSystem.from_uri(self.options["path"])
+        fs, base = arrow_filesystem(self.options["path"])
         found = fs.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/shard={shard}", allow_not_found=True))
         starts = [int(e.base_name.split("=")[1]) for e in found if e.base_name.startswith("offset=")]
         start = max((s for s in starts if s <= offset), default=None)

@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["offers", "branches", "vehicle_groups", "monitor_lists", "boards", "issues", "sprints", "outages",
-          "availabilities", "offerings", "landed_files", "job_runs"]
+          "availabilities", "offerings", "landed_files", "job_runs", "feed_pages"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

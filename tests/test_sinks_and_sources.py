@@ -9,8 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakeshore.sinks.catalog import refresh_catalog_table
+from lakeshore.sinks.catalog import merge_schemas, refresh_catalog_table
 from lakeshore.sinks.files import copy_once, read_ledger
 from lakeshore.sinks.loads import read_replaced, replace_keys
 from lakeshore.sinks.retype import rewrite_with_string_columns
@@ -120,7 +121,8 @@ def test_footers_and_retype_keep_spaces(spark, scratch):
     assert footers[("a.parquet", "customer id")] == "int32"
     assert footers[("b.parquet", "customer id")] == "string"
     target = f"{scratch}/retyped"
-    rewrite_with_string_columns(spark, paths, ["customer id"], target)
+    version = rewrite_with_string_columns(spark, paths, ["customer id"], f"file://{root}", target)
+    assert sorted(os.listdir(f"{version}/day=1")) == ["a.parquet"]
     back = read_current(spark, target)
     assert dict(back.dtypes)["customer id"] == "string"
     assert sorted(r["customer id"] for r in back.collect()) == ["5", "x"]
@@ -134,11 +136,25 @@ def test_catalog_refresh_adds_and_reports(spark, scratch):
     assert {r.change for r in created.collect()} == {"created"}
     spark.createDataFrame([(2, "b", 3.5)], "id long, name string, score double").write.parquet(f"{path}/day=2")
     report = {(r.column, r.change) for r in refresh_catalog_table(spark, "lakeshore_refresh_test", path).collect()}
-    assert ("score", "added") in report
+    assert report == {("score", "added")}
     assert "score" in spark.table("lakeshore_refresh_test").columns
+    assert spark.table("lakeshore_refresh_test").where("day = '2'").count() == 1
+    # A column that changes from a number to text, in a day folder of its own, and files without the name.
+    spark.createDataFrame([("x3", 4.5)], "id string, score double").write.parquet(f"{path}/day=3")
+    report = {tuple(r) for r in refresh_catalog_table(spark, "lakeshore_refresh_test", path).collect()}
+    assert report == {("id", "retyped", "bigint", "string")}
+    assert dict(spark.table("lakeshore_refresh_test").dtypes) == {"id": "string", "name": "string", "score": "double", "day": "string"}
+    assert spark.table("lakeshore_refresh_test").select("day").distinct().count() == 3
+    assert refresh_catalog_table(spark, "lakeshore_refresh_test", path).count() == 0
     spark.sql("DROP TABLE IF EXISTS lakeshore_refresh_test")
 
 
+def test_merged_types_hold_every_value():
+    kinds = ["id int, n int, f float, t string", "n long, f long, t date", "n string, more array<int>"]
+    merged = merge_schemas([StructType.fromDDL(kind) for kind in kinds])
+    assert {f.name: f.dataType.simpleString() for f in merged} == {"id": "int", "n": "string", "f": "double", "t": "string", "more": "array<int>"}
+
+
 def test_file_inventory_lists_relative_keys(spark, scratch):
     os.makedirs(f"{scratch}/landing/a")
     with open(f"{scratch}/landing/a/f1.csv", "w") as fh:

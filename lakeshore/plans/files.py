@@ -21,7 +21,7 @@ from lakeshore.functions.times import ntz_literal
 from lakeshore.operators.latest import first_n_per_key
 from lakeshore.operators.ordering import global_row_number
 from lakeshore.sinks.files import copy_files, copy_once
-from lakeshore.sinks.versions import current_version, read_current, write_version
+from lakeshore.sinks.versions import commit_version, current_version, new_version_name, read_current, write_version
 from lakeshore.sources.tables import read_table
 
 DEFAULT_BUCKET = "landing-bucket"
@@ -308,11 +308,13 @@ def refile_exports(spark: SparkSession, listing: DataFrame, src_root: str, dst_r
 
 def refresh_dev_samples(spark: SparkSession, listing: DataFrame, src_root: str, dst_root: str,
                         as_of: dt.date, days: int = 2, files_per_day: int = 2, prefix: str = "warehouse/") -> DataFrame:
-    """Copy the chosen sample files into the same day folders under ``dst_root``.
+    """Replace the samples under ``dst_root`` by copies of the chosen files, in the same day folders.
 
-    Files of the same name are overwritten; other files already in the
-    target folders are left in place (this job deletes nothing).
+    The copies form a new version, which becomes current (``sinks.versions.current_version``) once all are there; files of
+    earlier refreshes are no longer part of it.
     """
     chosen = sample_files(listing, as_of, days, files_per_day, prefix)
-    copy_files(chosen.select("key", F.col("key").alias("target_key")), src_root, dst_root).count()
+    version = f"{dst_root.rstrip('/')}/{new_version_name()}"
+    copy_files(chosen.select("key", F.col("key").alias("target_key")), src_root, version).count()
+    commit_version(spark, version)
     return chosen

@@ -229,7 +229,9 @@ def epic_names(docs: DataFrame, all_issues: DataFrame) -> DataFrame:
     lookup = first_per_key(carriers, ["key"], [times.parse_tracker_time("fields.updated").desc_nulls_last(),
                                                F.col("fields.customfield_10006").asc_nulls_last()]).select(
         F.col("key").alias("_lookup_key"), F.col("fields.customfield_10006").alias("_lookup_name"))
-    joined = docs.join(lookup, F.col("fields.customfield_10005") == F.col("_lookup_key"), "left")
+    # Issues without an epic get a key of their own that no issue carries, so they do not all meet in one task.
+    wanted = F.coalesce(F.col("fields.customfield_10005"), F.concat(F.lit("\0"), F.col("id")))
+    joined = docs.join(lookup, wanted == F.col("_lookup_key"), "left")
     name = F.when(F.col("fields.customfield_10005").isNull(), F.col("fields.customfield_10006")).otherwise(
         F.col("_lookup_name"))
     return joined.withColumn("epic_key", F.col("fields.customfield_10005")).withColumn(

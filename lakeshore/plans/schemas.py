@@ -17,6 +17,7 @@ from lakeshore.operators.ordering import next_row
 from lakeshore.sources.tables import read_table
 
 WAREHOUSE_PREFIX = "warehouse/"
+WHOLE_NUMBERS = ["int8", "int16", "int32", "int64"]
 
 
 def warehouse_files(listing: DataFrame, prefix: str = WAREHOUSE_PREFIX) -> DataFrame:
@@ -93,29 +94,34 @@ def retype_plan(files: DataFrame, columns: DataFrame | None = None) -> DataFrame
         "rewrite", F.col("old_signature") != F.col("new_signature"))
 
 
+def merged_type(types: Column) -> Column:
+    """The type that holds the values of all ``types`` (an array): the widest whole number, 'double' for other numbers, else 'string'."""
+    kinds = F.array_distinct(types)
+
+    def among(names: list[str]) -> Column:
+        return F.size(F.array_except(kinds, F.array(*[F.lit(n) for n in names]))) == 0
+
+    return (F.when(F.size(kinds) == 1, kinds[0]).when(among(WHOLE_NUMBERS[:3]), "int32").when(among(WHOLE_NUMBERS), "int64")
+            .when(among([*WHOLE_NUMBERS, "float", "double"]), "double").otherwise("string"))
+
+
 def catalog_changes(files: DataFrame) -> DataFrame:
-    """What a refresh of each table's catalog schema from its files changes.
-
-    The catalog schema is taken as that of the table's first file (in day
-    folder order) and compared with the latest file: 'added' (only in the
-    latest file), 'retyped' (the latest file has another type) and 'dropped'
-    (absent from the latest file; reported only, the catalog keeps it).
-    First and last files come from a grouped min_by/max_by, which combines
-    map-side, so no task holds a whole table's files.
+    """What refreshing each table's catalog schema changes, now that the files of its latest day have landed.
+
+    The catalog holds the merged schema of the files of all earlier days.  Columns are 'added' if only the latest day has them,
+    'retyped' if its files widen the merged type, and 'dropped' if none of its files has them any more (reported only, the
+    catalog keeps them).  A table with files of a single day is new and only has additions.  Types are gathered per
+    table, column and day before they are compared, so no task holds a table's files.
     """
-    order = F.struct(*file_order())
-    ends = files.groupBy("table").agg(F.min_by("footer", order).alias("_first"),
-                                      F.max_by(F.struct("key", "footer"), order).alias("_last"))
-    first = ends.select("table", F.explode("_first").alias("_c")).select(
-        "table", F.col("_c.column").alias("column"), F.col("_c.type").alias("catalog_type"))
-    last = ends.select("table", F.explode("_last.footer").alias("_c")).select(
-        "table", F.col("_c.column").alias("column"), F.col("_c.type").alias("latest_type"))
-    both = first.join(last, ["table", "column"], "full")
-    change = (F.when(F.col("catalog_type").isNull(), "added")
-              .when(F.col("latest_type").isNull(), "dropped")
-              .when(F.col("catalog_type") != F.col("latest_type"), "retyped"))
-    return both.where(change.isNotNull()).select("table", "column", change.alias("change"), "catalog_type",
-                                                 "latest_type")
+    daily = column_types(files).join(files.select("key", "date_key"), "key").groupBy("table", "column", "date_key").agg(F.collect_set("type").alias("types"))
+    latest = files.groupBy("table").agg(F.max("date_key").alias("_latest"))
+    is_new = F.col("date_key") == F.col("_latest")
+    merged = daily.join(latest, "table").groupBy("table", "column").agg(
+        F.flatten(F.collect_list(F.when(~is_new, F.col("types")))).alias("_before"), F.flatten(F.collect_list(F.when(is_new, F.col("types")))).alias("_now"))
+    before = F.when(F.size("_before") > 0, merged_type(F.col("_before")))
+    after = F.when(F.size("_now") > 0, merged_type(F.concat("_before", "_now")))
+    change = F.when(before.isNull(), "added").when(after.isNull(), "dropped").when(before != after, "retyped")
+    return merged.select("table", "column", change.alias("change"), before.alias("catalog_type"), after.alias("file_type")).where("change is not null")
 
 
 # ---------------------------------------------------------------- queries over a table root

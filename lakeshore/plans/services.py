@@ -75,26 +75,32 @@ def outage_scope_rows(outages: DataFrame, items: DataFrame | Iterable[str] = (),
 
 
 def parse_export(c: Column | str) -> Column:
-    """The text as a VARIANT, or null unless the whole of it is one JSON value.
+    """A JSON text as a struct: ``valid`` (the whole text is one JSON value), ``kind`` ('null', 'object' or 'other') and
+    ``fields``, the object's (key, value) pairs in order, values as text.
 
-    The parser stops after the first value, so the text is read as the first of
-    two elements of a list: anything after its value breaks or lengthens that list.
+    The parser stops after the first value, so the text is read as the first of two elements of a list: anything
+    after its value breaks or lengthens that list.  An object may repeat a key.
     """
     text = F.col(c) if isinstance(c, str) else c
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')))
-    whole = (F.try_variant_get(pair, "$[1]", "string") == "#end#") & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(whole, F.try_variant_get(pair, "$[0]", "variant"))
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(',"#end#"]')), "array<string>")
+    valid = F.coalesce((F.size(pair) == 2) & (F.try_element_at(pair, F.lit(2)) == "#end#"), F.lit(False))
+    kind = F.when(text.rlike(r"^\s*\{"), "object").when(text.rlike(r"^\s*null\s*$"), "null").otherwise("other")
+    return F.struct(valid.alias("valid"), kind.alias("kind"), F.map_entries(F.from_json(text, "map<string,string>")).alias("fields"))
+
+
+def export_field(v: Column, key: str) -> Column:
+    """A field of a parsed export JSON; the last one counts if its key repeats."""
+    return F.try_element_at(F.filter(v["fields"], lambda f: f["key"] == key), F.lit(-1))["value"]
 
 
 def export_problem_of(v: Column) -> Column:
-    """Why a parsed export JSON (a VARIANT, null when the text is not JSON) is unusable:
-    'malformed', 'empty' ({} or null), 'not_object' or 'missing_key'; null when usable."""
-    fields = F.try_variant_get(v, "$", "map<string,variant>")
-    keys = F.map_keys(fields)
+    """Why a parsed export JSON is unusable: 'malformed', 'empty' ({} or null), 'not_object' or
+    'missing_key'; null when usable."""
+    keys = F.transform(v["fields"], lambda f: f["key"])
     has_all = F.forall(F.array(*[F.lit(k) for k in EXPORT_FIELDS]), lambda k: F.array_contains(keys, k))
-    return (F.when(v.isNull(), "malformed")
-            .when(F.is_variant_null(v), "empty")
-            .when(fields.isNull(), "not_object")
+    return (F.when(~v["valid"], "malformed")
+            .when(v["kind"] == "null", "empty")
+            .when(v["kind"] != "object", "not_object")
             .when(F.size(keys) == 0, "empty")
             .when(~has_all, "missing_key"))
 
@@ -127,8 +133,8 @@ def normalise_outages(scoped: DataFrame, keep: Sequence[str] = ()) -> tuple[Data
     good = marked.where(F.col("_reason").isNull())
     rows = good.select(
         "number", "cmdb_ci", "type", begin.alias("begin"), end.alias("end"), "task_number",
-        *[F.try_variant_get("_v", f'$["{k}"]', "string").alias(k) for k in EXPORT_FIELDS],
-        F.try_variant_get("_v", "$.duration_seconds", "bigint").alias("duration"),
+        *[export_field(F.col("_v"), k).alias(k) for k in EXPORT_FIELDS],
+        export_field(F.col("_v"), "duration_seconds").try_cast("double").try_cast("bigint").alias("duration"),
         "u_affected_services", *keep)
     quarantine = marked.where(F.col("_reason").isNotNull()).drop("_v").withColumnRenamed("_reason", "reason")
     return rows, quarantine

@@ -84,17 +84,23 @@ def test_catalog_changes_match_python(spark, data_dir):
     by_table = {}
     for table, date_key, key, footer in _warehouse_rows(spark, root):
         by_table.setdefault(table, []).append((date_key, key, footer))
+    def merged(types):
+        whole = {"int8", "int16", "int32", "int64"}
+        if len(types) < 2:
+            return next(iter(types), None)
+        return ("int64" if "int64" in types else "int32") if types <= whole else "double" if types <= whole | {"float", "double"} else "string"
+
     want = set()
     for table, files in by_table.items():
-        files.sort()
-        first, last = dict(files[0][2]), dict(files[-1][2])
-        for c in set(first) | set(last):
-            if c not in first:
-                want.add((table, c, "added", None, last[c]))
-            elif c not in last:
-                want.add((table, c, "dropped", first[c], None))
-            elif first[c] != last[c]:
-                want.add((table, c, "retyped", first[c], last[c]))
+        latest = max(date for date, _, _ in files)
+        before, now = ({}, {})
+        for date, _, footer in files:
+            for c, t in footer:
+                (now if date == latest else before).setdefault(c, set()).add(t)
+        for c in set(before) | set(now):
+            old, new = merged(before.get(c, set())), merged(before.get(c, set()) | now[c]) if c in now else None
+            if old != new:
+                want.add((table, c, "added" if old is None else "dropped" if new is None else "retyped", old, new))
     got = {tuple(r) for r in schemas.catalog_schema_refresh(spark, root).collect()}
     assert got == want
 

@@ -456,3 +456,16 @@ def test_a_sheet_with_other_columns_than_names_is_refused(spark):
     sheet = spark.createDataFrame([(1, "a", "b", "c", "d")], "n int, a string, b string, c string, d string")
     with pytest.raises(ValueError):
         reports.clean_sheet(sheet, ["n"])
+
+
+def test_export_json_may_repeat_a_key(spark):
+    # In a session with Spark's own settings, whatever they say about repeated keys.
+    text = export_json(5)[:-1] + ', "duration_seconds": 9, "duration_calc": [1, {"x": null}]}'
+    rows, quarantine = services.normalise_outages(spark.createDataFrame([outage("O1", "19.02.2025 16:20:05", "", text), outage("O2", "", "", text + " {}")], OUTAGE_COLS))
+    assert [(r["number"], r["duration"]) for r in rows.collect()] == [("O1", 9)]
+    assert [(r["number"], r["reason"]) for r in quarantine.collect()] == [("O2", "malformed")]
+
+
+def test_outages_without_begin_have_no_month(spark):
+    rows = spark.createDataFrame([("O1", "Kiosk", "", "", 5), ("O2", "Kiosk", "01.02.2026 00:00:00", "", 7)], "number string, cmdb_ci string, begin string, end string, duration long")
+    assert {(r.month, r.total_seconds) for r in services.outage_month_totals(rows).collect()} == {(None, 5), ("2026-02", 7)}

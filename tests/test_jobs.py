@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans import files, issues, prices, reports, services
 from lakeshore.sinks.loads import current_loads
-from lakeshore.sinks.versions import committed_versions, read_current
+from lakeshore.sinks.versions import committed_versions, current_version, read_current
 from lakeshore.sources.tables import read_table
 
 
@@ -139,7 +139,7 @@ def test_refile_and_samples_copy_files(spark, scratch):
     assert ledger.count() == 1
     chosen = files.refresh_dev_samples(spark, listing, src, dst, dt.date(2026, 11, 30))
     assert chosen.count() == 2
-    assert sorted(os.listdir(f"{dst}/warehouse/t/year=2026/month=11/day=30")) == ["part-1.parquet", "part-2.parquet"]
+    assert sorted(os.listdir(f"{current_version(spark, dst)}/warehouse/t/year=2026/month=11/day=30")) == ["part-1.parquet", "part-2.parquet"]
 
 
 def test_mart_load_summary_counts_written_rows(spark, sf001, scratch):

@@ -329,6 +329,40 @@ def search_fingerprint() -> Column:
     return F.xxhash64(null_mask(SEARCH_KEY), *SEARCH_KEY)
 
 
+def booking_curve(offers: DataFrame, branches: DataFrame, groups: DataFrame, as_of: dt.date = DEFAULT_AS_OF, own_brand: str = DEFAULT_OWN_BRAND) -> DataFrame:
+    """Mean daily prices by country, vehicle code and days until pickup, over the price table of every past day.
+
+    The table of a day holds the latest offer of the last WINDOW_DAYS day folders for each search.  Instead of building
+    it again for every day, each search keeps its best offer per folder, which then stands for the days whose window has that
+    folder.  Prices are added up before the dimensions are joined.
+    """
+    price = rules.effective_price_value()
+    # The greatest is the offer that the price table keeps: see search_order.
+    rank = F.struct("created_at", "shop_date_time", price.isNull().alias("unpriced"), (-price).alias("cheapest"), rules.final_price().alias("final_price"))
+    search = ["_search", "competitor", "mapped_crs", "pickup_station", "length_of_rent", "pickup_date"]
+    landed = with_channel(offers).select(search_fingerprint().alias("_search"), *search[1:-1], F.to_date("pickup_date_time").alias("pickup_date"),
+                                         folder_date().alias("_folder"), rank.alias("_offer")).where(F.col("_folder") <= F.lit(as_of))
+    days = landed.select(F.col("_folder").alias("_day")).distinct()
+    best = landed.groupBy(*search, "_folder").agg(F.max("_offer").alias("_offer"))
+    shown = best.withColumn("_day", F.explode(F.sequence("_folder", F.date_add("_folder", WINDOW_DAYS - 1)))).where(F.datediff("pickup_date", "_day") >= -1)
+    kept = shown.join(broadcast_if_small(days), "_day", "left_semi").groupBy(*search, "_day").agg(F.max("_offer").alias("_offer"))
+
+    rental_days = int_or_null("length_of_rent")
+    daily = F.when(rental_days >= 1, F.col("_offer.final_price").cast("double") / rental_days)
+    own = F.coalesce(F.col("competitor") == own_brand, F.lit(False))
+    priced = kept.select("pickup_station", "mapped_crs", F.datediff("pickup_date", "_day").alias("lead_days"), own.alias("_own"), daily.alias("_daily")).where("_daily is not null")
+    sums = priced.groupBy("pickup_station", "mapped_crs", "lead_days", "_own").agg(F.sum("_daily").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    placed = attach_dimensions(sums.withColumn("point_of_sales", F.lit(None).cast("string")), branches, groups)
+    first_day = F.when(F.col("country").isin(rules.YESTERDAY_COUNTRIES), -1).otherwise(0)
+    own = F.col("_own")
+
+    def mean(rows: Column) -> Column:
+        return F.try_divide(F.sum(F.when(rows, F.col("_sum"))), F.sum(F.when(rows, F.col("_n"))))
+
+    return placed.where(F.col("lead_days") >= first_day).groupBy("country", F.col("mapped_crs").alias("crs_mapped"), "lead_days").agg(
+        mean(own).alias("own_price"), mean(~own).alias("competitor_price"), F.sum("_n").alias("offers"))
+
+
 def distinct_searches_per_day(offers: DataFrame) -> DataFrame:
     """Rows and distinct search keys per day folder and competitor.
 
@@ -431,6 +465,11 @@ def offer_price_history(spark: SparkSession, root: str) -> DataFrame:
     return price_periods(read_table(spark, root, "offers"))
 
 
+def offer_booking_curve(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, own_brand: str = DEFAULT_OWN_BRAND) -> DataFrame:
+    """How own and competitor prices develop as the pickup comes closer."""
+    return booking_curve(*[read_table(spark, root, name) for name in ("offers", "branches", "vehicle_groups")], as_of, own_brand)
+
+
 def offer_dimension_join(spark: SparkSession, root: str) -> DataFrame:
     df = attach_dimensions(_offers(spark, root), read_table(spark, root, "branches"),
                            read_table(spark, root, "vehicle_groups"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions import times
 from lakeshore.functions.text import capitalize, mask_keep_last, split_display_name, strip
 from lakeshore.operators.coverage import covered_seconds
+from lakeshore.operators.joins import broadcast_if_small
 from lakeshore.operators.latest import first_per_key
 from lakeshore.sinks.versions import write_version
 from lakeshore.sources.tables import read_table
@@ -161,6 +162,21 @@ def outage_month_totals(outages: DataFrame) -> DataFrame:
                  F.sum((F.col("end") == "").cast("int")).cast("bigint").alias("open_outages")))
 
 
+def support_group_load(outages: DataFrame, offerings: DataFrame) -> DataFrame:
+    """Monthly outages and outage seconds per support group; ``outages`` has one row per number.
+
+    An outage hits the groups that support an offering of one of its services, each group once.  Outages that hit none
+    count under a null group.
+    """
+    groups = offerings.select(strip("parent").alias("_service"), strip("support_group").alias("support_group")).where(
+        "_service != '' and support_group != ''").distinct()
+    one = outages.select("number", outage_month().alias("month"), "duration", "u_affected_services")
+    services = one.select("number", "month", "duration", F.explode(F.split("u_affected_services", r"[,|]")).alias("_service"))
+    hits = services.withColumn("_service", strip("_service")).join(broadcast_if_small(groups), "_service").select("number", "month", "duration", "support_group").distinct()
+    missed = one.join(hits.select("number").distinct(), "number", "left_anti").select("number", "month", "duration", F.lit(None).cast("string").alias("support_group"))
+    return hits.unionByName(missed).groupBy("support_group", "month").agg(F.count(F.lit(1)).alias("outages"), F.sum("duration").alias("total_seconds"))
+
+
 # ---------------------------------------------------------------- availability
 
 def availability_scope_rows(avail: DataFrame, as_of: dt.date = DEFAULT_AS_OF, floor: dt.datetime = DEFAULT_FLOOR,
@@ -267,6 +283,11 @@ def outage_duration_by_item(spark: SparkSession, root: str) -> DataFrame:
     return outage_month_totals(latest_outages(read_table(spark, root, "outages")))
 
 
+def outage_load_by_support_group(spark: SparkSession, root: str) -> DataFrame:
+    """Which teams carry the outages of each month."""
+    return support_group_load(latest_outages(read_table(spark, root, "outages")), read_table(spark, root, "offerings"))
+
+
 def availability_scope(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                        floor: dt.datetime = DEFAULT_FLOOR, delta: bool = False) -> DataFrame:
     return availability_scope_rows(read_table(spark, root, "availabilities"), as_of, floor, delta)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from lakeshore.plans import boards, feeds, files, issues, prices, reports, schemas, services, streams
+from lakeshore.plans import boards, compaction, feeds, files, issues, prices, reports, schemas, services, streams
 
-MODULES = [prices, issues, boards, feeds, services, files, schemas, reports, streams]
+MODULES = [prices, issues, boards, compaction, feeds, services, files, schemas, reports, streams]
 
 
 def query(name: str):

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
+from collections import defaultdict
 from itertools import groupby
 
 import pytest
 
 from lakeshore.operators.runs import equal_runs
 from lakeshore.plans import prices
+from lakeshore.sources.tables import read_table
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 40])
@@ -52,3 +55,20 @@ def test_price_periods(spark):
 def test_missing_shop_time_comes_last(spark):
     rows = [offer(1, 9.0, shop=None), offer(1, 12.0, shop=3), offer(1, 11.0, shop=2)]
     assert [r.converted_price for r in prices.latest_offers(spark.createDataFrame(rows, prices.OFFER_SCHEMA)).collect()] == [12.0]
+
+
+def test_booking_curve_matches_the_table_of_every_day(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    tables = [read_table(spark, root, name) for name in ("offers", "branches", "vehicle_groups")]
+    days = [r[0] for r in tables[0].select(prices.folder_date()).distinct().collect() if r[0] and r[0] <= prices.DEFAULT_AS_OF]
+    want = defaultdict(lambda: ([], []))
+    for day in days:
+        table = prices.daily_price_table(*tables, as_of=day).select("country", "crs_mapped", "pickup_at", "competitor", "final_price", "rental_days")
+        for r in table.where("final_price is not null and rental_days >= 1").collect():
+            want[r.country, r.crs_mapped, (r.pickup_at.date() - day).days][r.competitor != "Orbis"].append(float(r.final_price) / r.rental_days)
+    mean = lambda values: round(sum(values) / len(values), 6) if values else None
+    got = {(r.country, r.crs_mapped, r.lead_days): (r.own_price and round(r.own_price, 6), r.competitor_price and round(r.competitor_price, 6), r.offers)
+           for r in prices.offer_booking_curve(spark, root).collect()}
+    assert got.keys() == want.keys() and len(days) > 5
+    for key, (own, other) in want.items():
+        assert got[key] == (pytest.approx(mean(own), abs=2e-6), pytest.approx(mean(other), abs=2e-6), len(own) + len(other))

@@ -32,7 +32,9 @@ WITH RECURSIVE prefixes (part, prefix, applied, letter, step, kept, removed, red
     aggregate(filter(c.cells, x -> x.mask = f.bit).docs, 0L, (a, n) -> a + n),
     aggregate(filter(c.cells, x -> x.mask & (p.applied | f.bit) = f.bit).good, 0L, (a, n) -> a + n),
     aggregate(filter(c.cells, x -> x.mask & (p.applied | f.bit) = f.bit).toxic, 0L, (a, n) -> a + n)
-  FROM prefixes p JOIN {filters} f ON p.applied & f.bit = 0 JOIN {cells} c ON c.part = p.part
+  FROM prefixes p JOIN {cells} c ON c.part = p.part
+    LATERAL VIEW inline(transform(sequence(1, length({letters})), k -> struct(substr({letters}, k, 1), shiftleft(1, k - 1)))) f AS letter, bit
+  WHERE p.applied & f.bit = 0
 )
 SELECT * FROM prefixes WHERE step > 0 LIMIT ALL
 """
@@ -52,8 +54,7 @@ def audit_orders(marked: DataFrame, letters: str) -> DataFrame:
     spark = marked.sparkSession
     counted = marked.groupBy("part", "mask").agg(F.count(F.lit(1)).alias("docs"), F.count_if("good").alias("good"), F.count_if("toxic").alias("toxic"))
     cells = staged(counted.groupBy("part").agg(F.collect_list(F.struct("mask", "docs", "good", "toxic")).alias("cells")), "mask-cells")
-    filters = spark.createDataFrame([(letter, 1 << k) for k, letter in enumerate(letters)], "letter string, bit int")
-    steps = staged(spark.sql(PREFIXES, cells=cells, filters=filters), "filter-prefixes")
+    steps = staged(spark.sql(PREFIXES, cells=cells, letters=letters), "filter-prefixes")
     count = len(letters)
     # (count - step)! orders begin with a prefix of that many steps.
     shares = steps.groupBy("part", "letter").agg(F.sum(F.col("removed") * F.factorial(F.lit(count) - F.col("step"))).alias("shapley"))

@@ -8,16 +8,19 @@ document is decided by that threshold alone, without sampling.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.executors import ship_by_value
-from lakeshore.llm.tables import corpus, map_batches, summed
+from lakeshore.llm.tables import corpus, hashed_slots, map_batches, on_slots, summed
 from lakeshore.llm.words import code_points, span_hashes, windows, word_spans
 
 BUCKET_BITS = 18
+FILTER_BITS = 1 << 26  # size of the filter over trusted ids
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
 MIN_WORDS = 20
@@ -35,20 +38,29 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
     Raw counts cover all of ``docs``; trusted ones all whose doc_id is in
     ``trusted``.  Without trusted documents all ratios are zero.
+
+    A filter of fixed size over the trusted ids goes to every task, so only the texts of documents
+    that pass it are shuffled to be joined with the ids themselves.
     """
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(1))
+    ids = trusted.select("doc_id").where("doc_id is not null").distinct()
     size = 1 << BUCKET_BITS
+    known = docs.sparkSession.sparkContext.broadcast(hashed_slots(ids.select(F.xxhash64("doc_id")), FILTER_BITS))
 
     def count(batch: pa.RecordBatch, total: np.ndarray) -> None:
-        for text, known in zip(batch.column("text"), batch.column("trusted").to_pylist(), strict=True):
+        for text in batch.column("text"):
             points = code_points(text.as_py() or "")
             own = np.bincount(ngram_buckets(span_hashes(points, *word_spans(points))), minlength=1)
             total[:len(own)] += own
-            if known:
-                total[size:size + len(own)] += own
 
-    counts = summed(docs.select("doc_id", "text").join(ids, "doc_id", "left").select("text", "trusted"), count, 2 * size)
-    raw, good = counts[:size].astype(float), counts[size:].astype(float)
+    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            passing = on_slots(known.value, batch.column("mark").to_numpy(), FILTER_BITS)
+            yield batch.select(["doc_id", "text"]).filter(pa.array(passing))
+
+    texts = docs.select("doc_id", "text")
+    passing = texts.select("doc_id", "text", F.xxhash64("doc_id").alias("mark")).mapInArrow(likely, texts.schema)
+    raw = summed(texts.select("text"), count, size).astype(float)
+    good = summed(passing.join(ids.hint("merge"), "doc_id", "left_semi").select("text"), count, size).astype(float)
     if not good.any():
         return np.zeros(size)
     # The raw multinomial also smooths the trusted one, so an n-gram the trusted texts lack weighs as a few unseen words.

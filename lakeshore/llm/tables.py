@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,7 @@ from lakeshore.session import fresh_dir
 # a batch of very long texts does not multiply in memory.
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 SLICE_BYTES = 4 * 1024 * 1024
+SPARK_BITMAP = 32_768  # bits in each bitmap of Spark's bitmap functions
 
 
 def corpus(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,6 +74,25 @@ def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict], schem
     return df.mapInArrow(run, schema)
 
 
+def hashed_slots(values: DataFrame, bits: int) -> np.ndarray:
+    """A bitmap of ``bits`` places with those set that the hashes in ``values`` (one long column) fall on.
+
+    Its size does not grow with the data; the fuller it is, the more other hashes fall on a set place.
+    """
+    slot = F.pmod(F.col(values.columns[0]), F.lit(bits)) + 1
+    parts = values.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bitmap = np.zeros((-(-bits // SPARK_BITMAP), SPARK_BITMAP // 8), np.uint8)
+    for row in parts.toLocalIterator():
+        bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap.ravel()
+
+
+def on_slots(bitmap: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
+    """Which of the hashes in ``values`` fall on a set place of ``hashed_slots``."""
+    slot = values % bits
+    return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
 def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], length: int, chunks: int = 64) -> np.ndarray:
     """The sum over all tasks of a count array of fixed ``length``, which ``count`` updates batch by batch.
 

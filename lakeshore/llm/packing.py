@@ -50,7 +50,8 @@ class WordTokenizer:
         cut = [text.replace("\n", " ").split(" ") for text in plain]
         if len(self.words) > REMEMBERED:
             self.words = {}
-        new = {word: match.groups() if (match := self.ending.fullmatch(word)) else (word,)
+        # Lower-casing turns the dotted capital I into two characters, whose ids depend on what follows.
+        new = {word: match.groups() if "\u0130" not in word and (match := self.ending.fullmatch(word)) else (word,)
                for word in set().union(*cut).difference(self.words)}
         parts = list(set().union(*new.values()).difference(self.words))
         encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)

@@ -50,21 +50,26 @@ LABELLED = [
 ]
 
 # Elements whose content is never text of the page.
-HIDDEN = "script style noscript template title textarea select iframe svg math object canvas audio video button"
+HIDDEN = "script style noscript template title textarea select iframe svg annotation object canvas audio video button"
 # Elements that hold menus, forms and the like, and words of class, id or role that say the same of any element.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "header"}
 ASIDE_WORDS = set("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
 disqus footer form gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
 promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar
 widget alert complementary""".split())
+# After these, a class name such as with-sidebar says what stands beside the element, not what the element is.
+BESIDE = {"with", "without", "has", "no"}
 ARTICLE_TAGS = {"article", "main"}
 ARTICLE_WORDS = {"article", "main", "content", "entry", "post", "story"}
 INLINE = set("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rp rt ruby s samp small span
-strike strong sub sup time tt u var wbr""".split())
+strike strong sub sup time tt u var wbr
+math merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup
+mtable mtd mtext mtr munder munderover semantics""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN.replace(' ', '|')})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"""<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>"']|"[^"]*"|'[^']*')*/>"""
+    rf"|<({HIDDEN.replace(' ', '|')})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|</?[a-z][^>]*>|<[!?/][^>]*>""", re.S | re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 WORD = re.compile(r"[a-z]+")
@@ -78,9 +83,20 @@ class Block:
     region: int
 
 
+def name_words(attributes: str) -> set[str]:
+    """Words of the class names, id and role that say what an element is."""
+    found = set()
+    for name in " ".join(map("".join, ATTRIBUTE.findall(attributes))).lower().split():
+        words = WORD.findall(name)
+        words = words[:next((k for k, word in enumerate(words) if word in BESIDE), None)]
+        # What a search found is content; its form is not.
+        found.update(words if not {"result", "results"} & set(words) else set(words) - {"search"})
+    return found
+
+
 def region_of(tag: str, attributes: str, outer: int) -> int:
     """The region inside an element that stands in region ``outer``."""
-    named = set(WORD.findall(" ".join(map("".join, ATTRIBUTE.findall(attributes))).lower())) if attributes.strip() else set()
+    named = name_words(attributes) if attributes.strip() else set()
     if outer == BOILERPLATE or named & ASIDE_WORDS and tag not in ("body", "html", *ARTICLE_TAGS):
         return BOILERPLATE
     if tag in ASIDE_TAGS:

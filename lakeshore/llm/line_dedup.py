@@ -13,6 +13,9 @@ every line lists the least hashes of all its windows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,8 +23,9 @@ from pyspark.sql import functions as F
 
 from lakeshore.executors import ship_by_value
 from lakeshore.llm.linking import classes, shared_keys
-from lakeshore.llm.tables import corpus, map_batches, staged
-from lakeshore.llm.words import code_points, line_spans, mix, powers, span_hashes
+from lakeshore.llm.repeated_passages import ranges
+from lakeshore.llm.tables import corpus, hashed_slots, map_batches, on_slots, staged
+from lakeshore.llm.words import BASE, code_points, line_spans, mix, powers, span_hashes
 from lakeshore.operators.joins import broadcast_if_small
 
 # Edits allowed in any line, and the characters for which a longer one may have one edit each.
@@ -29,6 +33,12 @@ MAX_EDITS = 1
 CHARS_PER_EDIT = 100
 # In shorter lines a single edit often changes what is said, so they repeat only exactly.
 MIN_CHARS = 40
+# Short texts are handled together, about as many characters at a time as a processor's cache holds.
+CHUNK_CHARS = 1 << 16
+# Width of the cells that say where in a line a run stands, in allowed edits.
+CELL = 8
+# Fixed size of the filters of keys and lines; when they fill up, more rows pass and results stay the same.
+FILTER_BITS = 1 << 28
 
 
 def letters(points: np.ndarray) -> np.ndarray:
@@ -41,20 +51,48 @@ def letters(points: np.ndarray) -> np.ndarray:
     return found
 
 
-def long_lines(text: str | None, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code points of the text; starts, ends and numbers of its lines of at least ``min_chars`` characters."""
-    points = code_points(text or "")
-    starts, ends = line_spans(points)
-    numbers = np.flatnonzero(ends - starts >= max(min_chars, 1))
-    return points, starts[numbers], ends[numbers], numbers
+@dataclass
+class Lines:
+    """Lines of several texts: code points, starts and ends in these, the text each is from and its number there."""
+
+    points: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    text: np.ndarray
+    number: np.ndarray
+
+    def keep(self, chosen: np.ndarray) -> Lines:
+        return Lines(self.points, self.starts[chosen], self.ends[chosen], self.text[chosen], self.number[chosen])
+
+    def hashes(self) -> np.ndarray:
+        return span_hashes(self.points, self.starts, self.ends).view(np.int64)
+
+
+def lines_of(texts: pa.Array) -> Iterator[Lines]:
+    """The lines of ``texts`` that are not empty, many short texts at a time; a null has none."""
+    rows, held = [], 0
+    values = texts.to_pylist()
+    for k, text in enumerate(values):
+        rows.append(k)
+        held += len(text or "")
+        if held >= CHUNK_CHARS or k == len(values) - 1:
+            group = [values[row] or "" for row in rows]
+            points = code_points("\n".join(group))
+            starts, ends = line_spans(points)
+            counts = np.array([text.count("\n") + 1 for text in group])
+            number = np.arange(len(starts)) - np.repeat(np.cumsum(counts) - counts, counts)
+            yield Lines(points, starts, ends, np.repeat(rows, counts), number).keep(np.flatnonzero(ends > starts))
+            rows, held = [], 0
 
 
-def worded_lines(text: str | None, min_chars: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """As ``long_lines``, with the shorter lines that hold a letter."""
-    points, starts, ends, numbers = long_lines(text, 1)
-    before = np.concatenate(([0], np.cumsum(letters(points))))
-    some = np.flatnonzero((ends - starts >= min_chars) | (before[ends] > before[starts]))
-    return points, starts[some], ends[some], numbers[some]
+def worded(lines: Lines, min_chars: int) -> Lines:
+    """Lines of at least ``min_chars`` characters, and the shorter ones that hold a letter."""
+    lengths = lines.ends - lines.starts
+    kept = lengths >= min_chars
+    short = np.flatnonzero(~kept)
+    owners = np.repeat(short, lengths[short])
+    kept[owners[letters(lines.points[ranges(lines.starts[short], lengths[short])])]] = True
+    return lines.keep(np.flatnonzero(kept))
 
 
 def allowed_edits(length: Column, edits: int, per_edit: int) -> Column:
@@ -119,27 +157,30 @@ def run_keys(points: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: in
         return np.empty(0, np.uint64), some
     up, down = powers(len(points) + 1)
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((points + np.uint32(1)) * up[:len(points)])))
-    hashes = mix((sums[size:] - sums[:-size]) * down[:len(sums) - size])
+    hashes = (sums[size:] - sums[:-size]) * down[:len(sums) - size]
+    order = ((hashes ^ (hashes >> np.uint64(32))) * np.uint64(BASE) >> np.uint64(32)).astype(np.uint32)
     # Windows that lie within one line; the others choose nothing.
-    inside = np.zeros(len(hashes) + 1, np.int8)
+    inside = np.zeros(len(order) + 1, np.int8)
     inside[starts[some]] += 1
     inside[ends[some] - run + 1] -= 1
-    least = sliding(np.minimum, hashes, width)
-    least[np.cumsum(inside[:len(least)]) == 0] = 0
-    edge = np.zeros(width - 1, np.uint64)
-    chosen = np.flatnonzero((sliding(np.maximum, np.concatenate((edge, least, edge)), width) == hashes) & (hashes > 0))
+    least = sliding(np.minimum, order, width)
+    least[np.cumsum(inside[:len(least)], dtype=np.int8) == 0] = 0
+    edge = np.zeros(width - 1, np.uint32)
+    chosen = np.flatnonzero((sliding(np.maximum, np.concatenate((edge, least, edge)), width) == order) & (order > 0))
     owners = some[np.searchsorted(starts[some], chosen, "right") - 1]
     places, keys, lines = chosen - starts[owners], [], []
-    # A similar line has the run at most the allowed edits away: in the same cell of one of two grids, whose
-    # cells grow with the power of two below the length.  A line just above a power also uses the cells below it.
-    level = np.frexp(lengths[owners])[1]
+    # A similar line has the run at most the allowed edits away: in the same cell, or across the nearest cell border,
+    # where the later place also counts for the cell before.  Cells grow with the power of two below the length.  A
+    # line just above a power also uses the cells below it.
+    level = np.frexp(lengths[owners])[1].astype(np.int64)
     lower = np.frexp(lengths[owners] - lengths[owners] // per_edit)[1]
-    for power, fine in ((level, slice(None)), (lower, np.flatnonzero(lower < level))):
-        half = (1 << power[fine].astype(np.int64)) // per_edit + 1
-        for grid in range(2):
-            cell = (places[fine] + grid * half) // (2 * half)
-            keys.append(mix(hashes[chosen[fine]] + mix(((cell * 64 + power[fine]) * 2 + grid).astype(np.uint64))))
-            lines.append(owners[fine])
+    for power, fine in ((level, np.arange(len(level))), (level - 1, np.flatnonzero(lower < level))):
+        reach = (1 << power[fine]) // per_edit + 1
+        cell, within = np.divmod(places[fine], CELL * reach)
+        near = np.flatnonzero(within < reach)
+        cell, fine = np.concatenate((cell, cell[near] - 1)), np.concatenate((fine, fine[near]))
+        keys.append(mix(hashes[chosen[fine]] + mix((cell * 64 + power[fine]).astype(np.uint64))))
+        lines.append(owners[fine])
     return np.concatenate(keys), np.concatenate(lines)
 
 
@@ -177,6 +218,60 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return reach.get(shift, -1) >= len(a)
 
 
+def repeated_keys(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -> DataFrame:
+    """Rows (key, item, n, upto) of the keys that two different lines have, and of a few others.
+
+    Most keys belong to one line only.  They are told by a count of the keys alone, so their rows are never written.
+    """
+
+    def keys_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for lines in lines_of(batch.column("text")):
+            lines = lines.keep(np.flatnonzero(lines.ends - lines.starts >= min_chars))
+            lengths = lines.ends - lines.starts
+            # The longest lines of few edits have partners up to as many characters longer.
+            few = np.flatnonzero(lengths < (edits + 1) * per_edit + edits)
+            own, owner = line_keys(lines.points, lines.starts[few], lines.ends[few], edits)
+            more, others = run_keys(lines.points, lines.starts, lines.ends, edits, per_edit)
+            owner = np.concatenate((few[owner], others))
+            yield np.concatenate((own, more)).view(np.int64), lines.hashes()[owner], lengths[owner]
+
+    def count(batch: pa.RecordBatch) -> dict:
+        keys, items, _ = map(np.concatenate, zip(*keys_of(batch), strict=True))
+        return {"key": keys, "mark": items.astype(np.int32)}
+
+    texts = docs.select("text")
+    held = map_batches(texts, count, "key long, mark int").groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+    known = docs.sparkSession.sparkContext.broadcast(hashed_slots(held.where("low != high").select("key"), FILTER_BITS))
+
+    def choose(batch: pa.RecordBatch) -> dict:
+        found = []
+        for keys, items, n in keys_of(batch):
+            some = on_slots(known.value, keys, FILTER_BITS)
+            found.append((keys[some], items[some], n[some]))
+        keys, items, n = map(np.concatenate, zip(*found, strict=True))
+        return {"key": keys, "item": items, "n": n, "upto": n + np.maximum(edits, n // per_edit)}
+
+    return map_batches(texts, choose, "key long, item long, n int, upto int")
+
+
+def line_texts(docs: DataFrame, wanted: DataFrame, min_chars: int) -> DataFrame:
+    """Columns item and line: the lines whose hash, combined with that of their document, is in ``wanted``, and a few others."""
+    known = docs.sparkSession.sparkContext.broadcast(hashed_slots(wanted, FILTER_BITS))
+
+    def choose(batch: pa.RecordBatch) -> dict:
+        items, found, documents = [], [], batch.column("document").to_numpy()
+        for lines in lines_of(batch.column("text")):
+            lines = lines.keep(np.flatnonzero(lines.ends - lines.starts >= min_chars))
+            hashes = lines.hashes()
+            some = np.flatnonzero(on_slots(known.value, hashes ^ documents[lines.text], FILTER_BITS))
+            items.append(hashes[some])
+            found += [lines.points[start:end].tobytes().decode("utf-32-le", "surrogatepass")
+                      for start, end in zip(lines.starts[some], lines.ends[some], strict=True)]
+        return {"item": np.concatenate(items), "line": found}
+
+    return map_batches(docs.select("document", "text"), choose, "item long, line string").dropDuplicates(["item"])
+
+
 def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -> DataFrame:
     """Per document (``document``): the numbers of its lines (``repeated``) that an equal or similar line precedes.
 
@@ -186,35 +281,18 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def list_lines(batch: pa.RecordBatch) -> dict:
-        found = [worded_lines(text.as_py(), min_chars) for text in batch.column("text")]
-        rows = np.repeat(np.arange(batch.num_rows), [len(f[3]) for f in found])
-        return {"item": np.concatenate([span_hashes(*f[:3]) for f in found]).view(np.int64),
-                "document": batch.column("document").take(pa.array(rows)), "doc_id": batch.column("doc_id").take(pa.array(rows)),
-                "number": np.concatenate([f[3] for f in found]), "n": np.concatenate([f[2] - f[1] for f in found])}
-
-    def list_keys(batch: pa.RecordBatch) -> dict:
-        keys, items, sizes = [], [], []
-        for text in batch.column("text"):
-            points, starts, ends, _ = long_lines(text.as_py(), min_chars)
-            # The longest lines of few edits have partners up to as many characters longer.
-            few = np.flatnonzero(ends - starts < (edits + 1) * per_edit + edits)
-            own, owner = line_keys(points, starts[few], ends[few], edits)
-            more, others = run_keys(points, starts, ends, edits, per_edit)
-            owner = np.concatenate((few[owner], others))
-            keys += [own, more]
-            items.append(span_hashes(points, starts, ends)[owner])
-            sizes.append((ends - starts)[owner])
-        n = np.concatenate(sizes)
-        return {"key": np.concatenate(keys).view(np.int64), "item": np.concatenate(items).view(np.int64), "n": n, "upto": n + np.maximum(edits, n // per_edit)}
+        found = [worded(lines, min_chars) for lines in lines_of(batch.column("text"))]
+        rows = pa.array(np.concatenate([lines.text for lines in found]))
+        return {"item": np.concatenate([lines.hashes() for lines in found]),
+                "document": batch.column("document").take(rows), "doc_id": batch.column("doc_id").take(rows),
+                "number": np.concatenate([lines.number for lines in found]), "n": np.concatenate([lines.ends - lines.starts for lines in found])}
 
     lines = staged(map_batches(docs, list_lines, f"item long, document long, doc_id {kind}, number int, n int"), "lines")
-    postings = shared_keys(staged(map_batches(docs.select("text"), list_keys, "key long, item long, n int, upto int"), "line-keys"))
+    postings = shared_keys(staged(repeated_keys(docs, edits, min_chars, per_edit), "line-keys"))
     place = F.struct("doc_id", "document", "number")
     firsts = lines.where(F.col("n") >= min_chars).groupBy("item").agg(F.min(place).alias("first"))
-    wanted = staged(postings.select("item").distinct().join(firsts, "item").select(
-        "item", F.col("first.document").alias("document"), F.col("first.number").alias("number")), "wanted-lines")
-    texts = staged(docs.select("document", "text").join(broadcast_if_small(wanted), "document").select(
-        "item", F.element_at(F.split("text", "\n", -1), F.col("number") + 1).alias("line")).dropDuplicates(["item"]), "line-texts")
+    texts = staged(line_texts(docs, postings.select("item").distinct().join(firsts, "item").select(
+        F.col("item").bitwiseXOR(F.col("first.document")).alias("line")), min_chars), "line-texts")
 
     def compare(batch: pa.RecordBatch) -> dict:
         pairs = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)

@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ CHUNK_CHARS = 1 << 16
 CELL = 8
 # Fixed size of the filters of keys and lines; when they fill up, more rows pass and results stay the same.
 FILTER_BITS = 1 << 28
+# Where keys are counted, this many bits tell their lines apart; the other bits of 64 are the key's.
+MARK_BITS = 28
 
 
 def letters(points: np.ndarray) -> np.ndarray:
@@ -218,55 +221,68 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return reach.get(shift, -1) >= len(a)
 
 
-def repeated_keys(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -> DataFrame:
+def lines_on(batch: pa.RecordBatch, known: Broadcast, min_chars: int) -> Iterator[Lines]:
+    """Lines of at least ``min_chars`` characters whose hash, combined with that of their document, is in a filter."""
+    documents = batch.column("document").to_numpy()
+    for lines in lines_of(batch.column("text")):
+        lines = lines.keep(np.flatnonzero(lines.ends - lines.starts >= min_chars))
+        yield lines.keep(np.flatnonzero(on_slots(known.value, lines.hashes() ^ documents[lines.text], FILTER_BITS)))
+
+
+def line_filter(lines: DataFrame) -> Broadcast:
+    """A filter of ``lines`` (item, document), of fixed size; a few other lines also pass it."""
+    return lines.sparkSession.sparkContext.broadcast(
+        hashed_slots(lines.select(F.col("item").bitwiseXOR(F.col("document")).alias("line")), FILTER_BITS))
+
+
+def repeated_keys(docs: DataFrame, firsts: Broadcast, edits: int, min_chars: int, per_edit: int) -> DataFrame:
     """Rows (key, item, n, upto) of the keys that two different lines have, and of a few others.
 
-    Most keys belong to one line only.  They are told by a count of the keys alone, so their rows are never written.
+    Only the first of equal lines is looked at.  Most keys belong to one line only.  They are told by a count of the
+    keys alone, so their rows are never written.
     """
 
-    def keys_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for lines in lines_of(batch.column("text")):
-            lines = lines.keep(np.flatnonzero(lines.ends - lines.starts >= min_chars))
+    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        found = []
+        for lines in lines_on(batch, firsts, min_chars):
             lengths = lines.ends - lines.starts
             # The longest lines of few edits have partners up to as many characters longer.
             few = np.flatnonzero(lengths < (edits + 1) * per_edit + edits)
             own, owner = line_keys(lines.points, lines.starts[few], lines.ends[few], edits)
             more, others = run_keys(lines.points, lines.starts, lines.ends, edits, per_edit)
             owner = np.concatenate((few[owner], others))
-            yield np.concatenate((own, more)).view(np.int64), lines.hashes()[owner], lengths[owner]
+            found.append((np.concatenate((own, more)).view(np.int64), lines.hashes()[owner], lengths[owner]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
     def count(batch: pa.RecordBatch) -> dict:
-        keys, items, _ = map(np.concatenate, zip(*keys_of(batch), strict=True))
-        return {"key": keys, "mark": items.astype(np.int32)}
-
-    texts = docs.select("text")
-    held = map_batches(texts, count, "key long, mark int").groupBy("key").agg(F.min("mark").alias("low"), F.max("mark").alias("high"))
+        keys, items, _ = keys_of(batch)
+        # The upper bits of the key and the lower ones of the line; two lines of a key are enough.
+        held = np.sort(keys >> MARK_BITS << MARK_BITS | items & ((1 << MARK_BITS) - 1))
+        change = np.diff(held >> MARK_BITS) != 0
+        return {"held": held[np.append(True, change) | np.append(change, True)] if len(held) else held}
+
+    texts = docs.select("document", "text")
+    key = F.shiftright("held", MARK_BITS)
+    held = map_batches(texts, count, "held long").repartition(key).groupBy(key.alias("key")).agg(F.min("held").alias("low"), F.max("held").alias("high"))
     known = docs.sparkSession.sparkContext.broadcast(hashed_slots(held.where("low != high").select("key"), FILTER_BITS))
 
     def choose(batch: pa.RecordBatch) -> dict:
-        found = []
-        for keys, items, n in keys_of(batch):
-            some = on_slots(known.value, keys, FILTER_BITS)
-            found.append((keys[some], items[some], n[some]))
-        keys, items, n = map(np.concatenate, zip(*found, strict=True))
-        return {"key": keys, "item": items, "n": n, "upto": n + np.maximum(edits, n // per_edit)}
+        keys, items, n = keys_of(batch)
+        some = on_slots(known.value, keys >> MARK_BITS, FILTER_BITS)
+        return {"key": keys[some], "item": items[some], "n": n[some], "upto": n[some] + np.maximum(edits, n[some] // per_edit)}
 
     return map_batches(texts, choose, "key long, item long, n int, upto int")
 
 
-def line_texts(docs: DataFrame, wanted: DataFrame, min_chars: int) -> DataFrame:
-    """Columns item and line: the lines whose hash, combined with that of their document, is in ``wanted``, and a few others."""
-    known = docs.sparkSession.sparkContext.broadcast(hashed_slots(wanted, FILTER_BITS))
+def line_texts(docs: DataFrame, wanted: Broadcast, min_chars: int) -> DataFrame:
+    """Columns item and line of the lines in the filter ``wanted``."""
 
     def choose(batch: pa.RecordBatch) -> dict:
-        items, found, documents = [], [], batch.column("document").to_numpy()
-        for lines in lines_of(batch.column("text")):
-            lines = lines.keep(np.flatnonzero(lines.ends - lines.starts >= min_chars))
-            hashes = lines.hashes()
-            some = np.flatnonzero(on_slots(known.value, hashes ^ documents[lines.text], FILTER_BITS))
-            items.append(hashes[some])
+        items, found = [], []
+        for lines in lines_on(batch, wanted, min_chars):
+            items.append(lines.hashes())
             found += [lines.points[start:end].tobytes().decode("utf-32-le", "surrogatepass")
-                      for start, end in zip(lines.starts[some], lines.ends[some], strict=True)]
+                      for start, end in zip(lines.starts, lines.ends, strict=True)]
         return {"item": np.concatenate(items), "line": found}
 
     return map_batches(docs.select("document", "text"), choose, "item long, line string").dropDuplicates(["item"])
@@ -288,11 +304,11 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -
                 "number": np.concatenate([lines.number for lines in found]), "n": np.concatenate([lines.ends - lines.starts for lines in found])}
 
     lines = staged(map_batches(docs, list_lines, f"item long, document long, doc_id {kind}, number int, n int"), "lines")
-    postings = shared_keys(staged(repeated_keys(docs, edits, min_chars, per_edit), "line-keys"))
     place = F.struct("doc_id", "document", "number")
-    firsts = lines.where(F.col("n") >= min_chars).groupBy("item").agg(F.min(place).alias("first"))
-    texts = staged(line_texts(docs, postings.select("item").distinct().join(firsts, "item").select(
-        F.col("item").bitwiseXOR(F.col("first.document")).alias("line")), min_chars), "line-texts")
+    firsts = staged(lines.where(F.col("n") >= min_chars).groupBy("item").agg(F.min(place).alias("first")).select("item", "first.document"), "first-lines")
+    postings = shared_keys(staged(repeated_keys(docs, line_filter(firsts), edits, min_chars, per_edit), "line-keys"))
+    wanted = firsts.join(postings.select("item").distinct(), "item")
+    texts = staged(line_texts(docs, line_filter(wanted), min_chars), "line-texts")
 
     def compare(batch: pa.RecordBatch) -> dict:
         pairs = zip(batch.column("a").to_pylist(), batch.column("b").to_pylist(), strict=True)

@@ -32,9 +32,10 @@ TREES = 8
 PLANES = 10
 # The audit begins with so many vectors and takes more until ENOUGH of them link outside the large groups.
 AUDITED, ENOUGH = 500, 100
-# Vectors compared with all others in one pass of the audit.
-AUDIT_STEP = 8000
-RECALL = 0.98
+# Vectors compared with all others in one pass of the audit, and about how many in all passes.
+AUDIT_STEP, AUDIT_MOST = 8000, 16_000
+# The search goes on until this recall, and fails if it ends below the other.
+RECALL, LEAST_RECALL = 0.98, 0.9
 # Lists have settled when a join changes less than this share of their entries.
 SETTLED = 0.01
 MAX_ROUNDS = 6
@@ -70,7 +71,7 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     reachable and ``kept`` marks the row that has it.  A vector that is null,
     empty, zero or holds null or non-finite values links with nothing, and
     vectors of different lengths do not link.  A warning tells if the recall on
-    the audited sample stays below RECALL.
+    the audited sample stays below RECALL; below LEAST_RECALL an error is raised.
     """
     kind = vectors.schema["vec_id"].dataType.simpleString()
 
@@ -94,7 +95,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             break
     else:
         if total:
-            warnings.warn(f"{recall:.1%} of the links of the audited vectors were found, less than {RECALL:.0%}", stacklevel=2)
+            message = f"{recall:.1%} of the links of the audited vectors were found, less than {RECALL:.0%}"
+            if recall < LEAST_RECALL:
+                raise RuntimeError(message)
+            warnings.warn(message, stacklevel=2)
     if graph is None:
         links = rows.select("item", F.lit(0).alias("links")).where("false")
         groups = rows.select(F.col("item").alias("node"), F.col("item").alias("component")).where("false")
@@ -283,14 +287,15 @@ def _recall(links: DataFrame, groups: DataFrame, items: DataFrame, total: int, t
 
     Vectors in groups of over BLOCK and all others are averaged apart, and the
     lower mean counts.  More vectors are audited until ENOUGH of the others have
-    links, or none is left.
+    links, or about AUDIT_MOST were, so the audit's work grows no faster than the
+    table.  A warning tells if the mean then rests on fewer.
     """
     large = groups.groupBy("component").count().where(F.col("count") > BLOCK).select("component", F.lit(True).alias("large"))
     large = staged(groups.join(large, "component").select(F.col("node").alias("item"), "large"), "large-groups")
     drawn = staged(items.select("item", "vector").join(large, "item", "left").fillna(False, ["large"]).withColumn(
         "draw", F.pmod(F.xxhash64("item"), F.lit(1 << 40)) / float(1 << 40)), "audit-order")
     sums, start, size = {False: [0.0, 0], True: [0.0, 0]}, 0.0, AUDITED
-    while start < 1 and sums[False][1] < ENOUGH:
+    while start < min(1, AUDIT_MOST / total) and sums[False][1] < ENOUGH:
         end = start + size / total
         # Members of large groups are audited in the first pass only.
         sample = drawn.where((F.col("draw") >= start) & (F.col("draw") < end) & (~F.col("large") | F.lit(start == 0))).drop("draw")
@@ -301,6 +306,8 @@ def _recall(links: DataFrame, groups: DataFrame, items: DataFrame, total: int, t
             sums[row["large"]][0] += row["found"]
             sums[row["large"]][1] += row["n"]
         start, size = end, min(2 * size, AUDIT_STEP)
+    if start < 1 and sums[False][1] < ENOUGH:
+        warnings.warn(f"The recall of links outside large groups rests on {sums[False][1]} vectors", stacklevel=2)
     return min((found / n for found, n in sums.values() if n), default=1.0)
 
 

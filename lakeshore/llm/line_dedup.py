@@ -13,19 +13,18 @@ every line lists the least hashes of all its windows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.executors import ship_by_value
 from lakeshore.llm.linking import classes, shared_keys
 from lakeshore.llm.repeated_passages import ranges
-from lakeshore.llm.tables import corpus, hashed_slots, map_batches, on_slots, staged
+from lakeshore.llm.tables import corpus, map_batches, numbered, slot_filter, staged
 from lakeshore.llm.words import BASE, code_points, line_spans, mix, powers, span_hashes
 from lakeshore.operators.joins import broadcast_if_small
 
@@ -40,6 +39,7 @@ CHUNK_CHARS = 1 << 16
 CELL = 8
 # Fixed size of the filters of keys and lines; when they fill up, more rows pass and results stay the same.
 FILTER_BITS = 1 << 28
+Filter = Callable[[np.ndarray], np.ndarray]
 # Where keys are counted, this many bits tell their lines apart; the other bits of 64 are the key's.
 MARK_BITS = 28
 
@@ -221,21 +221,20 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return reach.get(shift, -1) >= len(a)
 
 
-def lines_on(batch: pa.RecordBatch, known: Broadcast, min_chars: int) -> Iterator[Lines]:
+def lines_on(batch: pa.RecordBatch, known: Filter, min_chars: int) -> Iterator[Lines]:
     """Lines of at least ``min_chars`` characters whose hash, combined with that of their document, is in a filter."""
     documents = batch.column("document").to_numpy()
     for lines in lines_of(batch.column("text")):
         lines = lines.keep(np.flatnonzero(lines.ends - lines.starts >= min_chars))
-        yield lines.keep(np.flatnonzero(on_slots(known.value, lines.hashes() ^ documents[lines.text], FILTER_BITS)))
+        yield lines.keep(np.flatnonzero(known(lines.hashes() ^ documents[lines.text])))
 
 
-def line_filter(lines: DataFrame) -> Broadcast:
+def line_filter(lines: DataFrame) -> Filter:
     """A filter of ``lines`` (item, document), of fixed size; a few other lines also pass it."""
-    return lines.sparkSession.sparkContext.broadcast(
-        hashed_slots(lines.select(F.col("item").bitwiseXOR(F.col("document")).alias("line")), FILTER_BITS))
+    return slot_filter(lines.select(F.col("item").bitwiseXOR(F.col("document")).alias("line")), FILTER_BITS)
 
 
-def repeated_keys(docs: DataFrame, firsts: Broadcast, edits: int, min_chars: int, per_edit: int) -> DataFrame:
+def repeated_keys(docs: DataFrame, firsts: Filter, edits: int, min_chars: int, per_edit: int) -> DataFrame:
     """Rows (key, item, n, upto) of the keys that two different lines have, and of a few others.
 
     Only the first of equal lines is looked at.  Most keys belong to one line only.  They are told by a count of the
@@ -264,17 +263,17 @@ def repeated_keys(docs: DataFrame, firsts: Broadcast, edits: int, min_chars: int
     texts = docs.select("document", "text")
     key = F.shiftright("held", MARK_BITS)
     held = map_batches(texts, count, "held long").repartition(key).groupBy(key.alias("key")).agg(F.min("held").alias("low"), F.max("held").alias("high"))
-    known = docs.sparkSession.sparkContext.broadcast(hashed_slots(held.where("low != high").select("key"), FILTER_BITS))
+    known = slot_filter(held.where("low != high").select("key"), FILTER_BITS)
 
     def choose(batch: pa.RecordBatch) -> dict:
         keys, items, n = keys_of(batch)
-        some = on_slots(known.value, keys >> MARK_BITS, FILTER_BITS)
+        some = known(keys >> MARK_BITS)
         return {"key": keys[some], "item": items[some], "n": n[some], "upto": n[some] + np.maximum(edits, n[some] // per_edit)}
 
     return map_batches(texts, choose, "key long, item long, n int, upto int")
 
 
-def line_texts(docs: DataFrame, wanted: Broadcast, min_chars: int) -> DataFrame:
+def line_texts(docs: DataFrame, wanted: Filter, min_chars: int) -> DataFrame:
     """Columns item and line of the lines in the filter ``wanted``."""
 
     def choose(batch: pa.RecordBatch) -> dict:
@@ -335,16 +334,18 @@ def dedup_lines(docs: DataFrame, edits: int = MAX_EDITS, min_chars: int = MIN_CH
     characters of the shorter line if that is more, the first stays: that of the
     smallest doc_id, then of the smallest line number.  Shorter lines without a
     letter, such as closing brackets, all stay.  A text all of whose lines go
-    becomes empty; a null text stays null.  Rows equal in doc_id and text count
+    becomes empty; a null text stays null.  A column ``n_removed`` of ``docs`` is replaced.  Rows equal in doc_id and text count
     as one document and keep the same lines.
     """
-    names = [F.col(f"`{c}`") for c in docs.columns if c not in ("document", "n_removed")]
-    document = F.xxhash64("doc_id", "text")
-    repeated = staged(repeated_lines(docs.select(document.alias("document"), "doc_id", "text"), edits, min_chars, per_edit), "repeated-lines")
-    found = docs.select(*names, document.alias("document")).join(broadcast_if_small(repeated), "document", "left")
-    kept = F.filter(F.split("text", "\n", -1), lambda line, k: ~F.array_contains("repeated", k))
-    text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return found.withColumn("text", text).select(*names, F.when(F.col("repeated").isNull(), 0).otherwise(F.size("repeated")).alias("n_removed"))
+    named, names = numbered(docs)
+    doc_id, text = F.col(names["doc_id"]), F.col(names["text"])
+    document = F.xxhash64(doc_id, text).alias("document")
+    repeated = repeated_lines(named.select(document, doc_id.alias("doc_id"), text.alias("text")), edits, min_chars, per_edit)
+    found = named.withColumn("document", document).join(broadcast_if_small(staged(repeated, "repeated-lines")), "document", "left")
+    clean = F.col("repeated").isNull()
+    kept = F.array_join(F.filter(F.split(text, "\n", -1), lambda line, k: ~F.array_contains("repeated", k)), "\n")
+    return found.withColumn(names["text"], F.when(clean, text).otherwise(kept)).select(
+        *[F.col(new).alias(c) for c, new in names.items() if c != "n_removed"], F.when(clean, 0).otherwise(F.size("repeated")).alias("n_removed"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -80,7 +80,9 @@ def hashed_slots(values: DataFrame, bits: int) -> np.ndarray:
     Its size does not grow with the data; the fuller it is, the more other hashes fall on a set place.
     """
     slot = F.pmod(F.col(values.columns[0]), F.lit(bits)) + 1
-    parts = values.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    places = values.select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("place"))
+    # Places are smaller to shuffle than every task's own, mostly empty bitmaps.
+    parts = places.repartition("part").groupBy("part").agg(F.bitmap_construct_agg("place").alias("bits"))
     bitmap = np.zeros((-(-bits // SPARK_BITMAP), SPARK_BITMAP // 8), np.uint8)
     for row in parts.toLocalIterator():
         bitmap[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
@@ -93,6 +95,31 @@ def on_slots(bitmap: np.ndarray, values: np.ndarray, bits: int) -> np.ndarray:
     return (bitmap[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
+def slot_filter(values: DataFrame, bits: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A test, for use in tasks, of which hashes fall on a set place of ``hashed_slots``.
+
+    The bitmap travels compressed, so one that is mostly empty takes little disk and network.
+    """
+    packed = pa.compress(hashed_slots(values, bits), "zstd", asbytes=True)
+    shared, opened = values.sparkSession.sparkContext.broadcast(packed), []
+
+    def holds(found: np.ndarray) -> np.ndarray:
+        if not opened:
+            opened.append(np.frombuffer(pa.decompress(shared.value, bits // 8, "zstd"), np.uint8))
+        return on_slots(opened[0], found, bits)
+
+    return holds
+
+
+def numbered(df: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, str]]:
+    """``df`` with columns renamed by number, so that none clashes with those an operator adds, and each one's new name.
+
+    Columns in ``keep`` keep their names.
+    """
+    names = {c: c if c in keep else f"column_{k}" for k, c in enumerate(df.columns)}
+    return df.toDF(*names.values()), names
+
+
 def summed(df: DataFrame, count: Callable[[pa.RecordBatch, np.ndarray], None], length: int, chunks: int = 64) -> np.ndarray:
     """The sum over all tasks of a count array of fixed ``length``, which ``count`` updates batch by batch.
 

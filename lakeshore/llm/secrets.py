@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.executors import ship_by_value
-from lakeshore.llm.tables import arrow_schema, corpus, slices, staged
+from lakeshore.llm.tables import arrow_schema, corpus, numbered, slices, staged
 
 # Kinds reported wherever they occur: pattern, group that holds the value, its least length.
 ALWAYS = {
@@ -32,7 +32,7 @@ IF_LIVE = {
     "service": (r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|[sr]k_live_[A-Za-z0-9]{20,}|AIza[A-Za-z0-9_-]{35})", 0, 20),
     "jwt": (r"\beyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}", 0, 30),
     "key": (r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]{40,}-----END", 0, 40),
-    "url": (r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,64}:([^\s/:@]{6,64})@", 1, 6),
+    "url": (r"\b[a-z][a-z0-9+.-]{1,20}://[^\s/:@]++:([^\s/:@]{6,}+)@", 1, 6),
 }
 KINDS = [*ALWAYS, *IF_LIVE]
 # Characters without which a kind cannot occur: most texts skip most patterns.
@@ -67,9 +67,10 @@ def judged_candidates(docs: DataFrame, owner_col: str = "source", repository_col
     Null texts have none; null owners or repositories are not counted, so a
     value that only they hold looks live.  Only rows with candidates are
     shuffled, and each value's holders are made distinct before they are counted.
+    A column ``candidates`` of ``docs`` is replaced.
     """
-    fields = [f for f in docs.schema.fields if f.name not in ("candidates", "candidate_row")]
-
+    docs, names = numbered(docs)
+    fields, text_col = docs.schema.fields, names[text_col]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
     schema += f", candidate_row long, candidates array<{CANDIDATE}>"
     types = arrow_schema(schema)
@@ -83,9 +84,9 @@ def judged_candidates(docs: DataFrame, owner_col: str = "source", repository_col
                 columns["candidates"] = [candidates(text.as_py() or "") for text in piece.column(text_col)]
                 yield pa.RecordBatch.from_pydict(columns, schema=types)
 
-    found = staged(docs.select(*[F.col(f"`{f.name}`") for f in fields]).mapInArrow(find, schema), "secrets")
+    found = staged(docs.mapInArrow(find, schema), "secrets")
     each = found.where(F.size("candidates") > 0).select(
-        "candidate_row", F.col(f"`{owner_col}`").alias("owner"), F.col(f"`{repository_col}`").alias("repository"),
+        "candidate_row", F.col(names[owner_col]).alias("owner"), F.col(names[repository_col]).alias("repository"),
         F.inline("candidates"))
     owners = each.select("value", "owner").distinct().groupBy("value").agg(F.count("owner").alias("owners"))
     repositories = each.select("value", "repository").distinct().groupBy("value").agg(F.count("repository").alias("repositories"))
@@ -93,7 +94,7 @@ def judged_candidates(docs: DataFrame, owner_col: str = "source", repository_col
               .agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "owners", "repositories"))).alias("judged")))
     clean = found.where(F.size("candidates") == 0).withColumn("judged", F.array().cast(f"array<{JUDGED}>"))
     return (found.where(F.size("candidates") > 0).join(judged, "candidate_row").unionByName(clean)
-            .drop("candidates", "candidate_row").withColumnRenamed("judged", "candidates"))
+            .select(*[F.col(new).alias(c) for c, new in names.items() if c != "candidates"], F.col("judged").alias("candidates")))
 
 
 def has_rank(rank: int) -> Callable[[Column], Column]:
@@ -104,9 +105,11 @@ def is_live(candidate: Column) -> Column:
     return (candidate["owners"] < EXAMPLE_OWNERS) & (candidate["repositories"] < EXAMPLE_REPOSITORIES)
 
 
-def redact(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame:
+def redact(docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id") -> DataFrame:
     """``docs`` with every live-looking credential in ``text_col`` replaced by ``[kind]``; examples stay."""
-    judged = judged_candidates(docs, text_col=text_col, **columns)
+    docs, names = numbered(docs)
+    text_col = names[text_col]
+    judged = judged_candidates(docs, names[owner_col], names[repository_col], text_col)
     live = F.filter("candidates", is_live)
     # Where spans overlap, only what follows the longest reach so far is replaced again.
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
@@ -120,7 +123,7 @@ def redact(docs: DataFrame, text_col: str = "text", **columns: str) -> DataFrame
     whole = F.aggregate(live, start, step, lambda done: F.concat(
         done["text"], F.substring(F.col(f"`{text_col}`"), done["at"] + 1, F.length(F.col(f"`{text_col}`")))))
     return judged.withColumn(text_col, F.when(F.size(live) > 0, whole).otherwise(F.col(f"`{text_col}`"))).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+        *[F.col(new).alias(c) for c, new in names.items()])
 
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:

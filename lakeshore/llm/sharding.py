@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.tables import corpus, staged
+from lakeshore.llm.tables import corpus, numbered, staged
 from lakeshore.operators.joins import broadcast_if_small
 
 # Bits of the directory: those of the key's hash, then bits that part rows with equal keys.
@@ -31,12 +31,12 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES
     to itself.  Rows with one key stay together as long as they fit; a null key is
     a key like any other.
     """
-    names = [c for c in rows.columns if c not in ("shard", "shard_bytes")]
+    rows, names = numbered(rows)
     spread = F.shiftrightunsigned(F.xxhash64(F.monotonically_increasing_id()), 64 - (BITS - KEY_BITS))
-    bits = F.shiftleft(F.shiftrightunsigned(F.xxhash64(F.col(f"`{key}`")), 64 - KEY_BITS), BITS - KEY_BITS).bitwiseOR(spread)
+    bits = F.shiftleft(F.shiftrightunsigned(F.xxhash64(names[key]), 64 - KEY_BITS), BITS - KEY_BITS).bitwiseOR(spread)
     # Staged so that the bits that part equal keys are drawn once.
-    keyed = staged(rows.select(*[F.col(f"`{c}`") for c in names], bits.alias("_bits"),
-                               F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long").alias("_bytes")), "shard-keys")
+    keyed = staged(rows.select("*", bits.alias("_bits"),
+                               F.coalesce(names[size], F.lit(0)).cast("long").alias("_bytes")), "shard-keys")
     placed = [keyed.where(F.col("_bytes") > limit).withColumn("_depth", F.lit(BITS)).withColumn("shard_bytes", F.col("_bytes"))]
     open_rows = keyed.where(F.col("_bytes") <= limit)
     for depth in range(0, BITS, STEP):
@@ -49,7 +49,8 @@ def assign_shards(rows: DataFrame, key: str, size: str, limit: int = SHARD_BYTES
             break
         open_rows = found.where("_depth is null").drop("_fine", "_depth", "shard_bytes")
     prefix = F.substring(F.lpad(F.bin("_bits"), BITS, "0"), F.lit(1), F.col("_depth"))
-    return reduce(DataFrame.unionByName, placed).select(*[F.col(f"`{c}`") for c in names], prefix.alias("shard"), "shard_bytes")
+    return reduce(DataFrame.unionByName, placed).select(
+        *[F.col(new).alias(c) for c, new in names.items() if c not in ("shard", "shard_bytes")], prefix.alias("shard"), "shard_bytes")
 
 
 def _directory(rows: DataFrame, depth: int, width: int, limit: int) -> DataFrame:

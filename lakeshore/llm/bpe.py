@@ -27,8 +27,6 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 NEVER = np.iinfo(np.int64).max
 # Pieces whose ids are remembered in a task; beyond it the memory starts afresh.
 REMEMBERED = 400_000
-# Up to this many leaves, renewing whole tree levels of all rows is cheaper than following single nodes.
-NARROW = 32
 # Array cells merged at once, few enough for the processor's cache.
 CELLS = 1 << 17
 
@@ -118,6 +116,7 @@ class Bpe:
         row, place = np.nonzero(inside[:, 1:])
         tree[row, width + place] = self._rank(ids[row, place], ids[row, place + 1], place, width)
         renew(tree)
+        flat = tree.ravel()
         alive = inside.copy()
         rows = np.flatnonzero(tree[:, 1] != NEVER)
         while len(rows):
@@ -134,14 +133,13 @@ class Bpe:
             some = np.flatnonzero(previous >= 0)
             place = previous[some]
             tree[rows[some], width + place] = self._rank(ids[rows[some], place], merged[some], place, width)
-            if width <= NARROW:
-                renew(tree)
-            else:
-                nodes = [right + width, left + width, np.maximum(previous, 0) + width]
-                while nodes[0][0] > 1:
-                    nodes = [node >> 1 for node in nodes]
-                    for node in nodes:
-                        tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
+            # The three changed leaves are renewed up to the root, level by level; all trees lie in one flat array.
+            nodes = np.stack((right, left, np.maximum(previous, 0))) + width
+            base = rows * (2 * width)
+            for _ in range(width.bit_length() - 1):
+                nodes >>= 1
+                child = base + 2 * nodes
+                flat[base + nodes] = np.minimum(flat[child], flat[child + 1])
             rows = rows[tree[rows, 1] != NEVER]
         return ids[:, :width][alive], alive.sum(1)
 

@@ -18,6 +18,7 @@ from lakeshore.functions import times
 from lakeshore.plans import issues, prices
 from lakeshore.plans.files import pending_files
 from lakeshore.session import fresh_dir
+from lakeshore.sinks.versions import is_folder
 from lakeshore.sources.tables import table_path
 from lakeshore.streaming.landed import accumulated_listing, ingest_landed, ingested_files
 from lakeshore.streaming.latest import (newest_first, parquet_stream, rank_struct, read_latest, smallest_first,
@@ -28,7 +29,11 @@ LANDED_LIMIT = 1_000
 
 
 def _stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None) -> DataFrame:
-    schema = spark.read.parquet(table_path(root, name)).schema
+    path = table_path(root, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return parquet_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    # Spark streams folders only, so a table that is one file is picked out of the folder around it.
     return parquet_stream(spark, root, schema, glob=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 

@@ -70,6 +70,12 @@ def test_outage_stream_keeps_latest_record(spark, sf001, scratch):
     assert joined.where(F.col("sys_updated_on") != F.col("m")).count() == 0
 
 
+def test_issue_stream_reads_a_table_of_many_files(spark, sf001, scratch):
+    read_table(spark, sf001, "issues").repartition(3).write.parquet(f"{scratch}/issues.parquet")
+    got = streams.issue_document_stream_upsert(spark, scratch, max_files_per_trigger=2)
+    assert rows(got, got.columns) == rows(issues.issue_latest_documents(spark, sf001), got.columns)
+
+
 def test_landed_stream_ingests_each_pending_file_once(spark, sf001, scratch):
     listing = read_table(spark, sf001, "landed_files")
     got = run_in_two_goes(spark, listing, scratch, 6, streams.ingest_landed_stream)

@@ -76,6 +76,14 @@ def test_issue_stream_reads_a_table_of_many_files(spark, sf001, scratch):
     assert rows(got, got.columns) == rows(issues.issue_latest_documents(spark, sf001), got.columns)
 
 
+def test_offer_stream_reads_a_table_in_day_folders(spark, sf001, scratch):
+    offers = read_table(spark, sf001, "offers")
+    offers.repartition("day").write.partitionBy("year", "month", "day").parquet(f"{scratch}/offers.parquet")
+    got = streams.offer_stream_latest(spark, scratch)
+    want = prices.latest_offers(offers)
+    assert rows(got, got.columns) == rows(want, got.columns)
+
+
 def test_landed_stream_ingests_each_pending_file_once(spark, sf001, scratch):
     listing = read_table(spark, sf001, "landed_files")
     got = run_in_two_goes(spark, listing, scratch, 6, streams.ingest_landed_stream)

@@ -84,6 +84,16 @@ def test_offer_stream_reads_a_table_in_day_folders(spark, sf001, scratch):
     assert rows(got, got.columns) == rows(want, got.columns)
 
 
+def test_outage_and_landed_file_streams_read_tables_of_many_files(spark, sf001, scratch):
+    outages, listing = read_table(spark, sf001, "outages"), read_table(spark, sf001, "landed_files")
+    outages.repartition(3).write.parquet(f"{scratch}/outages.parquet")
+    listing.repartition(3).write.parquet(f"{scratch}/landed_files.parquet")
+    newest = outages.groupBy("number").agg(F.max("sys_updated_on").alias("sys_updated_on"))
+    assert rows(streams.outage_stream_latest(spark, scratch), newest.columns) == rows(newest, newest.columns)
+    got = streams.landed_file_stream_ingest(spark, scratch)
+    assert rows(got, ["key"]) == rows(files.pending_files(listing), ["key"]) and got.count()
+
+
 def test_landed_stream_ingests_each_pending_file_once(spark, sf001, scratch):
     listing = read_table(spark, sf001, "landed_files")
     got = run_in_two_goes(spark, listing, scratch, 6, streams.ingest_landed_stream)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions import offers as rules
@@ -333,19 +333,29 @@ def booking_curve(offers: DataFrame, branches: DataFrame, groups: DataFrame, as_
     """Mean daily prices by country, vehicle code and days until pickup, over the price table of every past day.
 
     The table of a day holds the latest offer of the last WINDOW_DAYS day folders for each search.  Instead of building
-    it again for every day, each search keeps its best offer per folder, which then stands for the days whose window has that
-    folder.  Prices are added up before the dimensions are joined.
+    it again for every day, each search keeps its best offer per folder, which then stands for an unbroken run of days: no
+    better offer is in their window.  Only these days are listed.  Prices are added up before the dimensions are joined.
     """
     price = rules.effective_price_value()
     # The greatest is the offer that the price table keeps: see search_order.
     rank = F.struct("created_at", "shop_date_time", price.isNull().alias("unpriced"), (-price).alias("cheapest"), rules.final_price().alias("final_price"))
     search = ["_search", "competitor", "mapped_crs", "pickup_station", "length_of_rent", "pickup_date"]
-    landed = with_channel(offers).select(search_fingerprint().alias("_search"), *search[1:-1], F.to_date("pickup_date_time").alias("pickup_date"),
-                                         folder_date().alias("_folder"), rank.alias("_offer")).where(F.col("_folder") <= F.lit(as_of))
-    days = landed.select(F.col("_folder").alias("_day")).distinct()
-    best = landed.groupBy(*search, "_folder").agg(F.max("_offer").alias("_offer"))
-    shown = best.withColumn("_day", F.explode(F.sequence("_folder", F.date_add("_folder", WINDOW_DAYS - 1)))).where(F.datediff("pickup_date", "_day") >= -1)
-    kept = shown.join(broadcast_if_small(days), "_day", "left_semi").groupBy(*search, "_day").agg(F.max("_offer").alias("_offer"))
+    landed = with_channel(offers).where(folder_date() <= F.lit(as_of)).select(
+        search_fingerprint().alias("_search"), *search[1:-1], F.to_date("pickup_date_time").alias("pickup_date"),
+        F.unix_date(folder_date()).cast("bigint").alias("_folder"), rank.alias("_offer"))
+    days = landed.select(F.col("_folder").alias("_at")).distinct()
+    # One shuffle and one sort by search serve both steps.  Combining before the shuffle would sort each task's whole input.
+    best = landed.repartition(*search).groupBy(*search, "_folder").agg(F.max("_offer").alias("_offer"))
+    around = Window.partitionBy(*search).orderBy("_folder").rangeBetween(1 - WINDOW_DAYS, WINDOW_DAYS - 1)
+    folder, offer = F.col("_folder"), F.col("_offer")
+    rivals = best.withColumn("_rivals", F.collect_list(F.struct("_folder", "_offer")).over(around))
+    before = F.filter("_rivals", lambda r: (r["_folder"] < folder) & (r["_offer"] > offer))
+    after = F.filter("_rivals", lambda r: (r["_folder"] > folder) & (r["_offer"] >= offer))
+    # The last better offer before it must have left the window; missing bounds are passed over.
+    shown = rivals.select(*search, "_offer", F.greatest(folder, F.array_max(before)["_folder"] + WINDOW_DAYS).alias("_from"),
+                          F.least(folder + WINDOW_DAYS - 1, F.array_min(after)["_folder"] - 1).alias("_to")).where("_from <= _to")
+    shown = shown.withColumn("_at", F.explode(F.sequence("_from", "_to"))).withColumn("_day", F.date_from_unix_date(F.col("_at").cast("int")))
+    kept = shown.where(F.datediff("pickup_date", "_day") >= -1).join(broadcast_if_small(days), "_at", "left_semi")
 
     rental_days = int_or_null("length_of_rent")
     daily = F.when(rental_days >= 1, F.col("_offer.final_price").cast("double") / rental_days)

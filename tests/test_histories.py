@@ -72,3 +72,16 @@ def test_booking_curve_matches_the_table_of_every_day(spark, data_dir):
     assert got.keys() == want.keys() and len(days) > 5
     for key, (own, other) in want.items():
         assert got[key] == (pytest.approx(mean(own), abs=2e-6), pytest.approx(mean(other), abs=2e-6), len(own) + len(other))
+
+
+def test_booking_curve_sorts_offers_once_and_lists_only_the_days_they_stand(spark):
+    # Made-up offers of one search, seen in every folder of ten days: each stands for one day, the last for all that have a folder.
+    pickup = dt.datetime(2026, 12, 24)
+    rows = [offer(1440 * k, 10.0 + k, pickup_date_time=pickup, length_of_rent="1", year=2026, month=11, day=1 + k) for k in range(10)]
+    dimensions = [read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), name) for name in ("branches", "vehicle_groups")]
+    curve = prices.booking_curve(spark.createDataFrame(rows, prices.OFFER_SCHEMA), *dimensions)
+    assert sorted((r.lead_days, r.competitor_price, r.offers) for r in curve.collect()) == [(53 - k, 10.0 + k, 1) for k in reversed(range(10))]
+    plan = curve._jdf.queryExecution().executedPlan().toString().split("AdaptiveSparkPlan isFinalPlan=false")[-1]
+    above = plan[:plan.index("Window [collect_list")]
+    below = plan[plan.index("Window [collect_list"):plan.index("REPARTITION_BY_COL")]
+    assert "max(_offer" not in above and below.count("Sort [") == 1

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.executors import ship_by_value
-from lakeshore.llm.linking import classes, shared_keys
+from lakeshore.llm.linking import COUNTS, FEW_BYTES, classes, shared_keys
 from lakeshore.llm.repeated_passages import ranges
 from lakeshore.llm.tables import corpus, map_batches, numbered, slot_filter, staged
 from lakeshore.llm.words import BASE, code_points, line_spans, mix, powers, span_hashes
@@ -273,18 +273,27 @@ def repeated_keys(docs: DataFrame, firsts: Filter, edits: int, min_chars: int, p
     return map_batches(texts, choose, "key long, item long, n int, upto int")
 
 
+def character_counts(lines: Lines) -> np.ndarray:
+    """How many characters of each line fall in each of a few classes, up to 255, packed into one number."""
+    lengths = lines.ends - lines.starts
+    kinds = lines.points[ranges(lines.starts, lengths)] % COUNTS
+    found = np.bincount(np.repeat(np.arange(len(lengths)) * COUNTS, lengths) + kinds, minlength=COUNTS * len(lengths))
+    return np.minimum(found, 255).astype(np.uint8).view("<i8")
+
+
 def line_texts(docs: DataFrame, wanted: Filter, min_chars: int) -> DataFrame:
-    """Columns item and line of the lines in the filter ``wanted``."""
+    """Columns item, line and mark (see ``character_counts``) of the lines in the filter ``wanted``."""
 
     def choose(batch: pa.RecordBatch) -> dict:
-        items, found = [], []
+        items, found, marks = [], [], []
         for lines in lines_on(batch, wanted, min_chars):
             items.append(lines.hashes())
+            marks.append(character_counts(lines))
             found += [lines.points[start:end].tobytes().decode("utf-32-le", "surrogatepass")
                       for start, end in zip(lines.starts, lines.ends, strict=True)]
-        return {"item": np.concatenate(items), "line": found}
+        return {"item": np.concatenate(items), "line": found, "mark": np.concatenate(marks)}
 
-    return map_batches(docs.select("document", "text"), choose, "item long, line string").dropDuplicates(["item"])
+    return map_batches(docs.select("document", "text"), choose, "item long, line string, mark long").dropDuplicates(["item"])
 
 
 def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -> DataFrame:
@@ -315,10 +324,16 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -
         return {"x": batch.column("x"), "y": batch.column("y"), "similar": similar}
 
     def verify(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("x", "a"), "x").join(texts.toDF("y", "b"), "y")
+        pairs = staged(pairs, "line-pairs")
+        items = staged(pairs.select(F.explode(F.array("x", "y")).alias("item")).distinct(), "line-items")
+        some = staged(texts.select("item", "line").join(broadcast_if_small(items, FEW_BYTES), "item", "left_semi"), "compared-lines")
+        both = pairs.join(some.toDF("x", "a"), "x").join(some.toDF("y", "b"), "y")
         return map_batches(both, compare, "x long, y long, similar boolean").where("similar").select("x", "y")
 
-    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= allowed_edits(F.least(n, m), edits, per_edit))
+    def allowed(n: Column, m: Column) -> Column:
+        return allowed_edits(F.least(n, m), edits, per_edit)
+
+    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= allowed(n, m), texts.select("item", "mark"), allowed)
     grouped = lines.join(groups, F.col("item") == F.col("node"), "left").select(
         F.coalesce("component", "item").alias("group"), "doc_id", "document", "number")
     kept = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("number").alias("times")).where("times > 1")

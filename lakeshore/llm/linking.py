@@ -9,6 +9,27 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.components import components
 from lakeshore.llm.tables import staged
+from lakeshore.operators.joins import broadcast_if_small
+
+# A mark packs this many counts into one number, a byte each.  Counts end at 255, which never adds to a difference.
+COUNTS = 8
+# Few rows are sent to the tasks, so that the large side of their join is not shuffled.
+FEW_BYTES = 8 * 1024 * 1024
+
+
+def counts(mark: Column) -> list[Column]:
+    return [F.shiftright(mark, 8 * k).bitwiseAND(F.lit(255)) for k in range(COUNTS)]
+
+
+def differ_by(low: list[Column], high: list[Column], other_low: list[Column], other_high: list[Column]) -> Column:
+    """The least number of edits between two things whose counts lie within these bounds.
+
+    An edit adds one to a count at most, and takes one from a count at most.
+    """
+    def excess(lows: list[Column], highs: list[Column]) -> Column:
+        return sum((F.greatest(a - b, F.lit(0)) for a, b in zip(lows, highs, strict=True)), F.lit(0))
+
+    return F.greatest(excess(low, other_high), excess(other_low, high))
 
 
 def shared_keys(postings: DataFrame) -> DataFrame:
@@ -22,13 +43,15 @@ def shared_keys(postings: DataFrame) -> DataFrame:
     return staged(postings.join(ends, "key").where("upto >= least and n <= most").drop("least", "most").distinct(), "shared-keys")
 
 
-def classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame],
-            fits: Callable[[Column, Column], Column]) -> DataFrame:
+def classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame], fits: Callable[[Column, Column], Column],
+            marks: DataFrame | None = None, edits: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """Columns (node, component): items joined by links, each under the smallest item it reaches.
 
     ``postings`` comes from ``shared_keys``; any two similar items share a
     key that allows both sizes.  ``fits`` says whether two sizes can belong to
     similar items, and ``verify`` keeps the similar ones of distinct pairs (x, y).
+    Where many different items share a key, ``marks`` (item, mark) keep most of their pairs from being
+    formed: similar items differ by at most ``edits`` of their sizes, which must not fall as sizes grow.
 
     Each item is first compared with the two ends of its keys, which connects
     most copies of one thing.  Keys whose items are still in several groups get
@@ -36,18 +59,26 @@ def classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame],
     all pairs that share a key and lie in different groups are compared, so no
     missing link can join two groups.
     """
-    sizes = staged(postings.select("item", "n").distinct(), "sizes")
+    sizes = postings.select("item", "n").distinct()
+    sizes = staged(sizes.withColumn("mark", F.lit(0).cast("long")) if marks is None else sizes.join(marks, "item"), "sizes")
+
+    def likely(n: Column, mark: Column, m: Column, other: Column) -> Column:
+        if edits is None:
+            return fits(n, m)
+        return fits(n, m) & (differ_by(counts(mark), counts(mark), counts(other), counts(other)) <= edits(n, m))
+
     keyed = postings
     links, compared, before = None, None, None
     while True:
         heads = _distinct(keyed.select("item", F.explode(F.array("low", "high")).alias("other")))
-        heads = heads.join(sizes.toDF("x", "n"), "x").join(sizes.toDF("y", "m"), "y").where(fits(F.col("n"), F.col("m"))).select("x", "y")
+        heads = heads.join(sizes.toDF("x", "n", "mark"), "x").join(sizes.toDF("y", "m", "other"), "y").where(
+            likely(F.col("n"), F.col("mark"), F.col("m"), F.col("other"))).select("x", "y")
         heads = staged(heads if compared is None else heads.join(compared, ["x", "y"], "left_anti"), "heads")
         found = staged(verify(heads), "links")
         links = found if links is None else links.unionByName(found)
         compared = heads if compared is None else compared.unionByName(heads)
         groups = components(links.toDF("a", "b")).withColumnRenamed("node", "item")
-        known = staged(sizes.join(groups, "item", "left").select("item", "n", F.coalesce("component", "item").alias("group")), "groups")
+        known = staged(sizes.join(groups, "item", "left").select("item", "n", "mark", F.coalesce("component", "item").alias("group")), "groups")
         keyed = keyed.select("key", "item", "upto").join(known, "item")
         # The next representatives: those of the smallest and greatest group, and any of its items.
         drawn = F.struct(F.xxhash64("group", F.lit(str(before))), F.xxhash64("item", F.lit(str(before))), "item")
@@ -59,16 +90,22 @@ def classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame],
             break
         before = after
 
-    parts = keyed.groupBy("key", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("upto").alias("upto"))
+    # Groups of one key are put together by the shuffle that their join needs.
+    bounds = [] if edits is None else [f(c).alias(f"{name}_{k}") for name, f in (("least", F.min), ("most", F.max)) for k, c in enumerate(counts(F.col("mark")))]
+    parts = keyed.repartition("key").groupBy("key", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.max("upto").alias("upto"), *bounds)
     a, b = parts.alias("a"), parts.alias("b")
     near = fits(F.col("a.high"), F.col("b.low")) | fits(F.col("b.high"), F.col("a.low")) | (
         (F.col("a.low") <= F.col("b.high")) & (F.col("b.low") <= F.col("a.high")))
-    reached = (F.col("a.low") <= F.col("b.upto")) & (F.col("b.low") <= F.col("a.upto"))
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & near & reached).select(
-        F.col("a.key").alias("key"), F.col("a.group").alias("group"), F.col("b.group").alias("to"))
-    others = keyed.select("key", F.col("group").alias("to"), F.col("item").alias("other"), F.col("n").alias("m"), F.col("upto").alias("other_upto"))
-    across = pairs.join(keyed, ["key", "group"]).join(others, ["key", "to"]).where(
-        fits(F.col("n"), F.col("m")) & (F.col("m") <= F.col("upto")) & (F.col("n") <= F.col("other_upto")))
+    near &= (F.col("a.low") <= F.col("b.upto")) & (F.col("b.low") <= F.col("a.upto"))
+    if edits is not None:
+        sides = [[F.col(f"{side}.{name}_{k}") for k in range(COUNTS)] for side in "ab" for name in ("least", "most")]
+        near &= differ_by(*sides) <= edits(F.col("a.high"), F.col("b.high"))
+    pairs = staged(a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.group") < F.col("b.group")) & near).select(
+        F.col("a.key").alias("key"), F.col("a.group").alias("group"), F.col("b.group").alias("to")), "group-pairs")
+    others = keyed.select("key", F.col("group").alias("to"), F.col("item").alias("other"), F.col("n").alias("m"), F.col("upto").alias("other_upto"),
+                          F.col("mark").alias("other_mark"))
+    across = broadcast_if_small(pairs, FEW_BYTES).join(keyed, ["key", "group"]).join(others, ["key", "to"]).where(
+        likely(F.col("n"), F.col("mark"), F.col("m"), F.col("other_mark")) & (F.col("m") <= F.col("upto")) & (F.col("n") <= F.col("other_upto")))
     missed = _distinct(across).join(compared, ["x", "y"], "left_anti")
     return components(links.unionByName(verify(missed)).toDF("a", "b"))
 

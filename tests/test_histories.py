@@ -78,7 +78,8 @@ def test_booking_curve_sorts_offers_once_and_lists_only_the_days_they_stand(spar
     # Made-up offers of one search, seen in every folder of ten days: each stands for one day, the last for all that have a folder.
     pickup = dt.datetime(2026, 12, 24)
     rows = [offer(1440 * k, 10.0 + k, pickup_date_time=pickup, length_of_rent="1", year=2026, month=11, day=1 + k) for k in range(10)]
-    dimensions = [read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), name) for name in ("branches", "vehicle_groups")]
+    branches = ["brnc_code int", *[f"brnc_{c} string" for c in ("name", "country_code_iso", "region_code", "region", "pool_code", "pool_name")], "sys_deleted_flg int"]
+    dimensions = [spark.createDataFrame([], kinds) for kinds in (", ".join(branches), "vhgr_crs string, vhgr_type_code string, sys_deleted_flg int")]
     curve = prices.booking_curve(spark.createDataFrame(rows, prices.OFFER_SCHEMA), *dimensions)
     assert sorted((r.lead_days, r.competitor_price, r.offers) for r in curve.collect()) == [(53 - k, 10.0 + k, 1) for k in reversed(range(10))]
     plan = curve._jdf.queryExecution().executedPlan().toString().split("AdaptiveSparkPlan isFinalPlan=false")[-1]

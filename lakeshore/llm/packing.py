@@ -10,10 +10,10 @@ corpus, is then applied to all pieces in parallel.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,23 +26,37 @@ SEQUENCE = 2048
 SEPARATOR = 0
 # Words whose ids are remembered in a task; beyond it the memory starts afresh.
 REMEMBERED = 600_000
+# Words that are tokenized in one text, and the character that ends each of them there.
+WORDS_AT_ONCE = 10_000
+WORD_END = "\0"
 
 
 class WordTokenizer:
-    """A tokenizer that drops white space and upper case, called once for each distinct word.
+    """A byte-level tokenizer that drops white space and upper case, given each distinct word once.
 
-    Its ids of a text are those of the blank-separated words in turn.  Letters
-    and plain punctuation after them are also independent, which leaves fewer
-    distinct strings to tokenize.
+    Its ids of a text are those of the blank-separated words in turn.  New words
+    are tokenized many at a time, with a character between them whose only id
+    tells where each one ends.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.ending = regex.compile(r"(\p{L}+)([.,;:!?|]+)")
+        [self.end] = self._ids(WORD_END).tolist()
         self.words: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(found.ids, "<u4")
+
+    def _word_ids(self, words: list[str]) -> Iterator[bytes]:
+        ids, start = self._ids("".join(f"{word} {WORD_END} " for word in words)), 0
+        data = ids.tobytes()
+        for end in (4 * np.flatnonzero(ids == self.end)).tolist():
+            yield data[start:end]
+            start = end + 4
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         # Lowering bytes touches A-Z only; texts that may name a special token stay as they are.
@@ -50,13 +64,14 @@ class WordTokenizer:
         cut = [text.replace("\n", " ").split(" ") for text in plain]
         if len(self.words) > REMEMBERED:
             self.words = {}
-        # Lower-casing turns the dotted capital I into two characters, whose ids depend on what follows.
-        new = {word: match.groups() if "\u0130" not in word and (match := self.ending.fullmatch(word)) else (word,)
-               for word in set().union(*cut).difference(self.words)}
-        parts = list(set().union(*new.values()).difference(self.words))
-        encoded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-        self.words.update(zip(parts, [np.array(e.ids, "<u4").tobytes() for e in encoded], strict=True))
-        self.words.update({word: b"".join(map(self.words.__getitem__, pair)) for word, pair in new.items()})
+        new = set().union(*cut).difference(self.words)
+        # Words that hold the separating character themselves are tokenized alone.
+        alone = {word for word in new if WORD_END in word}
+        self.words.update((word, self._ids(word).tobytes()) for word in alone)
+        together = list(new - alone)
+        for k in range(0, len(together), WORDS_AT_ONCE):
+            some = together[k:k + WORDS_AT_ONCE]
+            self.words.update(zip(some, self._word_ids(some), strict=True))
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from tokenizers import Tokenizer
 
 from lakeshore.executors import ship_by_value
 from lakeshore.llm.bpe import read_definition
-from lakeshore.llm.tables import corpus, map_batches, staged
+from lakeshore.llm.tables import corpus, map_batches, slices, staged
 
 SEQUENCE = 2048
 SEPARATOR = 0
@@ -29,6 +30,8 @@ REMEMBERED = 600_000
 # Words that are tokenized in one text, and the character that ends each of them there.
 WORDS_AT_ONCE = 10_000
 WORD_END = "\0"
+# Texts are cut into words in groups of about this many bytes, because the words take many times as much memory.
+GROUP_BYTES = 1 << 19
 
 
 class WordTokenizer:
@@ -87,7 +90,8 @@ def token_pieces(docs: DataFrame, definition: str, with_ids: bool = False) -> Da
         if not held:
             held.append(WordTokenizer(shared.value))
         rows, source = [], []
-        for k, ids in enumerate(held[0].encode([text or "" for text in batch.column("text").to_pylist()])):
+        groups = (held[0].encode([text or "" for text in group.column("text").to_pylist()]) for group in slices(batch, GROUP_BYTES))
+        for k, ids in enumerate(chain.from_iterable(groups)):
             ids += SEPARATOR.to_bytes(4, "little")
             for piece, start in enumerate(range(0, len(ids), 4 * SEQUENCE)):
                 own = ids[start:start + 4 * SEQUENCE]

@@ -9,6 +9,7 @@ corpus, is then applied to all pieces in parallel.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -20,16 +21,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lakeshore.executors import ship_by_value
-from lakeshore.llm.bpe import read_definition
+from lakeshore.llm.bpe import byte_letters, read_definition
 from lakeshore.llm.tables import corpus, map_batches, slices, staged
 
 SEQUENCE = 2048
 SEPARATOR = 0
 # Words whose ids are remembered in a task; beyond it the memory starts afresh.
 REMEMBERED = 600_000
-# Words that are tokenized in one text, and the character that ends each of them there.
-WORDS_AT_ONCE = 10_000
+# Words that are tokenized in one text, and the character that ends each of them there.  Longer texts cost more for a word.
+WORDS_AT_ONCE = 1_000
 WORD_END = "\0"
+# Plain letters and the marks after them are tokenized apart, so a word is the same one before a comma and a full stop.
+MARKED = re.compile(r"([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-/:-@\[-`{-~]*)")
+# Such letters need no normalizing and no cutting, which take longer than merging.
+PLAIN = re.compile(r"(?:[a-z\u00df-\u00f6\u00f8-\u00ff]+ |\0 )+")
 # Texts are cut into words in groups of about this many bytes, because the words take many times as much memory.
 GROUP_BYTES = 1 << 19
 
@@ -46,10 +51,15 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = {value: letter for letter, value in byte_letters().items() if value != ord(" ")}
         [self.end] = self._ids(WORD_END).tolist()
-        self.words: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {"": b""}
 
     def _ids(self, text: str) -> np.ndarray:
+        if PLAIN.fullmatch(text):
+            words = text.encode().decode("latin-1").translate(self.letters).split()
+            return np.array([token.id for word in words for token in self.merge(word)], "<u4")
         [found] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
@@ -63,18 +73,22 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         # Lowering bytes touches A-Z only; texts that may name a special token stay as they are.
-        plain = [text if "<|" in text else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for text in texts]
-        cut = [text.replace("\n", " ").split(" ") for text in plain]
+        lowered = [text if "<|" in text else text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass") for text in texts]
+        cut = [text.replace("\n", " ").split(" ") for text in lowered]
         if len(self.words) > REMEMBERED:
-            self.words = {}
+            self.words = {"": b""}
         new = set().union(*cut).difference(self.words)
+        marked = {word: match.groups() for word in new if (match := MARKED.fullmatch(word))}
+        plain = {letters for letters, _ in marked.values()}.difference(self.words)
+        others = new.difference(marked).union({marks for _, marks in marked.values()}).difference(self.words)
         # Words that hold the separating character themselves are tokenized alone.
-        alone = {word for word in new if WORD_END in word}
+        alone = {word for word in others if WORD_END in word}
         self.words.update((word, self._ids(word).tobytes()) for word in alone)
-        together = list(new - alone)
-        for k in range(0, len(together), WORDS_AT_ONCE):
-            some = together[k:k + WORDS_AT_ONCE]
-            self.words.update(zip(some, self._word_ids(some), strict=True))
+        for together in (list(plain), list(others - alone)):
+            for k in range(0, len(together), WORDS_AT_ONCE):
+                some = together[k:k + WORDS_AT_ONCE]
+                self.words.update(zip(some, self._word_ids(some), strict=True))
+        self.words.update((word, self.words[letters] + self.words[marks]) for word, (letters, marks) in marked.items() if marks)
         return [b"".join(map(self.words.__getitem__, words)) for words in cut]
 
 

@@ -235,42 +235,60 @@ def line_filter(lines: DataFrame) -> Filter:
 
 
 def repeated_keys(docs: DataFrame, firsts: Filter, edits: int, min_chars: int, per_edit: int) -> DataFrame:
-    """Rows (key, item, n, upto) of the keys that two different lines have, and of a few others.
+    """Postings (see ``shared_keys``) of the keys that two different lines have, and of a few others.
 
     Only the first of equal lines is looked at.  Most keys belong to one line only.  They are told by a count of the
     keys alone, so their rows are never written.
     """
 
-    def keys_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        found = []
+    def keys_of(batch: pa.RecordBatch) -> Iterator[tuple[Lines, np.ndarray, np.ndarray]]:
         for lines in lines_on(batch, firsts, min_chars):
             lengths = lines.ends - lines.starts
             # The longest lines of few edits have partners up to as many characters longer.
             few = np.flatnonzero(lengths < (edits + 1) * per_edit + edits)
             own, owner = line_keys(lines.points, lines.starts[few], lines.ends[few], edits)
             more, others = run_keys(lines.points, lines.starts, lines.ends, edits, per_edit)
-            owner = np.concatenate((few[owner], others))
-            found.append((np.concatenate((own, more)).view(np.int64), lines.hashes()[owner], lengths[owner]))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+            yield lines, np.concatenate((own, more)).view(np.int64), np.concatenate((few[owner], others))
 
     def count(batch: pa.RecordBatch) -> dict:
-        keys, items, _ = keys_of(batch)
         # The upper bits of the key and the lower ones of the line; two lines of a key are enough.
-        held = np.sort(keys >> MARK_BITS << MARK_BITS | items & ((1 << MARK_BITS) - 1))
+        held = np.sort(np.concatenate([keys >> MARK_BITS << MARK_BITS | lines.hashes()[owner] & ((1 << MARK_BITS) - 1)
+                                       for lines, keys, owner in keys_of(batch)]))
         change = np.diff(held >> MARK_BITS) != 0
-        return {"held": held[np.append(True, change) | np.append(change, True)] if len(held) else held}
-
-    texts = docs.select("document", "text")
-    key = F.shiftright("held", MARK_BITS)
-    held = map_batches(texts, count, "held long").repartition(key).groupBy(key.alias("key")).agg(F.min("held").alias("low"), F.max("held").alias("high"))
-    known = slot_filter(held.where("low != high").select("key"), FILTER_BITS)
+        held = held[np.append(True, change) | np.append(change, True)] if len(held) else held
+        # Keys of one part travel in one row, which takes much less time than a row for each.
+        part = (held >> MARK_BITS) % parts
+        held, sizes = held[np.argsort(part, kind="stable")], np.bincount(part, minlength=parts)
+        some = np.flatnonzero(sizes)
+        return {"part": some, "held": [own.tobytes() for own in np.split(held, np.cumsum(sizes[some])[:-1])] if len(some) else []}
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.frombuffer(own.as_buffer(), np.int64) for batch in batches for own in batch.column("held")]
+        if held:
+            keys = np.unique(np.concatenate(held)) >> MARK_BITS
+            yield pa.RecordBatch.from_pydict({"key": np.unique(keys[1:][keys[1:] == keys[:-1]])})
+
+    texts, parts = docs.select("document", "text"), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = map_batches(texts, count, "part int, held binary").repartition(parts, "part")
+    known = slot_filter(held.mapInArrow(repeated, "key long"), FILTER_BITS)
 
     def choose(batch: pa.RecordBatch) -> dict:
-        keys, items, n = keys_of(batch)
-        some = known(keys >> MARK_BITS)
-        return {"key": keys[some], "item": items[some], "n": n[some], "upto": n[some] + np.maximum(edits, n[some] // per_edit)}
-
-    return map_batches(texts, choose, "key long, item long, n int, upto int")
+        found = []
+        for lines, keys, owner in keys_of(batch):
+            some = known(keys >> MARK_BITS)
+            used, owner = np.unique(owner[some], return_inverse=True)
+            order = np.lexsort((keys[some], owner))
+            lines, keys, owner = lines.keep(used), keys[some][order], owner[order]
+            items, n = lines.hashes()[owner], (lines.ends - lines.starts)[owner]
+            # The keys of a line stand in the order of their numbers, each of them once.
+            begins = np.diff(owner, prepend=-1) != 0
+            new = begins | (np.diff(keys, prepend=0) != 0)
+            earlier = np.where(begins, items, np.roll(keys, 1))
+            columns = keys, items, n, n + np.maximum(edits, n // per_edit), character_counts(lines)[owner], earlier
+            found.append([column[new] for column in columns])
+        return dict(zip(("key", "item", "n", "upto", "mark", "earlier"), map(np.concatenate, zip(*found, strict=True)), strict=True))
+
+    return map_batches(texts, choose, "key long, item long, n int, upto int, mark long, earlier long")
 
 
 def character_counts(lines: Lines) -> np.ndarray:
@@ -282,18 +300,17 @@ def character_counts(lines: Lines) -> np.ndarray:
 
 
 def line_texts(docs: DataFrame, wanted: Filter, min_chars: int) -> DataFrame:
-    """Columns item, line and mark (see ``character_counts``) of the lines in the filter ``wanted``."""
+    """Columns item and line of the lines in the filter ``wanted``."""
 
     def choose(batch: pa.RecordBatch) -> dict:
-        items, found, marks = [], [], []
+        items, found = [], []
         for lines in lines_on(batch, wanted, min_chars):
             items.append(lines.hashes())
-            marks.append(character_counts(lines))
             found += [lines.points[start:end].tobytes().decode("utf-32-le", "surrogatepass")
                       for start, end in zip(lines.starts, lines.ends, strict=True)]
-        return {"item": np.concatenate(items), "line": found, "mark": np.concatenate(marks)}
+        return {"item": np.concatenate(items), "line": found}
 
-    return map_batches(docs.select("document", "text"), choose, "item long, line string, mark long").dropDuplicates(["item"])
+    return map_batches(docs.select("document", "text"), choose, "item long, line string").dropDuplicates(["item"])
 
 
 def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -> DataFrame:
@@ -326,15 +343,15 @@ def repeated_lines(docs: DataFrame, edits: int, min_chars: int, per_edit: int) -
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = staged(pairs, "line-pairs")
         items = staged(pairs.select(F.explode(F.array("x", "y")).alias("item")).distinct(), "line-items")
-        some = staged(texts.select("item", "line").join(broadcast_if_small(items, FEW_BYTES), "item", "left_semi"), "compared-lines")
+        some = staged(texts.join(broadcast_if_small(items, FEW_BYTES), "item", "left_semi"), "compared-lines")
         both = pairs.join(some.toDF("x", "a"), "x").join(some.toDF("y", "b"), "y")
         return map_batches(both, compare, "x long, y long, similar boolean").where("similar").select("x", "y")
 
     def allowed(n: Column, m: Column) -> Column:
         return allowed_edits(F.least(n, m), edits, per_edit)
 
-    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= allowed(n, m), texts.select("item", "mark"), allowed)
-    grouped = lines.join(groups, F.col("item") == F.col("node"), "left").select(
+    groups = classes(postings, verify, lambda n, m: F.abs(n - m) <= allowed(n, m), allowed)
+    grouped = lines.join(broadcast_if_small(staged(groups, "line-groups"), FEW_BYTES), F.col("item") == F.col("node"), "left").select(
         F.coalesce("component", "item").alias("group"), "doc_id", "document", "number")
     kept = grouped.groupBy("group").agg(F.min(place).alias("first"), F.count("number").alias("times")).where("times > 1")
     later = grouped.join(kept, "group").where((F.col("document") != F.col("first.document")) | (F.col("number") != F.col("first.number")))

@@ -136,7 +136,7 @@ def _boundary(sets: DataFrame, percent: int) -> int:
 
 
 def _postings(texts: DataFrame, size: int, percent: int, frequency, boundary: int) -> DataFrame:
-    """Rows (key, item, n, upto): subset keys of small sets, single shingles of sets that can link with a large one.
+    """Postings (see ``shared_keys``): subset keys of small sets, single shingles of sets that can link with a large one.
 
     Where a key holds the first shingles that two sets share, they share no more
     than those and what follows them in either set.  ``upto`` is the greatest
@@ -165,11 +165,14 @@ def _postings(texts: DataFrame, size: int, percent: int, frequency, boundary: in
             ids.append(_set_id(found))
             sizes.append(n)
             times.append(count)
-        n = np.repeat(np.array(sizes, np.int64), np.array(times, np.int64))
-        return {"key": np.concatenate(keys).view(np.int64), "item": np.repeat(np.array(ids, np.int64), np.array(times, np.int64)),
-                "n": n, "upto": np.concatenate(shared) * (100 + percent) // percent - n}
-
-    return map_batches(texts.select("text"), emit, "key long, item long, n int, upto int")
+        times = np.array(times, np.int64)
+        n, items, found = np.repeat(np.array(sizes, np.int64), times), np.repeat(np.array(ids, np.int64), times), np.concatenate(keys).view(np.int64)
+        # Keys were listed from rare to frequent shingles, which is one order for all sets.
+        earlier, begins = np.roll(found, 1), (np.cumsum(times) - times)[times > 0]
+        earlier[begins] = items[begins]
+        return {"key": found, "item": items, "n": n, "upto": np.concatenate(shared) * (100 + percent) // percent - n, "earlier": earlier}
+
+    return map_batches(texts.select("text"), emit, "key long, item long, n int, upto int, earlier long").withColumn("mark", F.lit(0).cast("long"))
 
 
 def _likely(pairs: DataFrame, profiles: DataFrame, percent: int) -> DataFrame:
